@@ -11,6 +11,7 @@ after the tables. The tests compare the two.
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,11 @@ MODULES = ("loading", "archive", "preparation", "terms", "tags", "training", "sc
 
 def catalog() -> dict[str, Query]:
     """All queries by name."""
-    modules = [importlib.import_module(f"{__name__}.{name}") for name in MODULES]
+    return queries_in(*[importlib.import_module(f"{__name__}.{name}") for name in MODULES])
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules
