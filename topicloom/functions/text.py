@@ -39,10 +39,18 @@ def tokenize(text: Column | str) -> Column:
     return F.split(text, " ")
 
 
+def is_term(token: Column, stop_words: Collection[str]) -> Column:
+    """Whether a lower-case token is none of the stop words, whatever their case."""
+    return ~token.isin(sorted({word.lower() for word in stop_words}))
+
+
 def drop_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
-    """Remove the stop words from lower-case tokens, keeping order and repeats."""
-    lowered = sorted({word.lower() for word in stop_words})
-    return F.filter(tokens, lambda token: ~token.isin(lowered))
+    """Remove the stop words from lower-case tokens, keeping order and repeats.
+
+    Spark interprets array filters. Where the tokens are exploded anyway, filtering the rows
+    with ``is_term`` stays in generated code and is faster.
+    """
+    return F.filter(tokens, lambda token: is_term(token, stop_words))
 
 
 def terms_of(text: Column | str, stop_words: Collection[str]) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from topicloom.model.settings import STANDARD, ModelSettings
 from topicloom.model.topic_model import FEATURES, TEXT, TopicModel, feature_stages
 from topicloom.operators.distribution import count_copies
-from topicloom.operators.features import EVERY_DOCUMENT, learn_vocabulary
+from topicloom.operators.features import EVERY_DOCUMENT, learn_vocabulary, with_deviation
 from topicloom.operators.labels import keep_top_tags, top_labels
 from topicloom.sources.scratch import materialize
 
@@ -30,8 +30,6 @@ MAX_LABELS = 65_536
 _MIN_TASK_VALUES_PER_TERM = 14
 # The most feature values that one task holds, at 12 bytes each.
 _MAX_TASK_VALUES = 16_000_000
-# The optimiser spends one pass over all weights per block of rows, so blocks are made large.
-_BLOCK_MEGABYTES = 16.0
 # The most gradients that one task adds up.
 _GRADIENT_FAN_IN = 32
 
@@ -68,7 +66,7 @@ class TrainingSet:
         # Spark needs at least one feature, even where only the intercepts can be learned.
         self._features = feature_stages(
             [term.term for term in terms] or [EVERY_DOCUMENT],
-            [_scale(term, settings) for term in terms] or [0.0],
+            [term.scale for term in terms] or [0.0],
         )
         self._tasks = _task_count(terms, examples.sparkSession.sparkContext.defaultParallelism)
         indexer = StringIndexerModel.from_labels(self._labels, inputCol="tag", outputCol="label")
@@ -88,7 +86,6 @@ class TrainingSet:
             standardization=False,
             maxIter=self._settings.max_iterations,
             tol=self._settings.tolerance,
-            maxBlockSizeInMB=_BLOCK_MEGABYTES,
             aggregationDepth=max(2, math.ceil(math.log(self._tasks, _GRADIENT_FAN_IN))),
         ).fit(self._vectors)
         # A failed line search repeats its loss in the history without being an iteration.
@@ -106,24 +103,21 @@ def fit_topic_model(
 def _weighted_terms(
     examples: DataFrame, stop_words: Collection[str], settings: ModelSettings
 ) -> list[Row]:
-    """The vocabulary's terms of positive IDF; at most ``vocabulary_size`` rows.
+    """The vocabulary's terms of positive IDF, with the ``scale`` from count to feature value.
 
-    The other terms are 0 in every row. Leaving them out changes no prediction and shrinks the
-    model several times over.
+    These are at most ``vocabulary_size`` rows. The other terms are 0 in every row, so leaving
+    them out changes no prediction and shrinks the model several times over.
     """
     vocabulary = learn_vocabulary(
         examples, stop_words, settings.vocabulary_size, settings.min_doc_freq
-    )
-    return sorted(vocabulary.where(F.col("idf") > 0).collect(), key=lambda term: term.term_index)
-
-
-def _scale(term: Row, settings: ModelSettings) -> float:
-    if not settings.unit_variance:
-        return term.idf
-    # Spark's own scaling would take ``copies`` for reliabilities rather than repeats. The IDF
-    # cancels out here, and a term of positive IDF is missing from some row, so it does vary.
-    variance = (term.tf_squares - term.term_count**2 / term.documents) / (term.documents - 1)
-    return 1 / math.sqrt(variance)
+    ).where(F.col("idf") > 0)
+    if settings.unit_variance:
+        # Spark's own scaling would take ``copies`` for reliabilities rather than repeats. The IDF
+        # cancels out here, and a term of positive IDF is missing from some row, so it does vary.
+        terms = with_deviation(vocabulary, examples).withColumn("scale", 1 / F.col("deviation"))
+    else:
+        terms = vocabulary.withColumn("scale", F.col("idf"))
+    return sorted(terms.collect(), key=lambda term: term.term_index)
 
 
 def _labels(examples: DataFrame, term_count: int, settings: ModelSettings) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizerModel, IDFModel, StringIndexerMode
 from pyspark.sql import SparkSession
 
 from topicloom.model.topic_model import TopicModel, feature_stages, stage_of
-from topicloom.sources.storage import join
+from topicloom.sources.storage import Storage, join
 from topicloom.sources.versions import Version, VersionedFolder
 
 _PIPELINE = "pipeline"
@@ -37,6 +37,13 @@ class ModelStore:
         path = join((version or self.in_service()).path, _PIPELINE)
         return _load(self._spark.sparkContext.applicationId, path)
 
+    def load_pinned(self, pin: str) -> TopicModel:
+        """The model named in the file ``pin``, which is first made for the one in service."""
+        storage = Storage(self._spark, pin)
+        if not storage.exists(pin):
+            storage.write_text(pin, self.in_service().name)
+        return self.load(Version(join(self._versions.path, storage.read_text(pin))))
+
     def save(self, model: TopicModel) -> None:
         """Save a model and put it into service."""
         self.promote(self.save_candidate(model))

@@ -1,9 +1,13 @@
 """Keeping rows evenly spread over tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_BLOCK = 10_000
+# A key that holds more than this share of the rows is hot. There are fewer than 100 such keys.
+HOT_KEY_SHARE = 0.01
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -34,9 +38,35 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     blocks = counted.where(copies > 0).withColumn(
         "remaining", F.explode(F.sequence(copies, F.lit(1), -block))
     )
-    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        blocks.repartition(tasks, *columns, "remaining")
+        blocks.repartition(_shuffle_tasks(counted), *columns, "remaining")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", block))))
         .select(columns)
     )
+
+
+def find_hot_keys(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for all hot values of ``key``, and perhaps for a few others.
+
+    One pass over that column fills a summary of fixed size, so nothing else is shuffled.
+    """
+    (candidates,) = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()
+    return F.col(key).isin(sorted(candidates))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], is_hot: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that shares the rows of hot keys among all tasks.
+
+    Those rows are parted by their ``id``, and only their partners in ``lookup`` are copied to
+    every part. The result is that of the plain join, whichever keys are taken as hot.
+    """
+    parts = F.when(is_hot, _shuffle_tasks(rows)).otherwise(1)
+    salted = rows.withColumn("salt", F.pmod(F.hash("id"), parts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

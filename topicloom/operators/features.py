@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import terms_of
+from topicloom.functions.text import is_term, terms_of, tokenize
 from topicloom.operators.ranking import top_rows
 
 # The size of the vocabulary, and the fewest documents in which a term must occur to get weight.
@@ -45,19 +45,25 @@ def term_frequencies(rows: DataFrame, terms: Column) -> DataFrame:
 
 
 def term_statistics(documents: DataFrame, stop_words: Collection[str]) -> DataFrame:
-    """Per term, ``EVERY_DOCUMENT`` included: ``doc_freq``, ``term_count`` and ``tf_squares``.
+    """The ``doc_freq`` and ``term_count`` of each term, ``EVERY_DOCUMENT`` included.
 
-    All three are sums, so the statistics of separate batches of documents can be added up.
+    Both are sums, so the statistics of separate batches of documents can be added up. A document
+    lists its different terms and then all its occurrences, which lets one aggregation find both.
     """
-    terms = F.array_append(terms_of("text", stop_words), EVERY_DOCUMENT)
-    copies, tf = F.col("copies").cast("long"), F.col("tf")
+    tokens, different = F.col("tokens"), F.col("different")
+    listed = (
+        documents.select("copies", tokenize("text").alias("tokens"))
+        .withColumn("different", F.array_union(tokens, F.lit([EVERY_DOCUMENT])))
+        .select("*", F.size(different).alias("different_count"))
+        .select("*", F.posexplode(F.concat(different, tokens)).alias("position", "term"))
+    )
+    is_occurrence, copies = F.col("position") >= F.col("different_count"), F.col("copies")
     return (
-        term_frequencies(documents, terms)
+        listed.where(is_term(F.col("term"), set(stop_words) - {EVERY_DOCUMENT}))
         .groupBy("term")
         .agg(
-            F.sum(copies).alias("doc_freq"),
-            F.sum(copies * tf).alias("term_count"),
-            F.sum(copies.cast("double") * tf * tf).alias("tf_squares"),
+            F.sum(F.when(is_occurrence, 0).otherwise(copies)).alias("doc_freq"),
+            F.sum(F.when(is_occurrence, copies).otherwise(0)).alias("term_count"),
         )
     )
 
@@ -91,6 +97,19 @@ def learn_vocabulary(
     )
 
 
+def with_deviation(vocabulary: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the sample standard ``deviation`` of each term's count over the documents it is from."""
+    tf, size = F.col("tf"), F.col("documents")
+    squares = F.sum(F.col("copies").cast("double") * tf * tf)
+    variance = F.try_divide(squares - F.col("term_count") ** 2 / size, size - 1)
+    return (
+        term_frequencies(documents, tokenize("text"))
+        .join(F.broadcast(vocabulary), "term")
+        .groupBy(vocabulary.columns)
+        .agg(F.sqrt(variance).alias("deviation"))
+    )
+
+
 def frequent_term_weights(statistics: DataFrame, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """``term, doc_freq, idf`` for all terms of stored ``statistics`` that get weight."""
     term, doc_freq = F.col("term"), F.col("doc_freq")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField
 
 from topicloom.operators.changes import first_deliveries
+from topicloom.operators.distribution import find_hot_keys, salted_join
 from topicloom.operators.posts import once_per_post
 from topicloom.sources.parquet import LANDING_FILE_SUFFIX, LANDING_POSTS_FOLDER
 
@@ -29,22 +30,15 @@ _DIGEST_LENGTH = 64
 def broken_links(posts: DataFrame, post_types: DataFrame, users: DataFrame) -> DataFrame:
     """``id, link, missing_id`` for each link of a post that points at no row.
 
-    All links are checked in one join. Its key is the id pointed at, so adaptive execution
-    splits it where many posts point at the same row.
+    All links are checked in one join, which is salted where many posts point at the same row.
     """
     targets = {"posttypes": post_types, "users": users, "posts": once_per_post(posts)}
-    existing = reduce(
-        DataFrame.union,
-        [rows.select(F.lit(name), "id").toDF("table", "missing_id") for name, rows in targets.items()],
-    )
-    table_of = F.create_map(*[F.lit(name) for link in LINKS.items() for name in link])
-    links = (
-        once_per_post(posts, *LINKS)
-        .unpivot("id", list(LINKS), "link", "missing_id")
-        .where(F.col("missing_id").isNotNull())
-        .withColumn("table", table_of[F.col("link")])
-    )
-    return links.join(existing, ["table", "missing_id"], "anti").select("id", "link", "missing_id")
+    key = ["table", "missing_id"]
+    ids = [rows.select(F.lit(name), "id").toDF(*key) for name, rows in targets.items()]
+    is_hot = find_hot_keys(_links(posts), "missing_id")
+    links = _links(once_per_post(posts, *LINKS))
+    broken = salted_join(links, reduce(DataFrame.union, ids), key, is_hot, "anti")
+    return broken.select("id", "link", "missing_id")
 
 
 def audit_landing(deliveries: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -90,6 +84,16 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _links(posts: DataFrame) -> DataFrame:
+    """One row per filled ``link`` of a post, with the ``table`` and the id that it points at."""
+    table_of = F.create_map(*[F.lit(name) for link in LINKS.items() for name in link])
+    return (
+        posts.unpivot("id", list(LINKS), "link", "missing_id")
+        .where(F.col("missing_id").isNotNull())
+        .withColumn("table", table_of[F.col("link")])
+    )
+
+
 def _cells(name: str, table: DataFrame) -> DataFrame:
     """A table's values, one per row. A null that counts 0 times lists even empty columns."""
     names = F.lit(table.columns)

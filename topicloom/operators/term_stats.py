@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.text import model_text, terms_of
+from topicloom.functions.text import is_term, model_text, terms_of, tokenize
 from topicloom.operators.features import with_idf
 from topicloom.operators.posts import with_body, with_type_or_unknown
 from topicloom.operators.prepare import explode_tags
@@ -100,7 +100,8 @@ def frequent_terms(
     """
     counts = (
         with_body(posts)
-        .select(F.explode(terms_of(model_text("body"), stop_words)).alias("term"))
+        .select(F.explode(tokenize(model_text("body"))).alias("term"))
+        .where(is_term(F.col("term"), stop_words))
         .groupBy("term")
         .agg(F.count("*").alias("est_count"))
     )

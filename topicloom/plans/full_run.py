@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.model.settings import STANDARD, ModelSettings
-from topicloom.plans.ingest import copy_dimensions, copy_landed_posts, read_lake_table, stage_lake
+from topicloom.plans.ingest import (
+    DIMENSIONS,
+    STAGED,
+    copy_dimensions,
+    copy_landed_posts,
+    read_lake_table,
+    stage_lake,
+)
 from topicloom.plans.layout import Lake, Workspace
 from topicloom.plans.preparation import checkpoint_question_tags, read_checkpoint
 from topicloom.plans.reporting import publish_stored_scores, write_scored_posts
@@ -83,12 +90,9 @@ def count_outputs(spark: SparkSession, workspace: str) -> DataFrame:
     at = Workspace.at(workspace)
     staged = Tables(spark, at.staging)
     tables = {
-        "lake_users": read_lake_table(spark, at.lake, "users"),
-        "lake_posttypes": read_lake_table(spark, at.lake, "posttypes"),
+        **{f"lake_{name}": read_lake_table(spark, at.lake, name) for name in DIMENSIONS},
         "lake_posts": read_parquet(spark, Lake.at(at.lake).posts, "id bigint"),
-        "staged_users": staged.users(),
-        "staged_posttypes": staged.post_types(),
-        "staged_posts": staged.posts(),
+        **{f"staged_{name}": staged.read(name, schema) for name, schema in STAGED.items()},
         "checkpoint": read_checkpoint(spark, at.checkpoint),
         "scored_posts": read_parquet(spark, at.scores, "id bigint"),
     }

@@ -15,6 +15,7 @@ from topicloom.sources.tables import Tables, table_path
 from topicloom.sources.versions import VersionedFolder
 
 DIMENSIONS = {"users": schemas.USERS, "posttypes": schemas.POST_TYPES}
+STAGED = {"posts": schemas.POSTS, **DIMENSIONS}
 
 
 def read_source_table(
@@ -95,6 +96,4 @@ def stage_lake(
 def profile_staging(spark: SparkSession, staging: str) -> DataFrame:
     """Count rows, nulls and different values in every column of the staged tables."""
     staged = Tables(spark, staging)
-    return profile_tables(
-        {"posts": staged.posts(), "posttypes": staged.post_types(), "users": staged.users()}
-    )
+    return profile_tables({name: staged.read(name, schema) for name, schema in STAGED.items()})

@@ -9,7 +9,7 @@ from topicloom.operators.distribution import spread
 from topicloom.operators.features import learn_vocabulary
 from topicloom.operators.labels import number_labels
 from topicloom.operators.prepare import question_tags, training_documents, training_rows
-from topicloom.sources.parquet import add_parquet_files, read_parquet, write_parquet
+from topicloom.sources.parquet import add_parquet_files, read_lookup, read_parquet, write_parquet
 from topicloom.sources.tables import Tables, load_stop_words
 from topicloom.sources.versions import VersionedFolder
 
@@ -105,4 +105,4 @@ def save_labels(spark: SparkSession, staging: str, labels: str) -> None:
 
 def load_labels(spark: SparkSession, labels: str) -> DataFrame:
     """A saved numbering, as ``tag, tag_rows, label``."""
-    return read_parquet(spark, labels, _LABELS)
+    return read_lookup(spark, labels, _LABELS)

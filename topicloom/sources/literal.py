@@ -12,4 +12,5 @@ def literal_table(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any
     """A DataFrame of ``rows``, handed over through Arrow so that no Python worker is started."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
+    values = {name: [record[name] for record in records] for name in schema.names}
+    return spark.createDataFrame(pa.table(values), schema)

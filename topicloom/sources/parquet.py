@@ -1,16 +1,18 @@
 """Parquet inputs and outputs."""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from topicloom import schemas
-from topicloom.sources.storage import join
+from topicloom.sources.storage import Storage, join
 from topicloom.sources.versions import VersionedFolder, current_path
 
 COMPRESSION = "snappy"
 LANDING_POSTS_FOLDER = "Posts"
 LANDING_FILE_SUFFIX = ".parquet"
+MAX_BROADCAST_BYTES = 8 * 2**20
 
 
 def read_parquet(
@@ -24,6 +26,17 @@ def read_parquet(
     return reader.parquet(current_path(spark, location))
 
 
+def read_lookup(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """Read a table that others are joined to, marked for broadcast if its files are small.
+
+    A few types or tags hold most posts, so a shuffle on them would be badly skewed. A table
+    beyond ``MAX_BROADCAST_BYTES`` is shuffled after all, and adaptive execution splits the join.
+    """
+    path = current_path(spark, location)
+    rows = spark.read.schema(schema).parquet(path)
+    return F.broadcast(rows) if Storage(spark, path).size(path) <= MAX_BROADCAST_BYTES else rows
+
+
 def write_parquet(rows: DataFrame, location: str) -> DataFrame:
     """Make ``rows`` the content of ``location`` and return them as stored."""
     spark = rows.sparkSession

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicloom import schemas
-from topicloom.sources.parquet import read_parquet
+from topicloom.sources.parquet import read_lookup, read_parquet
 from topicloom.sources.storage import join
 from topicloom.sources.versions import current_path
 
@@ -38,7 +38,8 @@ class Tables:
         return self.read("daily_posts", schemas.DELIVERIES)
 
     def post_types(self) -> DataFrame:
-        return self.read("posttypes", schemas.POST_TYPES)
+        """The type names, ready to be joined to posts."""
+        return read_lookup(self.spark, table_path(self.folder, "posttypes"), schemas.POST_TYPES)
 
     def users(self) -> DataFrame:
         return self.read("users", schemas.USERS)

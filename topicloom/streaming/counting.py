@@ -4,6 +4,8 @@ Each keeps its tables and its progress together in one ``state`` folder, because
 numbers that guard the tables against replays have meaning only with that progress.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from topicloom.operators.tag_stats import questions_per_tag
 from topicloom.operators.topic_stats import topic_counts
 from topicloom.plans.archive import CurrentPosts
 from topicloom.sources.keyed_table import DELETED, KeyedTable
+from topicloom.sources.literal import literal_table
 from topicloom.sources.report_file import ReportFile
 from topicloom.sources.scratch import materialize
 from topicloom.sources.storage import join
@@ -30,8 +33,8 @@ PROGRESS = "progress"
 class RunningTotals(KeyedTable):
     """A stored ``count`` per ``key`` to which every batch of a stream is added exactly once."""
 
-    def __init__(self, spark: SparkSession, location: str, key: str, count: str):
-        super().__init__(spark, location, [key])
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], count: str):
+        super().__init__(spark, location, key)
         self._count = count
 
     def add(self, amounts: DataFrame, batch_id: int) -> None:
@@ -39,9 +42,13 @@ class RunningTotals(KeyedTable):
 
         The batch's number is committed with the totals, so a replay of it is recognised.
         """
-        if batch_id <= self.note("batch_id", -1):
+        if not self.exists():
+            self.replace(amounts, batch_id=batch_id)
             return
+        # A replay is computed too, since a stream saves its own state only if a batch is read.
         amounts = materialize(amounts, "amounts")
+        if batch_id <= self.note("batch_id", -1):
+            return
         totals = (
             self.lookup(amounts)
             .unionByName(amounts)
@@ -60,14 +67,19 @@ def update_topic_report(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Add new posts to the running topic counts, publishing the report after every batch."""
+    """Add new posts to the running topic counts, publishing the report after every batch.
+
+    Counts from different models can't be added up, so every run uses the model that was in
+    service at the first. To move to a newer one, start again with an empty ``state``.
+    """
     file = ReportFile(spark, report)
     delivered = stream_deliveries(spark, deliveries, files_per_batch)
-    counts = topic_counts(score_posts(delivered, ModelStore(spark, model).load()))
+    scorer = ModelStore(spark, model).load_pinned(join(state, "model-version"))
+    counts = topic_counts(score_posts(delivered, scorer))
     writer = counts.writeStream.outputMode("complete")
     catch_up(writer.foreachBatch(lambda totals, _: file.publish(totals)), join(state, PROGRESS))
     if not file.exists():
-        file.publish(spark.createDataFrame([], counts.schema))
+        file.publish(literal_table(spark, "topic string, qty bigint", []))
     return file.read()
 
 
@@ -87,7 +99,7 @@ def update_current_tag_counts(
     """
     tables = Tables(spark, staging)
     posts = CurrentPosts(spark, join(state, "posts"))
-    counts = RunningTotals(spark, join(state, "counts"), "tag", "questions")
+    counts = RunningTotals(spark, join(state, "counts"), ["tag"], "questions")
 
     def count_tags(states: DataFrame) -> DataFrame:
         return questions_per_tag(questions(states, tables.post_types()))
@@ -117,26 +129,32 @@ def update_daily_tag_counts(
     """Count delivered questions per day of creation and tag, each once however often it comes.
 
     Questions may come months late, so there is no watermark, and the ids seen are kept on disk.
-    Each batch stores the new totals of just the days and tags that it changed.
+    They are kept by an aggregation, because ``dropDuplicates`` on a stream would send all copies
+    of a question to one task.
     """
     key = ["creationdate", "tag"]
     delivered = stream_deliveries(spark, deliveries, files_per_batch)
-    counts = (
+    sightings = (
         questions(delivered, Tables(spark, staging).post_types())
         .where(F.col("creationdate").isNotNull())
         .select("id", "creationdate", F.explode(distinct_tags("tags")).alias("tag"))
-        .dropDuplicates()
-        .groupBy(key)
-        .agg(F.count("*").alias("questions"))
+        # On a stream this is the time of the batch, which a replay of it keeps.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("id", *key)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
     )
-    table = KeyedTable(spark, join(state, "counts"), key)
+    counts = RunningTotals(spark, join(state, "counts"), key, "questions")
 
-    def store(changed: DataFrame, _: int) -> None:
-        table.apply(materialize(changed, "changed-counts"))
+    def add(seen: DataFrame, batch_id: int) -> None:
+        new = seen.where("is_first").groupBy(key).agg(F.count("*").alias("questions"))
+        counts.add(new, batch_id)
 
     with state_on_disk(spark):
-        catch_up(counts.writeStream.outputMode("update").foreachBatch(store), join(state, PROGRESS))
-    return table.read() if table.exists() else spark.createDataFrame([], counts.schema)
+        writer = sightings.writeStream.outputMode("update").foreachBatch(add)
+        catch_up(writer, join(state, PROGRESS))
+    if not counts.exists():
+        return literal_table(spark, "creationdate date, tag string, questions bigint", [])
+    return counts.read()
 
 
 def update_term_weights(
@@ -155,7 +173,7 @@ def update_term_weights(
     """
     tables = Tables(spark, staging)
     ignored = load_stop_words(spark, stop_words)
-    frequencies = RunningTotals(spark, join(state, "frequencies"), "term", "doc_freq")
+    frequencies = RunningTotals(spark, join(state, "frequencies"), ["term"], "doc_freq")
 
     def count_documents(posts: DataFrame) -> DataFrame:
         documents = training_documents(posts, tables.post_types())
