@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.support.tables import SCHEMAS
+from topicloom.sources.literal import literal_table
 
 
 def rows_of(result, *columns):
@@ -14,6 +15,12 @@ def rows_of(result, *columns):
     return in_order(result.select(*columns or "*").collect())
 
 
+def evaluate(spark, expression, values, value_type="string"):
+    """The result of a column function for each of ``values``, in their order."""
+    rows = literal_table(spark, f"value {value_type}", [(value,) for value in values])
+    return [result for (result,) in rows.select(expression(rows["value"])).collect()]
+
+
 def in_order(rows):
     """Sorted tuples, with nulls first."""
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])

@@ -76,6 +76,9 @@ DELIVERIES = [
     *[delivered(n, post(206, "<p>again</p>", "<a><a>"), on=n - 12) for n in (14, 15, 16)],
 ]
 
+# The delivered rows in files that the daily copy leaves alone.
+STRAY_ROWS = {10, 11, 12, 13}
+
 _TEXT_NUMBERS = ["7", " 7 ", "+7", "-7.9", "7.0", "7.", ".5", "", "\t7", "1e3", "٧", "NaN", "x"]
 _TEXT_NUMBERS += ["2147483647.9", "2147483648", "-2147483648", "9" * 50, "7\n"]
 _TEXT_DATES = ["2020-02-29", " 2020-02-29 ", "2020-02-29 10:00", "2020-02-29Tnoon\nsharp", ""]

@@ -43,7 +43,7 @@ def softmax(margins):
 
 
 def penalised_fit(documents, tags, penalty):
-    """Fit on standardised TF-IDF by gradient descent.
+    """Fit on standardised TF-IDF by gradient descent with momentum.
 
     Returns each document's probability of its tag, and the weights by tag and term.
     """
@@ -52,17 +52,20 @@ def penalised_fit(documents, tags, penalty):
     values = np.array([[Counter(found)[term] * idf[term] for term in terms] for found in documents])
     features = (values - values.mean(axis=0)) / values.std(axis=0, ddof=1)
     truth = np.array([[tag == label for label in labels] for tag in tags])
-    step = 1 / (np.linalg.norm(features, 2) ** 2 / len(tags) + penalty)
-    weights, intercepts = np.zeros((len(terms), len(labels))), np.zeros(len(labels))
+    # The last row of the weights holds the intercepts, which aren't penalised.
+    inputs = np.column_stack([features, np.ones(len(tags))])
+    penalties = np.array([[penalty]] * len(terms) + [[0]])
+    step = 1 / (np.linalg.norm(inputs, 2) ** 2 / len(tags) / 2 + penalty)
+    weights = velocity = np.zeros((len(terms) + 1, len(labels)))
     while True:
-        probabilities = softmax(features @ weights + intercepts)
-        errors = (probabilities - truth) / len(tags)
-        slopes, intercept_slopes = features.T @ errors + penalty * weights, errors.sum(axis=0)
-        if max(abs(slopes).max(), abs(intercept_slopes).max()) < 1e-9:
+        probabilities = softmax(inputs @ weights)
+        slopes = inputs.T @ (probabilities - truth) / len(tags) + penalties * weights
+        if abs(slopes).max() < 1e-9:
             break
-        weights -= step * slopes
-        intercepts -= intercept_slopes
-    named = {(labels[k], terms[j]): weight for (j, k), weight in np.ndenumerate(weights)}
+        is_downhill = np.vdot(slopes, velocity) < 0
+        velocity = velocity * is_downhill - step * slopes
+        weights = weights + velocity
+    named = {(labels[k], terms[j]): weight for (j, k), weight in np.ndenumerate(weights[:-1])}
     return probabilities[truth], named
 
 

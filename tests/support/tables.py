@@ -90,6 +90,14 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_landing(folder, deliveries):
+    """Put delivered rows into the files below ``folder`` that their ``file_path`` names."""
+    for path in {row["file_path"] for row in deliveries}:
+        rows = [row for row in deliveries if row["file_path"] == path]
+        write_file(Path(folder) / path, rows, schemas.LANDED_POSTS)
+    return str(folder)
+
+
 def read_table(folder, name):
     """The rows of a table, as dictionaries."""
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()

@@ -20,6 +20,7 @@ from topicloom.plans import (
     archive,
     evaluation,
     full_run,
+    housekeeping,
     ingest,
     preparation,
     reporting,
@@ -31,6 +32,9 @@ from topicloom.session import build_session
 from topicloom.sources.parquet import write_parquet
 from topicloom.streaming import appending, counting
 
+# Longer values are cut short in the display.
+SHOWN_CHARACTERS = 120
+
 
 def run_query(spark: SparkSession, name: str, data: str, *, output: str | None = None) -> DataFrame:
     """Run a named query over a folder of tables, and store its result if ``output`` is given."""
@@ -71,6 +75,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "query-report": reporting.query_report,
     "daily": reporting.run_daily,
     "run-all": full_run.run_all,
+    "list-superseded": housekeeping.superseded_versions,
     "stream-copy": appending.copy_new_posts,
     "stream-training-rows": appending.append_training_rows,
     "stream-scores": appending.append_scores,
@@ -93,7 +98,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if result is None or shown_rows == 0:
         return
     if isinstance(result, DataFrame):
-        result.show(shown_rows)
+        result.show(shown_rows, truncate=SHOWN_CHARACTERS)
     else:
         print(result)
 

@@ -36,9 +36,10 @@ class ModelSettings:
 STANDARD = ModelSettings()
 
 # A model of bounded size whose loss has a single minimum, fitted until that is reached. Its
-# weights are therefore unique, which makes it the one to explain topics with.
+# weights are therefore unique, which makes it the one to explain topics with. Near the minimum
+# the loss is flat: twelve digits of it are needed for about six of the probabilities.
 PENALISED = ModelSettings(
-    top_tags=20, unit_variance=True, penalty=0.1, max_iterations=1_000, tolerance=1e-8
+    top_tags=20, unit_variance=True, penalty=0.1, max_iterations=1_000, tolerance=1e-12
 )
 
 # The same model with the usual limit on iterations, as a trial without penalty never converges.
