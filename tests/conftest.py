@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "topicloom tests",
         {
             "spark.master": "local[*]",
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",

@@ -36,6 +36,14 @@ def test_a_single_file_is_spread_over_all_cores(spark, at):
     assert len(partition_sizes(spread(scan))) == spark.sparkContext.defaultParallelism
 
 
+def test_a_file_that_holds_most_rows_is_spread_too(spark, at):
+    cores = spark.sparkContext.defaultParallelism
+    for number, copies in enumerate([ROWS] + [10] * cores):
+        write_file(at(f"{number}.parquet"), [post(number)] * copies, schemas.POSTS)
+    sizes = partition_sizes(spread(spark.read.parquet(at())))
+    assert max(sizes) < 1.1 * sum(sizes) / cores
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, at):
     spark.range(1_000, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(at("t"))
     scan = spark.read.parquet(at("t"))

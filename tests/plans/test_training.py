@@ -63,7 +63,8 @@ def test_a_tie_between_penalties_goes_to_the_greater(spark, at):
 
 
 def test_a_better_candidate_takes_over_but_not_before_its_promotion(retrain, store):
-    new_topic = [delivered(n, post(n, "yarn needle", "<knitting>"), on=2 + n // 12) for n in range(15)]
+    days = [2] * 12 + [3] * 3
+    new_topic = [delivered(n, post(n, "yarn wool", "<knitting>"), on) for n, on in enumerate(days)]
     with stopped_at(ModelStore, "promote"):
         retrain(new_topic)
     assert set(store.load().labels) == set(corpus.WORDS)

@@ -1,4 +1,5 @@
 import os
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -6,12 +7,17 @@ import pytest
 from tests.support import corpus, odd_rows
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.faults import forget_last_batch
-from tests.support.tables import delivered, frame, post, read_table, write_landing
+from tests.support.tables import delivered, frame, post, read_table, write_file, write_landing
 from topicloom import schemas
 from topicloom.model.scoring import score_posts
 from topicloom.plans.ingest import copy_landed_posts
 from topicloom.queries.streams_sql import STREAM_TRAINING_ROWS
-from topicloom.streaming.appending import append_scores, append_training_rows, copy_new_posts
+from topicloom.streaming.appending import (
+    append_scores,
+    append_training_rows,
+    copy_new_posts,
+    record_deliveries,
+)
 
 
 @pytest.fixture
@@ -45,6 +51,21 @@ def test_the_lake_of_the_full_copy_is_refused(spark, copy, at):
         copy()
 
 
+def test_recorded_deliveries_name_their_origin_and_feed_other_streams(
+    spark, configure, corpus_data, at
+):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    path, landed_at = "Posts/day=1/a+b 100%.parquet", datetime(2024, 3, 2, 23, 30)
+    file = write_file(at("landing", path), [post(1, "first"), post(1, "second")], schemas.POSTS)
+    os.utime(file, (0, landed_at.replace(tzinfo=UTC).timestamp()))
+    recorded = record_deliveries(spark, at("landing"), at("deliveries"), at("progress"))
+    assert recorded.schema == schemas.DELIVERIES
+    assert rows_of(recorded, "file_path", "delivered_at") == [(path, landed_at)] * 2
+    rows = append_training_rows(spark, at("deliveries"), corpus_data, at("rows"), at("more"))
+    (first_id, first), (second_id, second) = rows_of(rows, "row_id", "text")
+    assert (first, second, second_id - first_id) == ("first", "second", 1)
+
+
 def test_training_rows_grow_to_those_of_all_deliveries(spark, odd_data, land, at):
     deliveries = read_table(odd_data, "daily_posts")
     run = partial(append_training_rows, spark, at("deliveries"), odd_data, at("t"), at("progress"))

@@ -43,7 +43,8 @@ def test_the_report_is_published_after_each_batch(spark, odd_data, model_folder,
 
 
 def test_tag_counts_follow_the_newest_states(spark, odd_data, parts, land, at):
-    run = partial(counting.update_current_tag_counts, spark, at("deliveries"), odd_data, at("state"))
+    locations = at("deliveries"), odd_data, at("state")
+    run = partial(counting.update_current_tag_counts, spark, *locations)
     land(parts[0] + parts[1])
     with stopped_at(CurrentPosts, "apply", afterwards=True):
         run()

@@ -77,6 +77,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "run-all": full_run.run_all,
     "list-superseded": housekeeping.superseded_versions,
     "stream-copy": appending.copy_new_posts,
+    "stream-deliveries": appending.record_deliveries,
     "stream-training-rows": appending.append_training_rows,
     "stream-scores": appending.append_scores,
     "stream-report": counting.update_topic_report,
@@ -108,7 +109,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in _parameters(job):
             _add_parameter(command, parameter)
         command.add_argument("--show", type=int, default=20, help="rows of the result to show")

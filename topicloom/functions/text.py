@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The cleaning patterns. Saved models depend on them: a change here calls for retraining.
-MARKUP = r"<.*?>"
+# Markup is <.*?>. Where a < never closes, the two groups take it and the rest of its line.
+MARKUP_OR_UNCLOSED = r"<(?:.*?>|(?<=(<))(.*))"
 URL = r"http\S+"
 # A-z spans the letters and [ \ ] ^ _ `, so names such as snake_case stay in one piece.
 NON_WORD = r"[^A-z]+"
@@ -19,7 +20,7 @@ def strip_markup(body: Column | str) -> Column:
     After a ``<`` that never closes, the rest of its line is matched once and put back.
     Otherwise each further ``<`` would scan that line again, which takes quadratic time.
     """
-    return F.regexp_replace(body, f"{MARKUP}|(<.*)", "$1")
+    return F.regexp_replace(body, MARKUP_OR_UNCLOSED, "$1$2")
 
 
 def clean_text(text: Column | str, letters_only: bool = False) -> Column:

@@ -29,7 +29,8 @@ def weight_table(spark: SparkSession, model: TopicModel) -> DataFrame:
             "weights": pa.array(list(by_term), pa.list_(pa.float64())),
         }
     )
-    rows = spark.createDataFrame(terms).select("*", F.posexplode("weights").alias("label", "weight"))
+    each_weight = F.posexplode("weights").alias("label", "weight")
+    rows = spark.createDataFrame(terms).select("*", each_weight)
     return rows.where(~F.col("term_scale").eqNullSafe(0)).select(
         F.get(F.lit(model.labels), F.col("label")).alias("topic"),
         "label",

@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames.
 
 Any single post, author, tag or text may hold a large part of all rows. The operators therefore
-aggregate before they join or rank, and leave the choice of a broadcast to Spark's size check
-unless a limit bounds the side in question.
+aggregate before they join or rank, salt the joins that can't be aggregated first, and broadcast
+only what a limit bounds.
 """

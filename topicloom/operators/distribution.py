@@ -5,21 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.session import shuffle_partitions
+
 COPIES_PER_BLOCK = 10_000
 # A key that holds more than this share of the rows is hot. There are fewer than 100 such keys.
 HOT_KEY_SHARE = 0.01
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a small file scan among all cores before costly work on each row.
+    """Share a Parquet scan among all cores before costly work on each row, if it needs that.
 
-    A Parquet row group is read by one task, so a table of a few files leaves most cores idle.
-    A table with enough splits of its own, as every large one has, is returned unchanged.
+    A row group is read by one task, so few or very unequal files leave most cores idle. A table
+    whose own splits keep them busy, as a large one's do, is returned unchanged. The batches of
+    a stream can't be inspected in advance and are always shared out.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > 2 * cores or 2 * len(scan.inputFiles()) > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores) if scan.isStreaming or _leaves_idle(scan, cores) else scan
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def expand_copies(counted: DataFrame) -> DataFrame:
         "remaining", F.explode(F.sequence(copies, F.lit(1), -block))
     )
     return (
-        blocks.repartition(_shuffle_tasks(counted), *columns, "remaining")
+        blocks.repartition(shuffle_partitions(counted.sparkSession), *columns, "remaining")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("remaining", block))))
         .select(columns)
     )
@@ -62,11 +63,16 @@ def salted_join(
     Those rows are parted by their ``id``, and only their partners in ``lookup`` are copied to
     every part. The result is that of the plain join, whichever keys are taken as hot.
     """
-    parts = F.when(is_hot, _shuffle_tasks(rows)).otherwise(1)
+    parts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("salt", F.pmod(F.hash("id"), parts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _leaves_idle(scan: DataFrame, cores: int) -> bool:
+    """Whether some split holds at least twice a core's share of the rows."""
+    if 2 * scan.rdd.getNumPartitions() <= cores:
+        return True
+    # Counting rows reads only the footers of the files.
+    splits = scan.groupBy(F.spark_partition_id()).count()
+    return bool(splits.agg(F.max("count") * cores >= 2 * F.sum("count")).first()[0])

@@ -5,6 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.functions.tags import parse_tags
 from topicloom.functions.text import is_term, model_text, terms_of, tokenize
 from topicloom.operators.features import with_idf
 from topicloom.operators.posts import with_body, with_type_or_unknown
@@ -45,15 +46,17 @@ def vocabulary_coverage(
     )
 
 
-def top_terms_per_tag(
-    questions: DataFrame, vocabulary: DataFrame, stop_words: Collection[str], count: int = 10
-) -> DataFrame:
-    """Each tag's terms of greatest total TF-IDF, from questions with ``text`` and ``tags``."""
-    occurrences = explode_tags(questions.withColumn("terms", terms_of("text", stop_words))).select(
-        "tag", F.explode_outer("terms").alias("term")
+def top_terms_per_tag(questions: DataFrame, vocabulary: DataFrame, count: int = 10) -> DataFrame:
+    """Each tag's terms of greatest total TF-IDF, from questions with ``text`` and ``tags``.
+
+    Tokens are looked up once per question. Only those with weight are repeated for each tag.
+    """
+    occurrences = questions.withColumn("tag_list", parse_tags("tags")).select(
+        "tag_list", F.explode(tokenize("text")).alias("term")
     )
     weights = (
         with_idf(occurrences, vocabulary.where(F.col("idf") > 0))
+        .withColumn("tag", F.explode("tag_list"))
         .groupBy("tag", "term", "idf")
         .agg(F.count("*").alias("term_count"))
         .withColumn("weight", F.col("term_count") * F.col("idf"))

@@ -135,8 +135,9 @@ def retrain_and_promote(
     current = store.load()
     tables = Tables(spark, staging)
     delivered = read_parquet(spark, deliveries, schemas.DELIVERIES)
-    rows = training_rows(merged_posts(tables.posts(), delivered), tables.post_types())
-    examples = prepare_examples(_split_off_newest(rows, tables.posts(), delivered), settings)
+    snapshot = tables.posts().select("id", "lasteditdate", "posttypeid", "body", "tags")
+    rows = training_rows(merged_posts(snapshot, delivered), tables.post_types())
+    examples = prepare_examples(_split_off_newest(rows, snapshot, delivered), settings)
 
     candidate = fit_topic_model(side(examples, TRAIN), load_stop_words(spark, stop_words), settings)
     saved_candidate = store.save_candidate(candidate)

@@ -36,7 +36,7 @@ class Validation:
 def validate_user_records(
     spark: SparkSession, records: str, accepted: str, quarantine: str
 ) -> Validation:
-    """Write an export's sound records as a typed table, and quarantine the faulty ones as they are."""
+    """Write an export's sound records as a typed table, and quarantine the others unchanged."""
     source = read_parquet(spark, records, schemas.TEXT_RECORDS)
     checked = materialize(check_records(source, schemas.USERS), "checked-records")
     is_sound = F.col("reason").isNull()

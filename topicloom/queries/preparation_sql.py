@@ -25,7 +25,7 @@ QUESTION_TAG_CHECKPOINT = f"SELECT id, {PLAIN_TEXT} AS text, tag FROM ({question
 TRAINING_TABLE = f"SELECT id, text, tag FROM ({training_rows_of('posts')})"
 
 TRAINING_ROW_FUNNEL = f"""
-    WITH judged AS (
+    WITH outcomes AS (
         SELECT p.id, tags, CASE
             WHEN posttypeid IS NULL THEN 'null_type'
             WHEN t.id IS NULL THEN 'unknown_type'
@@ -38,7 +38,7 @@ TRAINING_ROW_FUNNEL = f"""
     )
     SELECT outcome, count(*) AS post_rows, count(DISTINCT id) AS post_count,
         sum(if(outcome = 'used', len({TAG_LIST}), 0))::BIGINT AS training_rows
-    FROM judged
+    FROM outcomes
     GROUP BY outcome
 """
 

@@ -71,11 +71,11 @@ TOP_ASKERS_PER_TAG = f"""
 """
 
 TAG_DRIFT = f"""
-    WITH counts AS (
+    WITH t AS (SELECT tag, count(*) AS n FROM ({training_rows_of("posts")}) GROUP BY tag),
+    d AS (SELECT tag, count(*) AS n FROM ({training_rows_of("daily_posts")}) GROUP BY tag),
+    counts AS (
         SELECT tag, coalesce(t.n, 0) AS train_rows, coalesce(d.n, 0) AS daily_rows
-        FROM (SELECT tag, count(*) AS n FROM ({training_rows_of("posts")}) GROUP BY tag) t
-        FULL JOIN (SELECT tag, count(*) AS n FROM ({training_rows_of("daily_posts")}) GROUP BY tag) d
-        USING (tag)
+        FROM t FULL JOIN d USING (tag)
     )
     SELECT *,
         train_rows / greatest(sum(train_rows) OVER (), 1) AS train_share,

@@ -45,7 +45,8 @@ def daily_tf_idf(spark: SparkSession, data: str) -> DataFrame:
     tables = Tables(spark, data)
     saved = scratch_path(spark, "vocabulary")
     save_vocabulary(spark, data, saved, stop_words=table_path(data, "stop_words"))
-    texts = with_body(spread(tables.deliveries())).select("row_id", model_text("body").alias("text"))
+    delivered = with_body(spread(tables.deliveries()))
+    texts = delivered.select("row_id", model_text("body").alias("text"))
     return tf_idf(texts, load_vocabulary(spark, saved), tables.stop_words())
 
 
@@ -59,10 +60,7 @@ def vocabulary_coverage(spark: SparkSession, data: str) -> DataFrame:
 
 def top_terms_per_tag(spark: SparkSession, data: str) -> DataFrame:
     """The ten terms of greatest total TF-IDF in each tag's questions."""
-    tables = Tables(spark, data)
-    return term_stats.top_terms_per_tag(
-        _questions(tables), _vocabulary(spark, data), tables.stop_words()
-    )
+    return term_stats.top_terms_per_tag(_questions(Tables(spark, data)), _vocabulary(spark, data))
 
 
 def approx_vocabulary_size(spark: SparkSession, data: str) -> DataFrame:

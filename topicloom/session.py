@@ -29,3 +29,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or reuse a session. Master and resources come from spark-submit or ``settings``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

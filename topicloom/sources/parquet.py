@@ -9,7 +9,10 @@ from topicloom import schemas
 from topicloom.sources.storage import Storage, join
 from topicloom.sources.versions import VersionedFolder, current_path
 
-COMPRESSION = "snappy"
+# Copies of one row take almost no space, so a limit on bytes alone could leave any number of them
+# in one file, for one task to read.
+WRITE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 2_000_000}
+
 LANDING_POSTS_FOLDER = "Posts"
 LANDING_FILE_SUFFIX = ".parquet"
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -47,7 +50,7 @@ def write_parquet(rows: DataFrame, location: str) -> DataFrame:
 
 def add_parquet_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write ``rows`` as further files of ``folder``."""
-    rows.write.parquet(folder, mode="append", partitionBy=partition_by, compression=COMPRESSION)
+    rows.write.options(**WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=partition_by)
 
 
 def read_landing(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
@@ -61,3 +64,20 @@ def read_landing(reader: DataFrameReader | DataStreamReader, landing: str) -> Da
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_FILE_SUFFIX}")
         .parquet(join(landing, LANDING_POSTS_FOLDER))
     )
+
+
+def with_origin(landed: DataFrame, landing: str) -> DataFrame:
+    """Make the rows of ``read_landing`` into deliveries, from the path and time of their files.
+
+    A row that came without ``row_id`` gets one from its file, rising with its place there.
+    """
+    file = landed.metadataColumn("_metadata")
+    root = join(Storage(landed.sparkSession, landing).qualified(landing), "")
+    # Unlike in a web form, a plus sign in the URI of a file stands for itself.
+    full_path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
+    path = F.substr(full_path, F.lit(len(root) + 1))
+    row_id = F.coalesce("row_id", F.shiftrightunsigned(F.xxhash64(path), 2) + file["row_index"])
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    landed_at = F.timestamp_add("MICROSECOND", F.unix_micros(file["file_modification_time"]), epoch)
+    origin = {"row_id": row_id, "file_path": path, "delivered_at": landed_at}
+    return landed.withColumns(origin).select(schemas.DELIVERIES.names)

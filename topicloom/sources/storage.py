@@ -31,6 +31,10 @@ class Storage:
         if self._hadoop_class("ChecksumFileSystem")._java_lang_class.isInstance(self._fs):
             self._fs = self._fs.getRawFileSystem()
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

@@ -1,13 +1,14 @@
-"""Streams that append to a Parquet table exactly once. None of them shuffles."""
+"""Streams that append to a Parquet table exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicloom.model.scoring import score_posts
 from topicloom.model.store import ModelStore
+from topicloom.operators.distribution import spread
 from topicloom.operators.prepare import explode_tags, training_questions
 from topicloom.plans.layout import Lake
-from topicloom.sources.parquet import read_landing
+from topicloom.sources.parquet import read_landing, with_origin
 from topicloom.sources.tables import Tables
 from topicloom.sources.versions import VersionedFolder
 from topicloom.streaming.runs import append_once, file_stream, stream_deliveries
@@ -28,6 +29,22 @@ def copy_new_posts(
     return append_once(read_landing(file_stream(spark, files_per_batch), landing), target, progress)
 
 
+def record_deliveries(
+    spark: SparkSession,
+    landing: str,
+    deliveries: str,
+    progress: str,
+    *,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Add newly landed rows, with their file and its time, to the table of deliveries.
+
+    That table is the input of the other streams, and of the jobs that merge and rescore.
+    """
+    landed = read_landing(file_stream(spark, files_per_batch), landing)
+    return append_once(with_origin(landed, landing), deliveries, progress)
+
+
 def append_training_rows(
     spark: SparkSession,
     deliveries: str,
@@ -53,7 +70,7 @@ def append_scores(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add the topic of each newly delivered post that has a body."""
-    delivered = stream_deliveries(spark, deliveries, files_per_batch)
+    delivered = spread(stream_deliveries(spark, deliveries, files_per_batch))
     scores = score_posts(delivered, ModelStore(spark, model).load()).select(
         "row_id", "id", F.to_date("delivered_at").alias("delivery_date"), "topic"
     )

@@ -75,7 +75,7 @@ def update_topic_report(
     file = ReportFile(spark, report)
     delivered = stream_deliveries(spark, deliveries, files_per_batch)
     scorer = ModelStore(spark, model).load_pinned(join(state, "model-version"))
-    counts = topic_counts(score_posts(delivered, scorer))
+    counts = topic_counts(score_posts(spread(delivered), scorer))
     writer = counts.writeStream.outputMode("complete")
     catch_up(writer.foreachBatch(lambda totals, _: file.publish(totals)), join(state, PROGRESS))
     if not file.exists():

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from topicloom import schemas
-from topicloom.sources.parquet import COMPRESSION
+from topicloom.sources.parquet import WRITE_OPTIONS
 from topicloom.sources.storage import Storage
 
 # By default Spark skips files that are a week older than the newest it has seen. A held-up
@@ -21,7 +21,9 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes each file once, however old it is."""
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_deliveries(spark: SparkSession, location: str, files_per_batch: int | None) -> DataFrame:
@@ -43,8 +45,8 @@ def append_once(rows: DataFrame, table: str, progress: str) -> DataFrame:
     The sink logs the files of each finished batch, and Spark reads no others. Files left by a
     stopped run therefore never count.
     """
-    catch_up(rows.writeStream.format("parquet").options(path=table, compression=COMPRESSION), progress)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+    catch_up(rows.writeStream.format("parquet").options(path=table, **WRITE_OPTIONS), progress)
+    return rows.sparkSession.read.schema(rows.schema.toNullable()).parquet(table)
 
 
 @contextmanager
