@@ -15,6 +15,9 @@ from topicloom.sources.tables import table_path
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# The tests run thousands of tiny plans, on which the JVM's optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -10,6 +10,7 @@ from tests.support.tables import delivered, post, write_file, write_tables
 from topicloom import schemas
 from topicloom.model.settings import ModelSettings
 from topicloom.model.store import ModelStore
+from topicloom.plans.evaluation import evaluate_holdout
 from topicloom.plans.training import retrain_and_promote, search_penalty, train_topic_model
 
 BRIEF = ModelSettings(penalty=0.01, max_iterations=10)
@@ -62,6 +63,15 @@ def test_a_tie_between_penalties_goes_to_the_greater(spark, at):
     assert ModelStore(spark, at("model")).load().classifier.getRegParam() == 0.1
 
 
+def test_without_test_rows_there_are_no_metrics_but_still_a_choice(spark, retrain, at):
+    staging = write_tables(at("staging"), posts=[post(1, tags="<a><b>")])
+    trials = search_penalty(spark, staging, at("chosen"), penalties=[0.0, 1.0], settings=BRIEF)
+    assert rows_of(trials) == [(1, 0, 0, None, None, False), (2, 1, 0, None, None, True)]
+    per_tag = evaluate_holdout(spark, staging, settings=BRIEF)
+    assert rows_of(per_tag) == [(tag, 1, 0, 0, 0, 0, None, None) for tag in "ab"]
+    assert retrain([]) == [("candidate", 0, 0, False), ("current", 0, 0, True)]
+
+
 def test_a_better_candidate_takes_over_but_not_before_its_promotion(retrain, store):
     days = [2] * 12 + [3] * 3
     new_topic = [delivered(n, post(n, "yarn wool", "<knitting>"), on) for n, on in enumerate(days)]

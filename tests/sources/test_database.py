@@ -25,8 +25,9 @@ def site_database(spark):
         rows.coalesce(1).write.jdbc(URL, f"raw.{name}")
 
 
-def test_a_table_is_read_whole_in_even_ranges(spark):
-    users = Database(spark, URL, "raw", connections=4).read("users")
+def test_a_table_is_read_whole_in_even_ranges(spark, configure):
+    configure({f"{OPTION_PREFIX}numPartitions": "4"})
+    users = Database(spark, URL, "raw").read("users")
     assert rows_of(users, "ID") == [(None,), *[(n,) for n in range(1, 41)]]
     assert len(partition_sizes(users)) == 4
     assert max(partition_sizes(users)) < 15

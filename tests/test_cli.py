@@ -36,6 +36,11 @@ def test_the_result_of_a_query_can_be_stored(spark, corpus_data, at):
     assert rows_of(read_parquet(spark, at("top")), "place") == [(1,), (2,), (3,)]
 
 
+def test_a_refusal_is_one_line(corpus_data, model_folder):
+    with pytest.raises(SystemExit, match="^topicloom train: .* is in use"):
+        cli.main(["train", corpus_data, model_folder])
+
+
 def test_an_unknown_query_lists_the_known_ones(corpus_data):
     with pytest.raises(SystemExit, match="training_table"):
         cli.main(["query", "no_such_query", corpus_data])

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import queries
+from topicloom.model.fitting import ModelTooLargeError
 from topicloom.model.settings import ModelSettings
 from topicloom.plans import (
     archive,
@@ -95,7 +96,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("topicloom").setLevel(logging.INFO)
     job = JOBS[command]
-    result = job(build_session(f"topicloom {command}"), **_job_arguments(job, values))
+    try:
+        result = job(build_session(f"topicloom {command}"), **_job_arguments(job, values))
+    except (FileExistsError, FileNotFoundError, ModelTooLargeError) as refusal:
+        raise SystemExit(f"topicloom {command}: {refusal}") from refusal
     if result is None or shown_rows == 0:
         return
     if isinstance(result, DataFrame):

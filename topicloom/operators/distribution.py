@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from topicloom.session import shuffle_partitions
 
+# With this many splits for each core, differences in their sizes even out.
+AMPLE_SPLITS_PER_CORE = 16
+# The most copies of a row that are made in one piece.
 COPIES_PER_BLOCK = 10_000
 # A key that holds more than this share of the rows is hot. There are fewer than 100 such keys.
 HOT_KEY_SHARE = 0.01
@@ -70,9 +73,12 @@ def salted_join(
 
 
 def _leaves_idle(scan: DataFrame, cores: int) -> bool:
-    """Whether some split holds at least twice a core's share of the rows."""
-    if 2 * scan.rdd.getNumPartitions() <= cores:
+    """Whether a split is likely to hold twice a core's share of the rows, or more."""
+    splits = scan.rdd.getNumPartitions()
+    if 2 * splits <= cores:
         return True
+    if splits >= AMPLE_SPLITS_PER_CORE * cores:
+        return False
     # Counting rows reads only the footers of the files.
-    splits = scan.groupBy(F.spark_partition_id()).count()
-    return bool(splits.agg(F.max("count") * cores >= 2 * F.sum("count")).first()[0])
+    sizes = scan.groupBy(F.spark_partition_id()).count()
+    return bool(sizes.agg(F.max("count") * cores >= 2 * F.sum("count")).first()[0])

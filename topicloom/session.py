@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "2047m",
     "spark.task.maxDirectResultSize": "64m",
+    # Spark ML saves a model by sending all its weights to one task.
+    "spark.rpc.message.maxSize": "1024",
     # Text is plain ASCII by the time it is lower-cased, and ICU takes seconds to start in a JVM.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every expression makes wide plans slow to build.

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 # Credentials thereby stay out of job arguments.
 OPTION_PREFIX = "spark.topicloom.jdbc."
 
+# numPartitions limits the connections per table. Without a fetch size, some databases hand a task
+# its whole range at once.
+DEFAULT_OPTIONS = {"numPartitions": 16, "fetchsize": 10_000}
+
 
 @dataclass(frozen=True)
 class Database:
-    """The tables of one database schema, read over at most ``connections`` connections."""
+    """The tables of one database schema."""
 
     spark: SparkSession
     url: str
     schema: str | None = None
-    connections: int = 16
 
     def read(self, name: str, key: str = "id") -> DataFrame:
         """Read table ``name`` in parallel, one range of its integer ``key`` per task.
@@ -29,11 +32,7 @@ class Database:
         if lowest is None:
             return self._reader().load(dbtable=table)
         return self._reader().load(
-            dbtable=table,
-            partitionColumn=key,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
+            dbtable=table, partitionColumn=key, lowerBound=lowest, upperBound=highest
         )
 
     def _reader(self) -> DataFrameReader:
@@ -42,6 +41,4 @@ class Database:
             for name, value in self.spark.conf.getAll.items()
             if name.startswith(OPTION_PREFIX)
         }
-        # Without a fetch size, some databases hand a task its whole range at once.
-        options = {"url": self.url, "fetchsize": 10_000, **configured}
-        return self.spark.read.format("jdbc").options(**options)
+        return self.spark.read.format("jdbc").options(url=self.url, **DEFAULT_OPTIONS | configured)

@@ -42,19 +42,13 @@ class RunningTotals(KeyedTable):
 
         The batch's number is committed with the totals, so a replay of it is recognised.
         """
-        if not self.exists():
-            self.replace(amounts, batch_id=batch_id)
-            return
         # A replay is computed too, since a stream saves its own state only if a batch is read.
         amounts = materialize(amounts, "amounts")
-        if batch_id <= self.note("batch_id", -1):
-            return
-        totals = (
-            self.lookup(amounts)
-            .unionByName(amounts)
-            .groupBy(self.key)
-            .agg(F.sum(self._count).alias(self._count))
-        )
+        if self.exists():
+            if batch_id <= self.note("batch_id", -1):
+                return
+            amounts = self.lookup(amounts).unionByName(amounts)
+        totals = amounts.groupBy(self.key).agg(F.sum(self._count).alias(self._count))
         self.apply(totals.withColumn(DELETED, F.col(self._count) == 0), batch_id=batch_id)
 
 
@@ -175,15 +169,17 @@ def update_term_weights(
     ignored = load_stop_words(spark, stop_words)
     frequencies = RunningTotals(spark, join(state, "frequencies"), ["term"], "doc_freq")
 
-    def count_documents(posts: DataFrame) -> DataFrame:
-        documents = training_documents(posts, tables.post_types())
+    def documents_of(posts: DataFrame) -> DataFrame:
+        return training_documents(spread(posts), tables.post_types())
+
+    def count_terms(documents: DataFrame) -> DataFrame:
         return term_statistics(documents, ignored).select("term", "doc_freq")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        frequencies.add(count_documents(batch), batch_id)
+    def add(documents: DataFrame, batch_id: int) -> None:
+        frequencies.add(count_terms(documents), batch_id)
 
     if not frequencies.exists():
-        frequencies.replace(count_documents(spread(tables.posts())))
-    delivered = stream_deliveries(spark, deliveries, files_per_batch)
+        frequencies.replace(count_terms(documents_of(tables.posts())))
+    delivered = documents_of(stream_deliveries(spark, deliveries, files_per_batch))
     catch_up(delivered.writeStream.foreachBatch(add), join(state, PROGRESS))
     return frequent_term_weights(frequencies.read())
