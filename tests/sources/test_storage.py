@@ -28,10 +28,8 @@ def test_a_file_is_replaced_even_where_a_plain_rename_refuses_to(storage, monkey
     assert storage.read_text(at("old")) == "new"
 
 
-def test_nothing_is_moved_onto_a_taken_name_or_a_folder(storage, at):
+def test_a_folder_is_never_replaced_by_a_file(storage, at):
     storage.make_folder(at("folder"))
-    with pytest.raises(FileExistsError):
-        storage.move(at("new"), at("old"))
     with pytest.raises(IsADirectoryError):
         storage.replace_file(at("new"), at("folder"))
     assert storage.names(at()) == ["folder", "new", "old"]

@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicloom.session import shuffle_partitions
 from topicloom.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The most rows from which one task picks the overall top.
+MAX_FINALISTS = 2**24
+
 
 def top_rows(
     rows: DataFrame, order: Order, count: int, name: str = "place", first: int = 1
 ) -> DataFrame:
     """The first ``count`` rows in ``order``, numbered from ``first`` in column ``name``.
 
-    Each task passes on only its own first rows, so the window sees no more than ``count``.
+    Each task passes on only its own first rows, so the window sees no more than ``count``. Where
+    thousands of tasks would pass on too many in all, fewer tasks first narrow them down.
     """
+    most_tasks = max(MAX_FINALISTS // max(count, 1), 1)
+    if shuffle_partitions(rows.sparkSession) > most_tasks:
+        rows = rows.repartition(most_tasks)
     position = F.row_number().over(Window.orderBy(*order)) + (first - 1)
     return rows.orderBy(*order).limit(count).withColumn(name, position)
 

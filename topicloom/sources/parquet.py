@@ -1,5 +1,7 @@
 """Parquet inputs and outputs."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -17,6 +19,8 @@ LANDING_POSTS_FOLDER = "Posts"
 LANDING_FILE_SUFFIX = ".parquet"
 MAX_BROADCAST_BYTES = 8 * 2**20
 
+_ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
+
 
 def read_parquet(
     spark: SparkSession, location: str, schema: StructType | str | None = None
@@ -49,8 +53,13 @@ def write_parquet(rows: DataFrame, location: str) -> DataFrame:
 
 
 def add_parquet_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write ``rows`` as further files of ``folder``."""
-    rows.write.options(**WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=partition_by)
+    """Write ``rows`` as further files of ``folder``.
+
+    Each write takes an attempt number of its own. Under the default one, Hadoop would commit
+    whatever a killed write had left in that folder together with these rows.
+    """
+    writer = rows.write.options(**WRITE_OPTIONS).option(_ATTEMPT_OPTION, secrets.randbits(31))
+    writer.parquet(folder, mode="append", partitionBy=partition_by)
 
 
 def read_landing(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:

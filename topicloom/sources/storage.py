@@ -69,13 +69,6 @@ class Storage:
                 stream.write(text.encode())
             self.replace_file(draft, path)
 
-    def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a name that is still free."""
-        if self.exists(target):
-            raise FileExistsError(f"{target} exists already")
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"Cannot move {source} to {target}")
-
     def replace_file(self, source: str, target: str) -> None:
         """Put a file in place in one step, so that readers see the old content or the new."""
         if self._fs.isDirectory(self._path(target)):
