@@ -4,6 +4,7 @@ from tests.support import corpus
 from tests.support.compare import rows_of
 from tests.support.query_plans import columns_read, steps_of
 from tests.support.tables import frame, post
+from topicloom import schemas
 from topicloom.model.scoring import compare_with_raw_scoring, score_posts, suggest_topics
 from topicloom.sources.tables import Tables
 
@@ -20,6 +21,12 @@ def test_the_body_alone_decides_the_topic(spark, model):
     assert all(model.labels[row.prediction] == row.topic for row in scored.collect())
 
 
+def test_scoring_again_replaces_the_earlier_scores(spark, model):
+    scored = score_posts(frame(spark, [post(1, corpus.body_about("chess"))]), model)
+    assert scored.columns == [*schemas.POSTS.names, "text", "prediction", "topic"]
+    assert rows_of(score_posts(scored, model)) == rows_of(scored)
+
+
 def test_bodies_without_known_terms_are_scored_too(spark, model):
     posts = frame(spark, [post(1, ""), post(2, "<br>"), post(3, "東京 unheard")])
     topics = [row.topic for row in score_posts(posts, model).collect()]

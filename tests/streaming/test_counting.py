@@ -28,8 +28,8 @@ def parts(odd_data):
 
 
 def test_the_report_is_published_after_each_batch(spark, odd_data, model_folder, parts, land, at):
-    locations = at("deliveries"), model_folder, at("report"), at("state")
-    run = partial(counting.update_topic_report, spark, *locations, files_per_batch=1)
+    options = {"report": at("report"), "state": at("state"), "files_per_batch": 1}
+    run = partial(counting.update_topic_report, spark, at("deliveries"), model_folder, **options)
     land(parts[0])
     with stopped_at(ReportFile, "publish", afterwards=True):
         run()
@@ -38,8 +38,10 @@ def test_the_report_is_published_after_each_batch(spark, odd_data, model_folder,
     land(*parts[1:])
     model = ModelStore(spark, model_folder).load()
     scored = score_posts(Tables(spark, odd_data).deliveries(), model).select("topic").collect()
-    assert dict(rows_of(run(), "topic", "qty")) == Counter(row.topic for row in scored)
+    expected = Counter(row.topic for row in scored)
+    assert dict(rows_of(run(), "topic", "qty")) == expected
     assert os.listdir(at("report")) == ["ml_result.csv"]
+    assert dict(rows_of(run(report=at("elsewhere")), "topic", "qty")) == expected
 
 
 def test_tag_counts_follow_the_newest_states(spark, odd_data, parts, land, at):

@@ -20,11 +20,9 @@ def score_posts(posts: DataFrame, model: TopicModel, raw_body: bool = False) ->
 
 def compare_with_raw_scoring(posts: DataFrame, model: TopicModel) -> DataFrame:
     """Score each body both ways in one pass, adding ``raw_topic``, ``topic`` and ``changed``."""
-    raw = score_posts(posts, model, raw_body=True).select(
-        *posts.columns, F.col("topic").alias("raw_topic")
-    )
-    changed = F.col("raw_topic") != F.col("topic")
-    return score_posts(raw, model).select(*raw.columns, "topic", changed.alias("changed"))
+    raw = score_posts(posts, model, raw_body=True).withColumnRenamed("topic", "raw_topic")
+    changed = (F.col("raw_topic") != F.col("topic")).alias("changed")
+    return score_posts(raw, model).select(*posts.columns, "raw_topic", "topic", changed)
 
 
 def suggest_topics(posts: DataFrame, model: TopicModel, count: int = 3) -> DataFrame:

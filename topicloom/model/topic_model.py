@@ -18,6 +18,7 @@ FEATURES = "_features"
 _TOKENS, _COUNTS = "_tokens", "_counts"
 _MARGINS, _PROBABILITIES = "_margins", "_probabilities"
 _PREDICTION, _TOPIC = "_prediction", "_topic"
+_OWN_COLUMNS = (TEXT, _TOKENS, _COUNTS, FEATURES, _MARGINS, _PROBABILITIES, _PREDICTION, _TOPIC)
 
 Stage = TypeVar("Stage", bound=Transformer)
 
@@ -83,11 +84,8 @@ class TopicModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the most probable label for ``text``, as number ``prediction`` and as ``topic``."""
-        return self._transform(rows).select(
-            *rows.columns,
-            F.col(_PREDICTION).cast("int").alias("prediction"),
-            F.col(_TOPIC).alias("topic"),
-        )
+        outcome = {"prediction": F.col(_PREDICTION).cast("int"), "topic": F.col(_TOPIC)}
+        return self._transform(rows).withColumns(outcome).drop(*_OWN_COLUMNS)
 
     def suggest(self, rows: DataFrame, count: int) -> DataFrame:
         """One row per ``place`` for the ``count`` most probable topics of ``text``.
@@ -111,7 +109,7 @@ class TopicModel:
         """Add the ``probability`` of ``tag`` for ``text``; null for a tag the model lacks."""
         label = F.array_position(F.lit(self.labels), F.col("tag")).cast("int") - 1
         probability = F.get(vector_to_array(F.col(_PROBABILITIES)), label)
-        return self._transform(rows).select(*rows.columns, probability.alias("probability"))
+        return self._transform(rows).withColumn("probability", probability).drop(*_OWN_COLUMNS)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return self.pipeline.transform(rows.withColumn(TEXT, F.col("text")))

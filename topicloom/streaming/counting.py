@@ -70,10 +70,15 @@ def update_topic_report(
     delivered = stream_deliveries(spark, deliveries, files_per_batch)
     scorer = ModelStore(spark, model).load_pinned(join(state, "model-version"))
     counts = topic_counts(score_posts(spread(delivered), scorer))
-    writer = counts.writeStream.outputMode("complete")
-    catch_up(writer.foreachBatch(lambda totals, _: file.publish(totals)), join(state, PROGRESS))
+    stored = KeyedTable(spark, join(state, "counts"), ["topic"])
+
+    def publish(totals: DataFrame, _: int) -> None:
+        stored.replace(totals)
+        file.publish(stored.read())
+
+    catch_up(counts.writeStream.outputMode("complete").foreachBatch(publish), join(state, PROGRESS))
     if not file.exists():
-        file.publish(literal_table(spark, "topic string, qty bigint", []))
+        file.publish(_rows_so_far(spark, stored, "topic string, qty bigint"))
     return file.read()
 
 
@@ -146,9 +151,7 @@ def update_daily_tag_counts(
     with state_on_disk(spark):
         writer = sightings.writeStream.outputMode("update").foreachBatch(add)
         catch_up(writer, join(state, PROGRESS))
-    if not counts.exists():
-        return literal_table(spark, "creationdate date, tag string, questions bigint", [])
-    return counts.read()
+    return _rows_so_far(spark, counts, "creationdate date, tag string, questions bigint")
 
 
 def update_term_weights(
@@ -183,3 +186,8 @@ def update_term_weights(
     delivered = documents_of(stream_deliveries(spark, deliveries, files_per_batch))
     catch_up(delivered.writeStream.foreachBatch(add), join(state, PROGRESS))
     return frequent_term_weights(frequencies.read())
+
+
+def _rows_so_far(spark: SparkSession, table: KeyedTable, columns: str) -> DataFrame:
+    """The rows of a table that the first batch makes; none before that."""
+    return table.read() if table.exists() else literal_table(spark, columns, [])
