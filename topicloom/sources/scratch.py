@@ -9,7 +9,7 @@ from topicloom.sources.storage import Storage, join, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
@@ -29,13 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def application_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder, removed when the application ends."""
-    application = spark.sparkContext.applicationId
+    application, parent = spark.sparkContext.applicationId, shared_folder(spark)
     with _lock:
-        if application not in _application_folders:
-            parent = shared_folder(spark)
+        if (application, parent) not in _application_folders:
             folder = Storage(spark, parent).folder_until_exit(parent, "topicloom")
-            _application_folders[application] = folder
-        return _application_folders[application]
+            _application_folders[application, parent] = folder
+        return _application_folders[application, parent]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
