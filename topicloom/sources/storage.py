@@ -62,11 +62,14 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a small file that appears whole or not at all."""
         with self.temporary_folder(posixpath.dirname(path)) as folder:
             draft = join(folder, "draft")
             with closing(self._fs.create(self._path(draft))) as stream:
-                stream.write(text.encode())
+                stream.write(content)
             self.replace_file(draft, path)
 
     def replace_file(self, source: str, target: str) -> None:
