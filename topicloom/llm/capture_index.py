@@ -19,11 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm import files, warc_format
+from topicloom.llm import warc_format
 from topicloom.llm.frames import whole_text
 from topicloom.llm.tasks import Batches, Columns, as_columns, map_batches, records_of
 from topicloom.llm.warc import RECORDS
 from topicloom.session import shuffle_partitions
+from topicloom.sources import task_files
 from topicloom.sources.storage import Storage, join, unique_name
 
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(?=[/?#]|\z)/?([^#]*)"
@@ -132,7 +133,7 @@ class CaptureIndex:
             yield from (entries[number] for number in sorted(found))
 
     def _read(self, name: str, offset: int, length: int) -> bytes:
-        with files.open_file(join(self.folder, name)) as file:
+        with task_files.open_file(join(self.folder, name)) as file:
             return warc_format.gunzip_member(file.read_at(length, offset))
 
 
@@ -161,7 +162,7 @@ def _write_part(batches: Batches, folder: str, block_entries: int) -> Iterator[C
     rows, name, directory = records_of(batches), f"{unique_name('part')}.jsonl.gz", []
     if not (block := list(islice(rows, block_entries))):
         return
-    with files.create(join(folder, name)) as file:
+    with task_files.create(join(folder, name)) as file:
 
         def append(first: str, last: str, text: str) -> Extent:
             offset, member = file.tell(), warc_format.gzip_member(text.encode(), 6)
@@ -176,7 +177,7 @@ def _write_part(batches: Batches, folder: str, block_entries: int) -> Iterator[C
 
 
 def _read_records(batches: Batches) -> Iterator[dict]:
-    opened = lru_cache(maxsize=8)(files.open_file)
+    opened = lru_cache(maxsize=8)(task_files.open_file)
 
     @lru_cache(maxsize=8)
     def read(file: str, offset: int, length: int) -> warc_format.Record:

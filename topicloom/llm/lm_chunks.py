@@ -1,8 +1,8 @@
 """The form in which the language model handles text: chunks of some million words.
 
-A chunk numbers its words itself, so the vocabulary is joined once per distinct word of a chunk,
-and a frequent word is no hotter than any other. Its n-grams travel as one compressed parcel per
-shard, each distinct n-gram once.
+A chunk numbers its words itself, so the vocabulary is asked once per distinct word of a chunk, and
+a frequent word is no hotter than any other. Words and n-grams travel as one parcel from each chunk
+to each part of the vocabulary or shard of the model.
 """
 
 from collections.abc import Iterator
@@ -26,54 +26,88 @@ from topicloom.llm.arrays import (
     unpack_columns,
 )
 from topicloom.llm.frames import stage
-from topicloom.llm.tasks import Batches, Columns, map_batches, map_groups, slabs
-from topicloom.llm.words import dictionary_words
+from topicloom.llm.tasks import (
+    Batches,
+    Columns,
+    map_batches,
+    map_cogroups,
+    map_groups,
+    records_of,
+    slabs,
+)
+from topicloom.llm.words import dictionary_words, spaced_words
 
 # Ids that no word has. BEYOND fills n-grams that reach past the end of their text.
 BEGIN, END, BEYOND, UNKNOWN = 1, 2, 3, 4
 FIRST_WORD = 5
 
-_CHUNKS = """
-    chunk long, doc_ids array<long>, tokens binary, words array<string>, counts array<long>
-"""
+# About this many of the chunks' words meet in one task.
+WORDS_PER_PART = 750_000
+_SLOT_BITS = 31
+_CHUNKS = "chunk long, doc_ids array<long>, tokens binary, words string, counts binary, size long"
 
 
-def text_chunks(texts: DataFrame, chunk_bytes: int, folder: str | None = None) -> DataFrame:
-    """Store texts as chunks, each with its distinct ``words`` and their ``counts``.
+def text_chunks(texts: DataFrame, chunk_bytes: int, folder: str) -> DataFrame:
+    """Store texts as chunks, each with its ``size`` distinct ``words`` and their ``counts``.
 
-    Letters from A to Z are lower-cased, and words are what ASCII white space separates.
+    Letters from A to Z are lower-cased, and words are what ASCII white space separates. A chunk
+    lists its words by their slot, a hash, so that any range of slots is one stretch of the list.
     """
 
     def encode(batches: Batches) -> Iterator[Columns]:
         first = TaskContext.get().partitionId() << 24
         for chunk, slab in enumerate(slabs(batches, chunk_bytes), first):
             words, numbers, bounds = dictionary_words(pc.ascii_lower(slab["text"]))
+            order = np.argsort(_slots(words), kind="stable")
+            numbers = np.argsort(order)[numbers]
             yield {
                 "chunk": [chunk],
-                "doc_ids": _one_list(slab["doc_id"]),
+                "doc_ids": pa.ListArray.from_arrays([0, len(slab)], slab["doc_id"]),
                 "tokens": [pack_columns(np.diff(bounds), numbers)],
-                "words": _one_list(words),
-                "counts": _one_list(np.bincount(numbers, minlength=len(words))),
+                "words": _joined(words.take(order), [0, len(words)]),
+                "counts": [pack_columns(np.bincount(numbers))],
+                "size": [len(words)],
             }
 
     return stage(map_batches(texts, encode, _CHUNKS), "chunks", folder)
 
 
-def with_dictionaries(
-    chunks: DataFrame, vocabulary: DataFrame, folder: str | None = None
-) -> DataFrame:
-    """Give each chunk a ``dictionary``: for its known words, the vocabulary's integer columns."""
-    values = ["number", *(name for name in vocabulary.columns if name != "word")]
-
-    def pack(entries: pa.Table) -> Iterator[Columns]:
-        ordered = entries.sort_by("number")
-        packed = pack_columns(*(ordered[name].to_numpy() for name in values))
-        yield {"chunk": [entries["chunk"][0].as_py()], "dictionary": [packed]}
-
-    words = chunks.select("chunk", F.posexplode("words").alias("number", "word"))
-    known = words.join(vocabulary.hint("shuffle_hash"), "word").select("chunk", *values)
-    packed = map_groups(known, ["chunk"], pack, "chunk long, dictionary binary")
-    dictionaries = stage(packed, "dictionaries", folder)
+def word_counts(chunks: DataFrame) -> DataFrame:
+    """``word, slot, count`` over all chunks."""
+
+    def add(parcels: pa.Table) -> Iterator[Columns]:
+        words = _split(parcels["words"]).flatten().dictionary_encode()
+        counts = np.concatenate([unpack_columns(c)[0] for c in parcels["counts"].to_pylist()])
+        totals = np.bincount(words.indices.to_numpy(), counts).astype(np.int64)
+        yield {"word": words.dictionary, "slot": _slots(words.dictionary), "count": totals}
+
+    parcels = _word_parcels(chunks, _part_count(chunks))
+    return map_groups(parcels, ["part"], add, "word string, slot int, count long")
+
+
+def with_dictionaries(chunks: DataFrame, vocabulary: DataFrame, folder: str) -> DataFrame:
+    """Give each chunk a ``dictionary``: its words' values in the vocabulary's further columns."""
+    values = [name for name in vocabulary.columns if name not in ("word", "slot")]
+
+    def look_up(parcels: pa.Table, known: pa.Table) -> Iterator[Columns]:
+        asked = _split(parcels["words"])
+        places = pc.index_in(asked.flatten(), known["word"]).fill_null(-1).to_numpy()
+        columns = [np.append(known[name].to_numpy(), 0)[places] for name in values]
+        bounds = pairwise(asked.offsets.to_numpy())
+        packed = [pack_columns(*(column[a:b] for column in columns)) for a, b in bounds]
+        yield {"values": packed, **parcels.select(["chunk", "part"]).to_pydict()}
+
+    parts = _part_count(chunks)
+    answers = map_cogroups(
+        _word_parcels(chunks, parts).drop("counts"),
+        vocabulary.withColumn("part", F.shiftright(F.col("slot").cast("long") * parts, _SLOT_BITS)),
+        ["part"],
+        look_up,
+        "chunk long, part long, values binary",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "values")))["values"]
+    entries = stage(answers, "entries", folder)
+    dictionaries = entries.groupBy("chunk").agg(in_order.alias("dictionary"))
     return chunks.select("chunk", "doc_ids", "tokens").join(dictionaries, "chunk", "left")
 
 
@@ -86,21 +120,17 @@ class Chunk:
     dictionary: list[np.ndarray]
 
     @classmethod
-    def unpack(cls, tokens: bytes, dictionary: bytes | None) -> "Chunk":
-        return cls(*unpack_columns(tokens), unpack_columns(dictionary) if dictionary else [])
-
-    def translate(self, column: int, unknown: int) -> np.ndarray:
-        """For every word, its value in one of the vocabulary's columns."""
-        if not self.dictionary:
-            return np.full(len(self.numbers), unknown, np.int32)
-        known, values = self.dictionary[0], self.dictionary[1 + column]
-        table = np.full(self.numbers.max() + 1, unknown, values.dtype)
-        table[known] = values
-        return table[self.numbers]
+    def unpack(cls, tokens: bytes, dictionary: list[bytes] | None) -> "Chunk":
+        columns = zip(*map(unpack_columns, dictionary or []))
+        return cls(*unpack_columns(tokens), [np.concatenate(parts) for parts in columns])
+
+    def translate(self, column: int) -> np.ndarray:
+        """For every word, its value in one of the vocabulary's columns; 0 if it is unknown."""
+        return self.dictionary[column][self.numbers] if self.dictionary else self.numbers
 
     def ngrams(self, order: int) -> list[np.ndarray]:
         """One n-gram per token, as columns of ids, with that token in second place."""
-        ids = self.translate(0, UNKNOWN)
+        ids = np.maximum(self.translate(0), UNKNOWN)
         starts = bounds_of(self.lengths + order)
         padded = np.full(starts[-1], BEYOND, ids.dtype)
         padded[starts[:-1]] = BEGIN
@@ -144,5 +174,36 @@ def open_parcel(parcel: bytes) -> list[np.ndarray]:
     return [np.cumsum(steps), *others]
 
 
-def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def _part_count(chunks: DataFrame) -> int:
+    return (chunks.agg(F.sum("size")).first()[0] or 0) // WORDS_PER_PART + 1
+
+
+def _word_parcels(chunks: DataFrame, parts: int) -> DataFrame:
+    """Each chunk's ``words`` and ``counts`` for each ``part``, an equal range of slots."""
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for row in records_of(batches):
+            words = _split(pa.chunked_array([[row["words"]]])).flatten()
+            part, (counts,) = _slots(words) * parts >> _SLOT_BITS, unpack_columns(row["counts"])
+            bounds = [*np.flatnonzero(run_heads(part)), len(words)]
+            yield {
+                "chunk": [row["chunk"]] * (len(bounds) - 1),
+                "part": part[bounds[:-1]],
+                "words": _joined(words, bounds),
+                "counts": [pack_columns(counts[start:stop]) for start, stop in pairwise(bounds)],
+            }
+
+    listed = chunks.where(F.col("size") > 0).select("chunk", "words", "counts")
+    return map_batches(listed, cut, "chunk long, part long, words string, counts binary")
+
+
+def _slots(words: pa.Array) -> np.ndarray:
+    return (spaced_words(words).hashes >> (64 - _SLOT_BITS)).astype(np.int64)
+
+
+def _joined(words: pa.Array, bounds: list[int]) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, words.cast(pa.string())), " ")
+
+
+def _split(joined: pa.ChunkedArray) -> pa.ListArray:
+    return pc.split_pattern(joined.combine_chunks(), " ")

@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm import files
 from topicloom.llm.arrays import (
     bounds_of,
     distinct_rows,
@@ -42,10 +41,12 @@ from topicloom.llm.lm_chunks import (
     open_parcel,
     text_chunks,
     with_dictionaries,
+    word_counts,
 )
 from topicloom.llm.ngram_trie import NgramTrie, Quantiser, build_trie
 from topicloom.llm.tasks import Batches, Columns, map_batches, map_cogroups, records_of, slabs
 from topicloom.operators.ranking import number_rows
+from topicloom.sources import task_files
 from topicloom.sources.storage import Storage, join
 
 _DESCRIPTION = "model.json"
@@ -92,7 +93,7 @@ class NgramModel:
         return cls(**fields | {"settings": NgramSettings(**fields["settings"])})
 
     def vocabulary(self, spark: SparkSession) -> DataFrame:
-        """``word, id, count``, and the number of different tokens seen as its ``followers``."""
+        """``word, slot, id, count``, and how many different tokens were its ``followers``."""
         return spark.read.parquet(join(self.folder, _VOCABULARY))
 
     def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,11 +103,11 @@ class NgramModel:
         the full one. A null or empty text is its end token alone. Null and repeated ids pass
         through. A model of no texts knows no token and gives every text the score 0.
         """
-        spark = docs.sparkSession
-        chunks = with_dictionaries(
-            text_chunks(id_and_text(docs, id_col, text_col), self.settings.chunk_bytes),
-            self.vocabulary(spark).select("word", "id", "followers"),
-        )
+        texts = id_and_text(docs, id_col, text_col)
+        vocabulary = self.vocabulary(docs.sparkSession).select("word", "slot", "id", "followers")
+        with workspace(docs.sparkSession) as scratch:
+            unresolved = text_chunks(texts, self.settings.chunk_bytes, scratch)
+            chunks = stage(with_dictionaries(unresolved, vocabulary, scratch), "chunks")
         requests = map_batches(chunks, self._requests, "chunk long, shard int, parcel binary")
         # Any task can open any shard, so the requests to a popular one are split among tasks.
         by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
@@ -142,7 +143,7 @@ class NgramModel:
                 requests = {row["chunk"]: open_parcel(row["parcel"]) for row in rows}
                 bounds = bounds_of([len(columns[0]) for columns in requests.values()])
                 ngrams, places = distinct_rows([*map(np.concatenate, zip(*requests.values()))])
-                trie = NgramTrie(files.map_file(self.shard_file(shard)), self.quantiser)
+                trie = NgramTrie(task_files.map_file(self.shard_file(shard)), self.quantiser)
                 codes = [column[places] for column in trie.lookup(ngrams)]
                 packed = [pack_columns(*(c[a:b] for c in codes)) for a, b in pairwise(bounds)]
                 yield {"chunk": list(requests), "shard": [shard] * len(packed), "codes": packed}
@@ -170,7 +171,7 @@ class NgramModel:
     def _word_backoffs(self, chunk: Chunk, counts: np.ndarray) -> np.ndarray:
         """The back-off weight of the one word, or the beginning, before each token."""
         starts = bounds_of(chunk.lengths)[:-1]
-        followers = np.insert(chunk.translate(1, 0).astype(float), starts, self.first_words)
+        followers = np.insert(chunk.translate(1).astype(float), starts, self.first_words)
         # What precedes a text's first token is an end, which is as frequent as the beginning.
         before = np.roll(counts, 1)
         return np.where(before > 0, self.settings.discount * followers / np.maximum(before, 1), 1)
@@ -204,9 +205,10 @@ def fit_ngram_model(
     texts = id_and_text(docs.select(F.lit(0), text_col).toDF("id", "text"), "id", "text")
     with workspace(spark) as scratch:
         chunks = text_chunks(texts, settings.chunk_bytes, scratch)
-        vocabulary = stage(_numbered_words(chunks), "words", scratch)
+        totals = stage(word_counts(chunks), "word-counts", scratch)
+        vocabulary = stage(_numbered_words(totals), "words", scratch)
         model = _unigram_model(storage.qualified(folder), settings, chunks, vocabulary)
-        resolved = with_dictionaries(chunks, vocabulary.select("word", "id"), scratch)
+        resolved = with_dictionaries(chunks, vocabulary.select("word", "slot", "id"), scratch)
         followers = stage(_write_shards(resolved, model), "followers", scratch)
         store(vocabulary.join(followers, "id"), join(folder, _VOCABULARY))
         (first_words,) = followers.where(F.col("id") == BEGIN).agg(F.sum("followers")).first()
@@ -215,10 +217,8 @@ def fit_ngram_model(
     return NgramModel.load(spark, folder)
 
 
-def _numbered_words(chunks: DataFrame) -> DataFrame:
-    entries = chunks.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
-    totals = entries.groupBy("word").agg(F.sum("count").alias("count"))
-    numbered = number_rows(stage(totals, "word-counts"), [F.desc("count"), "word"], "id")
+def _numbered_words(totals: DataFrame) -> DataFrame:
+    numbered = number_rows(totals, [F.desc("count"), "word"], "id")
     return numbered.withColumn("id", F.col("id") + FIRST_WORD)
 
 
@@ -250,7 +250,7 @@ def _write_shards(chunks: DataFrame, model: NgramModel) -> DataFrame:
         for shard, rows in groupby(records_of(batches), itemgetter("shard")):
             *ngrams, counts = _add_up((open_parcel(row["parcel"]) for row in rows), settings)
             trie = build_trie(ngrams, counts, model.counts, settings.discount, model.quantiser)
-            with files.create(model.shard_file(shard)) as file:
+            with task_files.create(model.shard_file(shard)) as file:
                 file.write(trie)
             pairs = run_heads(ngrams[0]) | run_heads(ngrams[1])
             ids, followers = np.unique(ngrams[0][pairs], return_counts=True)

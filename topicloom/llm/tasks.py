@@ -3,12 +3,8 @@
 The functions that are handed in here yield ``Columns``: equally long values by column name.
 """
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
-from itertools import pairwise
-from pathlib import Path
+from itertools import islice, pairwise
 from typing import Any
 
 import numpy as np
@@ -18,9 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import topicloom
-from topicloom.sources.scratch import scratch_path
-from topicloom.sources.storage import Storage
+from topicloom.sources.task_files import ship_library
 
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
@@ -95,14 +89,15 @@ def slabs(
 def records_of(batches: Batches) -> Iterator[dict[str, Any]]:
     """The rows of the batches one by one, as Python values by column name."""
     for batch in batches:
-        for start in range(0, len(batch), 64):
-            yield from batch.slice(start, 64).to_pylist()
+        step = max(1, SLAB_BYTES * len(batch) // max(batch.nbytes, 1))
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
 
 
 def as_columns(records: Iterable[Mapping[str, Any]], batch_rows: int = 1024) -> Iterator[Columns]:
     """The reverse of ``records_of``."""
     waiting = iter(records)
-    while batch := [record for _, record in zip(range(batch_rows), waiting)]:
+    while batch := list(islice(waiting, batch_rows)):
         yield {name: [record[name] for record in batch] for name in batch[0]}
 
 
@@ -112,21 +107,5 @@ def _table(parts: Iterable[Columns], layout: pa.Schema) -> pa.Table:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_package(spark)
+    ship_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
-
-
-@cache
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import this library, unless it came as an archive that Spark handed out."""
-    root = Path(topicloom.__file__).parent
-    if not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(root.rglob("*.py")):
-            archive.writestr(str(module.relative_to(root.parent)), module.read_bytes())
-    path = f"{scratch_path(spark, 'code')}.zip"
-    storage = Storage(spark, path)
-    storage.write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(storage.qualified(path))

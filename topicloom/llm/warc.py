@@ -10,9 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicloom.llm import files, warc_format
+from topicloom.llm import warc_format
 from topicloom.llm.frames import stage, store, whole_text
 from topicloom.llm.tasks import Batches, Columns, as_columns, map_batches, records_of
+from topicloom.sources import task_files
 from topicloom.sources.storage import Storage, join
 
 SUFFIX = ".warc.gz"
@@ -81,7 +82,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def records(batches: Batches) -> Iterator[dict]:
         for row in records_of(batches):
-            with files.open_file(row["path"]) as file, gzip.open(file) as stream:
+            with task_files.open_file(row["path"]) as file, gzip.open(file) as stream:
                 for record in warc_format.read_records(stream):
                     yield record.summary() | {"payload": record.payload}
 
@@ -106,7 +107,7 @@ def _write_archive(batches: Batches, folder: str, level: int) -> Iterator[Column
     path = join(folder, f"part-{TaskContext.get().partitionId():05d}{SUFFIX}")
 
     def captures(pages: Iterator[dict]) -> Iterator[dict]:
-        with files.create(path) as archive:
+        with task_files.create(path) as archive:
             for page in pages:
                 member = warc_format.gzip_member(warc_format.page_record(page), level)
                 place = {"file": path, "offset": archive.tell(), "length": len(member)}
