@@ -30,6 +30,7 @@ from topicloom.sources.storage import Storage, join, unique_name
 _URL = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(:\d+)?(?=[/?#]|\z)/?([^#]*)"
 _PARTS = "parts.json"
 _LAST_CHARACTER = chr(0x10FFFF)
+_EXTENTS = "first string, last string, file string, offset long, length long"
 _PLACE = "struct<file: string, offset: long, length: long>"
 _ENTRIES = f"key string, page_id long, date string, digest string, record {_PLACE}, stored {_PLACE}"
 
@@ -78,9 +79,9 @@ class CaptureIndex:
         write = partial(_write_part, folder=storage.qualified(folder), block_entries=block_entries)
         order = ["key", "page_id", "record"]
         ranges = _entries(captures).repartitionByRange(captures.count() // part_entries + 1, *order)
-        lines = ranges.sortWithinPartitions(*order).select("key", F.to_json(F.struct("*")))
-        schema = "first string, last string, file string, offset long, length long"
-        parts = map_batches(lines.toDF("key", "line"), write, schema).collect()
+        line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line")
+        lines = ranges.sortWithinPartitions(*order).select("key", line)
+        parts = map_batches(lines, write, _EXTENTS).collect()
         storage.write_text(join(folder, _PARTS), json.dumps(sorted(parts)))
         return cls.load(captures.sparkSession, folder)
 
@@ -98,8 +99,7 @@ class CaptureIndex:
         key = url_key(urls[url_col])
         last = F.concat(key, F.lit(_LAST_CHARACTER)) if prefix else key
         wanted = urls.select(key.alias("first"), last.alias("last")).distinct().orderBy("first")
-        schema = "first string, last string, file string, offset long, length long"
-        blocks = map_batches(wanted, lambda rows: as_columns(self._blocks(rows)), schema)
+        blocks = map_batches(wanted, lambda rows: as_columns(self._blocks(rows)), _EXTENTS)
         by_block = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
         return map_batches(by_block, lambda rows: as_columns(self._matches(rows)), _ENTRIES)
 
