@@ -6,7 +6,9 @@ compressed by Zstandard, primed with a dictionary of common identifiers. It is r
 its characters adds nearly a byte.
 """
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +25,9 @@ from topicloom.llm.words import dictionary_words
 
 KINDS = ("assign", "access", "hex", "novel")
 MIN_SECRET_LENGTH = 12
+_LEVEL = 19
+# Any string costs a few bytes for its matches and for rounding, which say nothing about it.
+_FREE_BYTES = 4
 
 # Secrets that are known by their shape: an assigned value, an access key id and a long hex number.
 _ASSIGNMENT = re.compile(
@@ -38,7 +43,7 @@ _SENSITIVE = re.compile(
     r"|aiza|eyj|://[\w.-]{1,64}:(?=[^\s/@]{1,256}@)",
     re.ASCII,
 )
-_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_!#$%^*~-]{{{MIN_SECRET_LENGTH},}}=*")
+_CANDIDATE = re.compile(rf"[\w+/!#$%^*~-]{{{MIN_SECRET_LENGTH - 1},}}[\w+/-]=*", re.ASCII)
 
 # Parts of identifiers and placeholders that are common in code and configuration.
 _CODE_WORDS = """
@@ -59,6 +64,11 @@ _CODE_WORDS = """
     store stream string system table template test timeout token type undefined update user
     username utils validate validation value variable verify version with your
 """.split()
+# Zstandard codes characters by their frequency only if there are enough of them, so every context
+# starts with letters as frequent as those of identifiers, backwards so that they match nothing.
+_LEAD_IN = "".join(_CODE_WORDS[::3])[::-1]
+# The ways to join words: plainly, in snake or kebab case, in camel case, and as a constant.
+_STYLES = [*((str.lower, separator) for separator in "  _-"), (str.title, ""), (str.upper, "_")]
 
 
 class Span(NamedTuple):
@@ -75,7 +85,7 @@ def scan_secrets(
     id_col: str = "doc_id",
     text_col: str = "text",
     dictionary: bytes | None = None,
-    min_novelty: float = 0.7,
+    min_novelty: float = 0.6,
     reach: int = 48,
 ) -> DataFrame:
     """``doc_id, secrets`` for every row: the ``kind, start, end`` of each secret in its whole text.
@@ -119,7 +129,7 @@ def redacted(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 
 def identifier_dictionary(texts: DataFrame, corpus_words: int = 4096) -> bytes:
-    """Words of code, and the most frequent words in all of ``text``, in the usual three cases.
+    """A Zstandard dictionary of words of code and the most frequent words in all of ``text``.
 
     Only runs of letters that are shorter than any secret are taken, so that a key which was
     copied into many documents can't hide itself.
@@ -138,26 +148,37 @@ def identifier_dictionary(texts: DataFrame, corpus_words: int = 4096) -> bytes:
     counts = map_slabs(texts.select("text"), count, "word string, count long", 8 * 2**20)
     totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
     frequent = [row.word for row in totals.orderBy(F.desc("count"), "word").take(corpus_words)]
-    # Matches near the end of a dictionary are the cheapest.
-    words = [*reversed(frequent), *_CODE_WORDS]
-    return "".join(f"_{word.upper()}_{word.title()}_{word}" for word in words).encode()
+    return _train_dictionary([*frequent, *_CODE_WORDS])
 
 
 class NoveltyMeter:
     """Measures what a string adds to the compressed size of its surroundings."""
 
     def __init__(self, dictionary: bytes, surroundings: int = 256):
-        primer = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(19, primer, write_content_size=False)
+        primer = zstandard.ZstdCompressionDict(dictionary)
+        self._compressor = zstandard.ZstdCompressor(_LEVEL, primer, write_content_size=False)
         self._surroundings = surroundings
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """Compressed bytes per character of ``text[start:end]``. Its own copies don't count."""
         candidate, margin = text[start:end], self._surroundings
         around = text[end : end + margin] + "\n" + text[max(start - margin, 0) : start]
-        context = around.replace(candidate, "").encode()
+        context = (_LEAD_IN + around.replace(candidate, "")).encode()
         alone, together = map(self._compressor.compress, (context, context + candidate.encode()))
-        return (len(together) - len(alone)) / len(candidate)
+        return (len(together) - len(alone) - _FREE_BYTES) / len(candidate)
+
+
+def _train_dictionary(words: list[str]) -> bytes:
+    """Training on identifiers also teaches the dictionary how common each character is."""
+    chance = random.Random(0)
+
+    def identifier() -> str:
+        case, separator = chance.choice(_STYLES)
+        return separator.join(map(case, chance.sample(words, 3))) + chance.choice(string.punctuation)
+
+    samples = [" ".join(identifier() for _ in range(8)).encode() for _ in range(len(words))]
+    size = 3 * sum(map(len, words))
+    return zstandard.train_dictionary(size, samples, k=64, d=6, level=3).as_bytes()
 
 
 def _secrets(text: str, meter: NoveltyMeter, min_novelty: float, reach: int) -> list[Span]:
