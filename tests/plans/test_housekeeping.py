@@ -1,6 +1,7 @@
 from tests.support.compare import rows_of
 from topicloom.plans.housekeeping import superseded_versions
 from topicloom.sources.keyed_table import KeyedTable
+from topicloom.sources.quoted_text import write_quoted_text
 from topicloom.sources.versions import VersionedFolder
 
 
@@ -14,3 +15,10 @@ def test_only_versions_that_nothing_reads_are_listed(spark, at):
         old_base, _base, old_patch, _patch, _draft = folder.version_names()
         listed = superseded_versions(spark, at())
     assert rows_of(listed.where("bytes > 0"), "path") == [(at(old_base),), (at(old_patch),)]
+
+
+def test_the_replaced_files_of_a_published_folder_are_listed(spark, at):
+    for _ in range(2):
+        write_quoted_text(spark.range(1), at("users"))
+    ((path, _),) = rows_of(superseded_versions(spark, at("users")))
+    assert path.startswith(at("_history", "users", "v00000001"))

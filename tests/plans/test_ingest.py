@@ -1,10 +1,21 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.support import odd_rows
 from tests.support.compare import in_order, rows_of
-from tests.support.tables import POST_TYPES, delivered, frame, post, write_file, write_landing
+from tests.support.faults import stopped_at
+from tests.support.tables import (
+    POST_TYPES,
+    SCHEMAS,
+    delivered,
+    files_below,
+    frame,
+    post,
+    write_file,
+    write_landing,
+)
 from topicloom import schemas
 from topicloom.plans.ingest import (
     STAGED,
@@ -15,8 +26,11 @@ from topicloom.plans.ingest import (
     stage_lake,
 )
 from topicloom.plans.layout import Lake
+from topicloom.queries.loading import posts_type_conversion
 from topicloom.sources.parquet import read_parquet
+from topicloom.sources.storage import Storage
 from topicloom.sources.tables import Tables, table_path
+from topicloom.sources.versions import VersionedFolder
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +42,29 @@ def lake(spark, odd_data, tmp_path_factory):
     return str(folder / "lake")
 
 
+@pytest.fixture
+def copy(spark, at):
+    return partial(copy_landed_posts, spark, at("landing"), at("lake"))
+
+
+@pytest.fixture
+def land(at):
+    """Puts posts with the given ids into one file below the landing's posts folder."""
+    return lambda name, *ids: write_file(at("landing/Posts", name), [*map(post, ids)], schemas.POSTS)
+
+
+@pytest.fixture
+def seen_from_outside(spark, at):
+    """The ids that plain reads of the lake's posts folder find, which must all agree."""
+
+    def read():
+        folder, glob = (rows_of(spark.read.parquet(at(p)), "id") for p in ("lake/posts", "lake/posts/*"))
+        assert folder == glob
+        return [post_id for (post_id,) in folder]
+
+    return read
+
+
 def test_the_daily_copy_takes_just_the_parquet_files_below_posts_and_doubles_nothing(spark, at):
     landing = write_landing(at("landing"), odd_rows.DELIVERIES)
     for _ in range(2):
@@ -38,12 +75,63 @@ def test_the_daily_copy_takes_just_the_parquet_files_below_posts_and_doubles_not
     assert rows_of(copied) == rows_of(frame(spark, wanted, schemas.LANDED_POSTS))
 
 
+def test_only_news_are_written_and_the_lake_follows_the_landing(copy, land, seen_from_outside, at):
+    land("a.parquet", 1)
+    copy()
+    first = files_below(at("lake"))
+    copy()
+    assert files_below(at("lake")) == first
+    gone = land("deep/b.parquet", 2)
+    land("c.parquet", 3)
+    copy()
+    assert seen_from_outside() == [1, 2, 3]
+    Path(gone).unlink()
+    land("c.parquet", 4, 4)
+    copy()
+    assert seen_from_outside() == [1, 4, 4]
+    assert first.items() <= files_below(at("lake")).items()
+
+
+def test_a_stopped_copy_never_shows_a_row_twice(copy, land, seen_from_outside, at):
+    land("a.parquet", 1)
+    copy()
+    land("a.parquet", 1, 2)
+    land("b.parquet", 3)
+    with stopped_at(VersionedFolder, "commit"):
+        copy()
+    assert seen_from_outside() == [1]
+
+    def is_shown(_storage, _source, target):
+        return target.startswith(at("lake/posts"))
+
+    with stopped_at(Storage, "replace_file", when=is_shown, afterwards=True):
+        copy()
+    assert seen_from_outside() in ([1, 2], [3])
+    copy()
+    assert seen_from_outside() == [1, 2, 3]
+
+
+def test_hidden_and_odd_names_are_copied_but_not_unfinished_writes(copy, land):
+    for post_id, name in enumerate(["_retry/a", "_b", ".c", "{d}[1]*", "_temporary/0/e"]):
+        land(f"{name}.parquet", post_id)
+    assert rows_of(copy(), "id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_files_of_other_columns_and_types_are_converted_within_the_copy(spark, copy, odd_data, at):
+    declared = [delivered(1, post(1, "", score=1.5))]
+    write_landing(at("landing"), declared)
+    write_file(at("landing/Posts/x/old.parquet"), odd_rows.LEGACY_POSTS, SCHEMAS["legacy_posts"])
+    converted = [(None, *row) for row in rows_of(posts_type_conversion(spark, odd_data))]
+    assert rows_of(copy()) == converted + rows_of(frame(spark, declared, schemas.LANDED_POSTS))
+
+
 def test_one_weekly_copy_is_replaced_even_if_the_other_fails(spark, odd_data, at):
     copy_dimensions(spark, odd_data, at("lake"))
     write_file(at("no-users", "posttypes.parquet"), [{"id": 8, "type": "New"}], schemas.POST_TYPES)
     with pytest.raises(ExceptionGroup, match="1 of 2"):
         copy_dimensions(spark, at("no-users"), at("lake"))
     assert rows_of(read_lake_table(spark, at("lake"), "posttypes")) == [(8, "New")]
+    assert rows_of(spark.read.csv(at("lake/posttypes/*"), header=True)) == [("8", "New")]
     assert read_lake_table(spark, at("lake"), "users").count() == len(odd_rows.USERS)
 
 
@@ -57,6 +145,13 @@ def test_staged_tables_are_replaced_only_on_request(spark, lake, at):
     assert rows_of(Tables(spark, at("staging")).posts(), "id") == [(2,)]
 
 
+def test_posts_in_subfolders_are_staged_too(spark, lake, land, at):
+    for post_id, name in enumerate(["a", "2024/b", "day=2024-03-01/c"]):
+        land(f"{name}.parquet", post_id)
+    stage_lake(spark, lake, at("staging"), posts=at("landing/Posts"))
+    assert rows_of(Tables(spark, at("staging")).posts(), "id") == [(0,), (1,), (2,)]
+
+
 def test_if_one_table_cannot_be_staged_none_is(spark, lake, at):
     Path(at("broken.parquet")).write_text("damaged on purpose for this test")
     with pytest.raises(ExceptionGroup, match="1 of 3"):

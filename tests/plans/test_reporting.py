@@ -7,7 +7,7 @@ import pytest
 from tests.support import corpus
 from tests.support.compare import rows_of
 from tests.support.tables import ANSWER, delivered, post, write_landing
-from topicloom.plans.reporting import query_report, run_daily, top_topics
+from topicloom.plans.reporting import publish_topic_report, query_report, run_daily, top_topics
 
 REPORT = "topic,qty\nchess,3\nbaking,1\n"
 
@@ -49,6 +49,13 @@ def test_nothing_is_published_after_a_failed_copy(daily, at):
     assert Path(at("report", "ml_result.csv")).stat().st_mtime_ns == published
 
 
+def test_the_report_counts_the_posts_of_all_subfolders(spark, model_folder, at):
+    chess = post(1, corpus.body_about("chess"))
+    paths = ["a.parquet", "2024/b.parquet", "day=2024-03-01/c.parquet"]
+    posts = write_landing(at("posts"), [delivered(1, chess, file_path=path) for path in paths])
+    assert rows_of(publish_topic_report(spark, posts, model_folder, at("r"))) == [("chess", 3, 1)]
+
+
 def test_top_topics_are_ranked_as_numbers_whatever_the_order_of_the_file(spark, unsorted_report):
     assert rows_of(top_topics(spark, unsorted_report, count=2)) == [(1, "c, d", 10), (2, "a", 9)]
 

@@ -16,10 +16,22 @@ def test_a_glob_reads_the_files_and_folders_that_it_matches(spark, at):
     assert rows_of(parquet.read_parquet(spark, at("Posts/*"), schemas.POSTS), "id") == [(0,), (1,)]
 
 
+def test_posts_are_read_from_the_top_and_from_every_subfolder(spark, at):
+    for post_id, path in enumerate(["a", "2024/b", "2024/03/c", "day=2024-03-01/d", "_temporary/e"]):
+        write_file(at("posts", f"{path}.parquet"), [post(post_id)], schemas.POSTS)
+    posts = parquet.read_posts(spark, at("posts"))
+    assert (posts.schema, rows_of(posts, "id")) == (schemas.POSTS, [(0,), (1,), (2,), (3,)])
+
+
+def test_a_declared_column_may_be_in_the_folder_names(spark, at):
+    write_file(at("PostTypeId=2", "a.parquet"), [{"id": 1}], StructType.fromDDL("id bigint"))
+    assert rows_of(parquet.read_posts(spark, at()), "id", "posttypeid") == [(1, 2)]
+
+
 def test_columns_are_matched_by_name_and_narrow_ids_are_widened(spark, at):
     theirs = StructType.fromDDL("Body string, PostTypeId int, id int, Extra string")
     write_file(at("Posts", "a.parquet"), [{"Body": "", "PostTypeId": 1, "id": 7}], theirs)
-    landed = parquet.read_landing(spark.read, at())
+    landed = parquet.read_posts(spark, at(), schemas.LANDED_POSTS)
     assert landed.schema == schemas.LANDED_POSTS
     assert rows_of(landed, "id", "posttypeid", "body", "tags") == [(7, 1, "", None)]
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import FractionalType, StringType, StructField
 from topicloom.operators.changes import first_deliveries
 from topicloom.operators.distribution import find_hot_keys, salted_join
 from topicloom.operators.posts import once_per_post
-from topicloom.sources.parquet import LANDING_FILE_SUFFIX, LANDING_POSTS_FOLDER
+from topicloom.sources.landing import FILE_SUFFIX, POSTS_FOLDER
 
 # The columns of a post that refer to another row, and the table that each refers to.
 LINKS = {
@@ -51,7 +51,7 @@ def audit_landing(deliveries: DataFrame, snapshot: DataFrame) -> DataFrame:
     )
     arrivals = first_deliveries(deliveries, snapshot).withColumn("is_new", F.lit(True))
     path = F.col("file_path")
-    is_copied = path.startswith(f"{LANDING_POSTS_FOLDER}/") & path.endswith(LANDING_FILE_SUFFIX)
+    is_copied = path.startswith(f"{POSTS_FOLDER}/") & path.endswith(FILE_SUFFIX)
     return (
         per_post.join(arrivals, ["id", "first_delivered_at"], "left")
         .groupBy(path, is_copied.alias("copied"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.sources.literal import literal_table
+from topicloom.sources.published import PublishedFolder
 from topicloom.sources.storage import join
 from topicloom.sources.versions import VersionedFolder
 
@@ -11,11 +12,12 @@ def superseded_versions(spark: SparkSession, location: str) -> DataFrame:
     """List the ``path`` and ``bytes`` of the versions of an output that newer ones have replaced.
 
     A version that the current one builds on is not listed, and neither is a write in progress.
-    An old model may still be pinned by a running topic report.
+    An old model may still be pinned by a stream.
     """
-    folder = VersionedFolder(spark, location)
+    history = PublishedFolder(spark, location).history
+    folder = history if history.latest() else VersionedFolder(spark, location)
     current = folder.current()
     older = [name for name in folder.version_names() if name < current.name]
-    paths = [join(location, name) for name in older if name != current.notes.get("base")]
+    paths = [join(folder.path, name) for name in older if name != current.notes.get("base")]
     sizes = [(path, folder.storage.size(path)) for path in paths]
     return literal_table(spark, "path string, bytes bigint", sizes)

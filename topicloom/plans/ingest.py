@@ -1,5 +1,8 @@
 """Copying the sources into the lake, and staging the lake as typed tables."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import schemas
@@ -9,10 +12,13 @@ from topicloom.operators.records import parse_records
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.layout import Lake
 from topicloom.sources.database import Database
-from topicloom.sources.parquet import add_parquet_files, read_landing, read_parquet, write_parquet
+from topicloom.sources.landing import landed_files, read_by_schema
+from topicloom.sources.parquet import add_parquet_files, read_parquet, read_posts, write_parquet
+from topicloom.sources.published import PublishedFolder
 from topicloom.sources.quoted_text import read_quoted_text, write_quoted_text
+from topicloom.sources.storage import FileState
 from topicloom.sources.tables import Tables, table_path
-from topicloom.sources.versions import VersionedFolder
+from topicloom.sources.versions import VersionedFolder, current_path
 
 DIMENSIONS = {"users": schemas.USERS, "posttypes": schemas.POST_TYPES}
 STAGED = {"posts": schemas.POSTS, **DIMENSIONS}
@@ -49,13 +55,42 @@ def copy_dimensions(
 
 
 def copy_landed_posts(spark: SparkSession, landing: str, lake: str) -> DataFrame:
-    """Copy all Parquet files below ``landing/Posts`` into the lake, replacing the last copy."""
-    return write_parquet(read_landing(spark.read, landing), Lake.at(lake).posts)
+    """Make the lake hold the rows of all Parquet files below ``landing/Posts``, each once.
+
+    Columns are matched by name and converted to the declared types. Only new files are copied,
+    and again those that were copied together with one that has since changed or gone.
+    """
+    target, files = PublishedFolder(spark, Lake.at(lake).posts), landed_files(spark, landing)
+    target.settle()
+    copies = target.shown()
+    intact = [
+        name
+        for name, sources in copies.items()
+        if all(files.get(path) == tuple(state) for path, state in sources.items())
+    ]
+    copied = {path for name in intact for path in copies[name]}
+    missing = {path: state for path, state in files.items() if path not in copied}
+    if missing or len(intact) < len(copies):
+        _copy_files(spark, landing, missing, target, intact)
+    return read_posts(spark, target.path, schemas.LANDED_POSTS)
+
+
+def add_landed_files(
+    spark: SparkSession, landing: str, lake: str, files: dict[str, FileState]
+) -> None:
+    """Add those of the given ``landed_files`` to the lake whose paths it doesn't have yet."""
+    target = PublishedFolder(spark, Lake.at(lake).posts)
+    target.settle()
+    copies = target.shown()
+    copied = {path for sources in copies.values() for path in sources}
+    if missing := {path: state for path, state in files.items() if path not in copied}:
+        _copy_files(spark, landing, missing, target, copies)
 
 
 def convert_posts(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy Parquet files of posts whose columns or types differ into the declared schema."""
-    return write_parquet(conform(read_parquet(spark, source), schemas.POSTS), target)
+    rows = spark.read.parquet(current_path(spark, source), recursiveFileLookup=True)
+    return write_parquet(conform(rows, schemas.POSTS), target)
 
 
 def stage_lake(
@@ -81,7 +116,7 @@ def stage_lake(
         records = read_parquet(spark, user_records, schemas.TEXT_RECORDS)
         users = parse_records(records, schemas.USERS).drop("record_id")
     tables = {
-        "posts": read_parquet(spark, posts or Lake.at(lake).posts, schemas.POSTS),
+        "posts": read_posts(spark, posts or Lake.at(lake).posts),
         "posttypes": read_lake_table(spark, lake, "posttypes"),
         "users": users,
     }
@@ -97,3 +132,16 @@ def profile_staging(spark: SparkSession, staging: str) -> DataFrame:
     """Count rows, nulls and different values in every column of the staged tables."""
     staged = Tables(spark, staging)
     return profile_tables({name: staged.read(name, schema) for name, schema in STAGED.items()})
+
+
+def _copy_files(
+    spark: SparkSession,
+    landing: str,
+    files: dict[str, FileState],
+    target: PublishedFolder,
+    keep: Iterable[str],
+) -> None:
+    tables = [conform(rows, schemas.LANDED_POSTS) for rows in read_by_schema(spark, landing, files)]
+    with target.update(keep, origin=files) as draft:
+        if tables:
+            add_parquet_files(reduce(DataFrame.union, tables), draft)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicloom import schemas
 from topicloom.model.scoring import score_posts
 from topicloom.model.store import ModelStore
 from topicloom.operators.distribution import spread
@@ -12,7 +11,7 @@ from topicloom.operators.tag_stats import tag_counts
 from topicloom.operators.topic_stats import topic_counts
 from topicloom.plans.ingest import copy_landed_posts
 from topicloom.plans.layout import Lake
-from topicloom.sources.parquet import read_parquet, write_parquet
+from topicloom.sources.parquet import read_parquet, read_posts, write_parquet
 from topicloom.sources.report_file import RESULT_CAP, ReportFile, report_order
 from topicloom.sources.tables import Tables
 
@@ -77,7 +76,7 @@ def query_report(
 
 
 def _score_files(spark: SparkSession, posts: str, model: str, raw_body: bool) -> DataFrame:
-    rows = spread(read_parquet(spark, posts, schemas.POSTS))
+    rows = spread(read_posts(spark, posts))
     return rows.transform(score_posts, ModelStore(spark, model).load(), raw_body)
 
 

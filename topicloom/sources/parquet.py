@@ -2,9 +2,8 @@
 
 import secrets
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from topicloom import schemas
@@ -15,8 +14,6 @@ from topicloom.sources.versions import VersionedFolder, current_path
 # in one file, for one task to read.
 WRITE_OPTIONS = {"compression": "snappy", "maxRecordsPerFile": 2_000_000}
 
-LANDING_POSTS_FOLDER = "Posts"
-LANDING_FILE_SUFFIX = ".parquet"
 MAX_BROADCAST_BYTES = 8 * 2**20
 
 _ATTEMPT_OPTION = "mapreduce.job.application.attempt.id"
@@ -33,6 +30,17 @@ def read_parquet(
     return reader.parquet(current_path(spark, location))
 
 
+def read_posts(spark: SparkSession, location: str, schema: StructType = schemas.POSTS) -> DataFrame:
+    """As ``read_parquet``, but with the files of all subfolders, at any depth.
+
+    Folder names add nothing, unless the table is partitioned by one of its declared columns. Of a
+    folder that a stream writes, only the files in the stream's log are read.
+    """
+    path = current_path(spark, location)
+    named = {name.partition("=")[0].lower() for name in Storage(spark, path).names(path, "*=*")}
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=named.isdisjoint(schema.names))
+
+
 def read_lookup(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read a table that others are joined to, marked for broadcast if its files are small.
 
@@ -60,33 +68,3 @@ def add_parquet_files(rows: DataFrame, folder: str, partition_by: str | None = N
     """
     writer = rows.write.options(**WRITE_OPTIONS).option(_ATTEMPT_OPTION, secrets.randbits(31))
     writer.parquet(folder, mode="append", partitionBy=partition_by)
-
-
-def read_landing(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """Read every ``*.parquet`` file below ``landing/Posts``, as a batch or as a stream.
-
-    Folder names such as ``day=2024-03-01`` add no column. As everywhere in Spark, names that
-    start with ``_`` or ``.`` belong to writers at work and are passed over.
-    """
-    return (
-        reader.schema(schemas.LANDED_POSTS)
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{LANDING_FILE_SUFFIX}")
-        .parquet(join(landing, LANDING_POSTS_FOLDER))
-    )
-
-
-def with_origin(landed: DataFrame, landing: str) -> DataFrame:
-    """Make the rows of ``read_landing`` into deliveries, from the path and time of their files.
-
-    A row that came without ``row_id`` gets one from its file, rising with its place there.
-    """
-    file = landed.metadataColumn("_metadata")
-    root = join(Storage(landed.sparkSession, landing).qualified(landing), "")
-    # Unlike in a web form, a plus sign in the URI of a file stands for itself.
-    full_path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
-    path = F.substr(full_path, F.lit(len(root) + 1))
-    row_id = F.coalesce("row_id", F.shiftrightunsigned(F.xxhash64(path), 2) + file["row_index"])
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    landed_at = F.timestamp_add("MICROSECOND", F.unix_micros(file["file_modification_time"]), epoch)
-    origin = {"row_id": row_id, "file_path": path, "delivered_at": landed_at}
-    return landed.withColumns(origin).select(schemas.DELIVERIES.names)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from topicloom.functions.convert import parse_field
-from topicloom.sources.versions import VersionedFolder, current_path
+from topicloom.sources.published import PublishedFolder
 
 # The format of the lake's text files.
 DIALECT = {"header": True, "sep": ",", "quote": '"', "escape": "\\"}
@@ -30,8 +30,8 @@ def write_quoted_text(rows: DataFrame, location: str) -> None:
         extension=EXTENSION,
         maxRecordsPerFile=MAX_ROWS_PER_FILE,
     )
-    with VersionedFolder(rows.sparkSession, location).new_version() as version:
-        writer.csv(version.path, mode="append")
+    with PublishedFolder(rows.sparkSession, location).update() as draft:
+        writer.csv(draft, mode="append")
 
 
 def read_quoted_text(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -40,7 +40,5 @@ def read_quoted_text(spark: SparkSession, location: str, schema: StructType) ->
     Empty, missing and bad fields become null, and the rest of their record stays.
     """
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    fields = spark.read.options(**DIALECT, multiLine=True).csv(
-        current_path(spark, location), schema=as_text
-    )
+    fields = spark.read.options(**DIALECT, multiLine=True).csv(location, schema=as_text)
     return fields.select([parse_field(fields[f.name], f.dataType).alias(f.name) for f in schema])

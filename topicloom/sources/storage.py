@@ -4,6 +4,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,13 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+class FileState(NamedTuple):
+    """A file's bytes, and the time of its last change in milliseconds since the epoch."""
+
+    size: int
+    modified_at: int
+
+
 class Storage:
     """The file system that holds ``location``.
 
@@ -54,6 +62,25 @@ class Storage:
         matches = self._fs.globStatus(self._path(join(folder, pattern))) or []
         return sorted(status.getPath().getName() for status in matches)
 
+    def files_below(self, folder: str) -> dict[str, FileState]:
+        """All files at any depth, hidden ones too, by their path from ``folder``."""
+        files = {}
+        for status in self._fs.listStatus(self._path(folder)):
+            name = status.getPath().getName()
+            if status.isDirectory():
+                below = self.files_below(join(folder, name))
+                files |= {join(name, path): state for path, state in below.items()}
+            else:
+                files[name] = FileState(status.getLen(), status.getModificationTime())
+        return files
+
+    def copy_file(self, source: str, target: str) -> None:
+        """Copy a file to a new path, which may be on another file system."""
+        source_path, target_path = self._path(source), self._path(target)
+        target_system = target_path.getFileSystem(self._conf)
+        copy = self._hadoop_class("FileUtil").copy
+        copy(self._fs, source_path, target_system, target_path, False, self._conf)
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from topicloom import schemas
-from topicloom.sources.parquet import read_lookup, read_parquet
+from topicloom.sources.parquet import read_lookup, read_parquet, read_posts
 from topicloom.sources.storage import join
 from topicloom.sources.versions import current_path
 
@@ -31,11 +31,11 @@ class Tables:
 
     def posts(self) -> DataFrame:
         """The snapshot: one state per post, though a row may be repeated."""
-        return self.read("posts", schemas.POSTS)
+        return read_posts(self.spark, table_path(self.folder, "posts"))
 
     def deliveries(self) -> DataFrame:
         """The states of posts that were delivered since the snapshot."""
-        return self.read("daily_posts", schemas.DELIVERIES)
+        return read_posts(self.spark, table_path(self.folder, "daily_posts"), schemas.DELIVERIES)
 
     def post_types(self) -> DataFrame:
         """The type names, ready to be joined to posts."""

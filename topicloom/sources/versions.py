@@ -17,7 +17,7 @@ from topicloom.sources.storage import Storage, join
 
 MARKER = "_COMMITTED"
 _DIGITS = 8
-_VERSION_NAMES = "v" + "[0-9]" * _DIGITS + "-*"
+VERSION_NAMES = "v" + "[0-9]" * _DIGITS + "-*"
 _VISIBLE_NAMES = "[!_.]*"
 
 
@@ -57,7 +57,7 @@ class VersionedFolder:
 
     def version_names(self) -> list[str]:
         """The names of all versions, finished or not, oldest first."""
-        return self.storage.names(self.path, _VERSION_NAMES)
+        return self.storage.names(self.path, VERSION_NAMES)
 
     def require_vacant(self) -> None:
         """Refuse a folder that holds anything but the remains of unfinished writes."""

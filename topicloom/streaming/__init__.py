@@ -2,5 +2,5 @@
 
 A run takes the files that have landed since the last one and then ends, so it fits any outside
 schedule. Progress is saved, and a stopped run resumes without losing or repeating a row. No row
-is ever too late. ``files_per_batch`` limits how many files are taken in one step.
+is ever too late. A backlog is taken in steps of bounded size, or of ``files_per_batch`` files.
 """

@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom import schemas
 from topicloom.model.scoring import score_posts
 from topicloom.model.store import ModelStore
-from topicloom.operators.distribution import spread
 from topicloom.operators.prepare import explode_tags, training_questions
+from topicloom.plans.ingest import add_landed_files
 from topicloom.plans.layout import Lake
-from topicloom.sources.parquet import read_landing, with_origin
+from topicloom.sources.landing import landed_files, stream_landed_deliveries, stream_landed_paths
+from topicloom.sources.parquet import read_posts
+from topicloom.sources.storage import join
 from topicloom.sources.tables import Tables
-from topicloom.sources.versions import VersionedFolder
-from topicloom.streaming.runs import append_once, file_stream, stream_deliveries
+from topicloom.streaming.runs import (
+    MODEL_PIN,
+    append_once,
+    catch_up,
+    file_stream,
+    stream_deliveries,
+)
 
 
 def copy_new_posts(
@@ -22,11 +30,25 @@ def copy_new_posts(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Add the newly landed Parquet files below ``landing/Posts`` to the lake."""
-    target = Lake.at(lake).posts
-    if VersionedFolder(spark, target).version_names():
-        raise FileExistsError(f"{target} is kept by the full copy; use a lake of its own")
-    return append_once(read_landing(file_stream(spark, files_per_batch), landing), target, progress)
+    """Add the newly landed Parquet files below ``landing/Posts`` to the lake.
+
+    The stream carries the files' paths, and each batch reads them with their own types and
+    converts them to the declared ones. The lake notes which files it holds, so a replayed batch
+    adds nothing. Unlike the full copy, this keeps the rows of files that have left the landing.
+    """
+
+    def add(batch: DataFrame, _: int) -> None:
+        paths = {row.path for row in batch.collect()}
+        if not paths <= files.keys():
+            files.update(landed_files(spark, landing))
+        add_landed_files(spark, landing, lake, {path: files[path] for path in paths & files.keys()})
+
+    files = landed_files(spark, landing)
+    landed = stream_landed_paths(file_stream(spark, files_per_batch), landing)
+    catch_up(landed.writeStream.foreachBatch(add), progress)
+    # What is left are the files whose names hide them from a stream.
+    add_landed_files(spark, landing, lake, files)
+    return read_posts(spark, Lake.at(lake).posts, schemas.LANDED_POSTS)
 
 
 def record_deliveries(
@@ -41,8 +63,8 @@ def record_deliveries(
 
     That table is the input of the other streams, and of the jobs that merge and rescore.
     """
-    landed = read_landing(file_stream(spark, files_per_batch), landing)
-    return append_once(with_origin(landed, landing), deliveries, progress)
+    landed = stream_landed_deliveries(file_stream(spark, files_per_batch), landing)
+    return append_once(landed, deliveries, progress)
 
 
 def append_training_rows(
@@ -69,9 +91,13 @@ def append_scores(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Add the topic of each newly delivered post that has a body."""
-    delivered = spread(stream_deliveries(spark, deliveries, files_per_batch))
-    scores = score_posts(delivered, ModelStore(spark, model).load()).select(
+    """Add the topic of each newly delivered post that has a body.
+
+    Every run uses the model that was in service at the first, so that the table never mixes two.
+    """
+    delivered = stream_deliveries(spark, deliveries, files_per_batch)
+    scorer = ModelStore(spark, model).load_pinned(join(progress, MODEL_PIN))
+    scores = score_posts(delivered, scorer).select(
         "row_id", "id", F.to_date("delivered_at").alias("delivery_date"), "topic"
     )
     return append_once(scores, table, progress)

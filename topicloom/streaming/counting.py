@@ -25,7 +25,7 @@ from topicloom.sources.report_file import ReportFile
 from topicloom.sources.scratch import materialize
 from topicloom.sources.storage import join
 from topicloom.sources.tables import Tables, load_stop_words
-from topicloom.streaming.runs import catch_up, state_on_disk, stream_deliveries
+from topicloom.streaming.runs import MODEL_PIN, catch_up, state_on_disk, stream_deliveries
 
 PROGRESS = "progress"
 
@@ -68,8 +68,8 @@ def update_topic_report(
     """
     file = ReportFile(spark, report)
     delivered = stream_deliveries(spark, deliveries, files_per_batch)
-    scorer = ModelStore(spark, model).load_pinned(join(state, "model-version"))
-    counts = topic_counts(score_posts(spread(delivered), scorer))
+    scorer = ModelStore(spark, model).load_pinned(join(state, MODEL_PIN))
+    counts = topic_counts(score_posts(delivered, scorer))
     stored = KeyedTable(spark, join(state, "counts"), ["topic"])
 
     def publish(totals: DataFrame, _: int) -> None:
@@ -173,7 +173,7 @@ def update_term_weights(
     frequencies = RunningTotals(spark, join(state, "frequencies"), ["term"], "doc_freq")
 
     def documents_of(posts: DataFrame) -> DataFrame:
-        return training_documents(spread(posts), tables.post_types())
+        return training_documents(posts, tables.post_types())
 
     def count_terms(documents: DataFrame) -> DataFrame:
         return term_statistics(documents, ignored).select("term", "doc_freq")
@@ -182,7 +182,7 @@ def update_term_weights(
         frequencies.add(count_terms(documents), batch_id)
 
     if not frequencies.exists():
-        frequencies.replace(count_terms(documents_of(tables.posts())))
+        frequencies.replace(count_terms(documents_of(spread(tables.posts()))))
     delivered = documents_of(stream_deliveries(spark, deliveries, files_per_batch))
     catch_up(delivered.writeStream.foreachBatch(add), join(state, PROGRESS))
     return frequent_term_weights(frequencies.read())

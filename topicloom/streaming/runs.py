@@ -14,6 +14,12 @@ from topicloom.sources.storage import Storage
 # file may be moved into place with its old modification time, and must still be taken.
 _ANY_FILE_AGE = "36500d"
 
+# The file, beside a stream's progress, that names the model with which it scores.
+MODEL_PIN = "model-version"
+
+# A backlog is taken in steps of this size, so that a stop loses only the step at hand.
+BYTES_PER_BATCH = 256 * 2**30
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -22,16 +28,17 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     """A reader that takes each file once, however old it is."""
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch is None:
-        return reader
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 def stream_deliveries(spark: SparkSession, location: str, files_per_batch: int | None) -> DataFrame:
-    """The delivered rows in a folder of Parquet files, or in a single file, as a stream."""
+    """The delivered rows in a tree of Parquet files, or in a single file, as a stream."""
     if Storage(spark, location).is_file(location):
         # A stream needs a folder or a glob, so the file is named by a glob that only it matches.
         location = f"{location[:-1]}[{location[-1]}]"
-    return file_stream(spark, files_per_batch).schema(schemas.DELIVERIES).parquet(location)
+    reader = file_stream(spark, files_per_batch).schema(schemas.DELIVERIES)
+    return reader.parquet(location, recursiveFileLookup=True)
 
 
 def catch_up(writer: DataStreamWriter, progress: str) -> None:
