@@ -6,23 +6,25 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import rows_of
-from tests.support.tables import STOP_WORDS
+from tests.support.query_plans import columns_read, shuffled_columns
+from tests.support.tables import STOP_WORDS, examples_of
+from topicloom.model import fitting
 from topicloom.model.fitting import (
     ModelTooLargeError,
+    NotConvergedError,
     TrainingSet,
     fit_topic_model,
     prepare_examples,
 )
 from topicloom.model.settings import PENALISED, ModelSettings
 from topicloom.model.weights import TERM, weight_table
-from topicloom.sources.literal import literal_table
 
 BRIEF = ModelSettings(max_iterations=10)
 
 
 def examples(spark, *rows):
-    numbered = [(number, *row) for number, row in enumerate(rows)]
-    return literal_table(spark, "id bigint, text string, tag string, copies bigint", numbered)
+    """The examples of ``text, tag, copies``, each a question of its own."""
+    return examples_of(spark, [(n, *row[:2]) for n, row in enumerate(rows) for _ in range(row[2])])
 
 
 def test_the_penalised_fit_finds_the_minimum_that_brute_force_finds(spark, corpus_data):
@@ -32,7 +34,7 @@ def test_the_penalised_fit_finds_the_minimum_that_brute_force_finds(spark, corpu
     documents, tags = [site.terms(text) for _, text, _ in rows], [tag for *_, tag in rows]
     probabilities, weights = plain.penalised_fit(documents, tags, PENALISED.penalty)
 
-    prepared = prepare_examples(literal_table(spark, "id bigint, text string, tag string", rows))
+    prepared = examples_of(spark, rows)
     model = fit_topic_model(prepared, STOP_WORDS, PENALISED)
     found = {row[:3]: row.probability for row in model.tag_probability(prepared).collect()}
     assert found == pytest.approx(dict(zip(rows, probabilities, strict=True)), abs=1e-6)
@@ -69,12 +71,30 @@ def test_no_rows_are_refused(spark):
         fit_topic_model(examples(spark), [])
 
 
-def test_an_oversized_model_is_refused_unless_its_tags_are_limited(spark):
-    rows = [(n, f"term{n % 3}", tag) for n, tag in enumerate("aaaaaaaabbbbbcc")]
-    training_rows = literal_table(spark, "id bigint, text string, tag string", rows)
-    tight = replace(BRIEF, max_weights=8)
-    with pytest.raises(ModelTooLargeError):
-        fit_topic_model(prepare_examples(training_rows, tight), [], tight)
-    limited = replace(tight, top_tags=2)
-    model = fit_topic_model(prepare_examples(training_rows, limited), [], limited)
-    assert model.labels == ["a", "b"]
+def test_over_a_thousand_tags_are_all_learned_and_predicted(spark):
+    rows = examples(spark, *[(f"x{n // 34} y{n % 34}", f"tag{n}", 1) for n in range(1_100)])
+    model = fit_topic_model(rows, [], BRIEF)
+    assert rows_of(model.predict(rows), "id", "topic") == [(n, f"tag{n}") for n in range(1_100)]
+
+
+def test_only_the_real_heap_limits_a_model_and_no_tag_is_dropped_unasked(spark, monkeypatch):
+    rows = examples_of(spark, [(n, f"term{n % 3}", tag) for n, tag in enumerate("aaaaaaaabbbbbcc")])
+    monkeypatch.setattr(fitting, "heap_bytes", lambda _: 2_000)
+    with pytest.raises(ModelTooLargeError, match="3 tags needs spark.driver.memory"):
+        fit_topic_model(rows, [], BRIEF)
+    limited = replace(BRIEF, top_tags=2)
+    assert fit_topic_model(prepare_examples(rows, limited), [], limited).labels == ["a", "b"]
+
+
+def test_a_penalised_fit_that_has_not_converged_is_never_returned(spark):
+    rows = examples(spark, ("x", "a", 6), ("x y", "b", 5), ("y", "c", 9))
+    assert PENALISED.max_iterations is None
+    with pytest.raises(NotConvergedError):
+        fit_topic_model(rows, [], replace(PENALISED, max_iterations=2))
+
+
+def test_all_fits_read_one_stored_vector_per_question(spark):
+    rows = examples_of(spark, [(n, f"x{n % 2}", tag) for n in range(6) for tag in "abc"])
+    vectors = TrainingSet(rows, [], BRIEF).vectors
+    assert (vectors.count(), spark.read.parquet(*vectors.inputFiles()).count()) == (18, 6)
+    assert not shuffled_columns(vectors) and "text" not in columns_read(vectors)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tests.support.query_plans import partition_sizes
+from tests.support.query_plans import partition_sizes, shuffled_columns
 from tests.support.tables import post, write_file
 from topicloom import schemas
 from topicloom.operators import distribution
@@ -11,6 +11,7 @@ from topicloom.operators.distribution import (
     expand_copies,
     find_hot_keys,
     salted_join,
+    split_by_bloom_filter,
     spread,
 )
 from topicloom.sources.literal import literal_table
@@ -79,3 +80,14 @@ def test_a_salted_join_shares_out_the_hot_key(configure, skewed, lookup):
     salted = salted_join(skewed, lookup, ["key"], find_hot_keys(skewed, "key"), "left")
     assert max(partition_sizes(skewed.join(lookup, "key", "left"))) >= ROWS / 2
     assert max(partition_sizes(salted)) < ROWS / 5
+
+
+@pytest.mark.parametrize(("words", "most"), [(distribution.BLOOM_FILTER_WORDS, 100), (4, ROWS)])
+def test_a_bloom_filter_sets_aside_all_members_and_few_others(spark, monkeypatch, words, most):
+    monkeypatch.setattr(distribution, "BLOOM_FILTER_WORDS", words)
+    rows, members = spark.range(ROWS).withColumn("body", F.rand(0)), spark.range(0, ROWS, 60)
+    suspects, others = split_by_bloom_filter(rows, members, "id")
+    set_aside, passed = rows_of(suspects, "id"), rows_of(others, "id")
+    assert set(rows_of(members)) <= set(set_aside) and len(set_aside) <= most
+    assert sorted(set_aside + passed) == rows_of(rows, "id")
+    assert not any("body" in columns for columns in shuffled_columns(others))

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
+from topicloom.operators.examples import by_tag
 from topicloom.operators.splits import TEST, TRAIN, side, split_by_post, split_by_row
 
 
 def examples(spark, posts, copies=1):
-    tag = F.explode(F.lit(["a", "b"])).alias("tag")
-    return spark.range(posts).select("id", tag, F.lit(copies).alias("copies"))
+    labels = [F.struct(F.lit(tag).alias("tag"), F.lit(copies).alias("copies")) for tag in "ab"]
+    return spark.range(posts).withColumns({"text": F.lit(""), "labels": F.array(labels)})
 
 
 def about_a_tenth_of(count):
@@ -17,7 +18,7 @@ def about_a_tenth_of(count):
 
 
 def test_a_tenth_of_the_posts_is_held_out_with_all_their_rows(spark):
-    held_out = rows_of(side(split_by_post(examples(spark, 10_000)), TEST), "id")
+    held_out = rows_of(by_tag(side(split_by_post(examples(spark, 10_000)), TEST)), "id")
     assert len(held_out) == 2 * len(set(held_out))
     assert len(set(held_out)) == about_a_tenth_of(10_000)
 
@@ -31,6 +32,6 @@ def test_a_post_keeps_its_side_when_posts_are_added_or_reordered(spark):
 @pytest.mark.parametrize(("posts", "copies"), [(5_000, 1), (2_000, 3), (1, 1_000_003)])
 def test_a_tenth_of_the_rows_is_held_out_however_often_they_repeat(spark, posts, copies):
     split = split_by_row(examples(spark, posts, copies))
-    sizes = dict(rows_of(split.groupBy("split").sum("copies")))
+    sizes = dict(rows_of(by_tag(split).groupBy("split").sum("copies")))
     assert sizes[TRAIN] + sizes[TEST] == 2 * posts * copies
     assert sizes[TEST] == about_a_tenth_of(2 * posts * copies)

@@ -1,17 +1,33 @@
 import os
+import shutil
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 
 from tests.support import corpus, odd_rows
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.faults import forget_last_batch
-from tests.support.tables import delivered, frame, post, read_table, write_file, write_landing
+from tests.support.faults import forget_last_batch, stopped_at
+from tests.support.tables import (
+    SCHEMAS,
+    delivered,
+    examples_of,
+    frame,
+    post,
+    read_table,
+    write_file,
+    write_landing,
+)
 from topicloom import schemas
+from topicloom.model.fitting import fit_topic_model
 from topicloom.model.scoring import score_posts
+from topicloom.model.store import ModelStore
 from topicloom.plans.ingest import copy_landed_posts
 from topicloom.queries.streams_sql import STREAM_TRAINING_ROWS
+from topicloom.sources.parquet import read_posts
+from topicloom.sources.versions import VersionedFolder
+from topicloom.streaming import runs
 from topicloom.streaming.appending import (
     append_scores,
     append_training_rows,
@@ -45,10 +61,16 @@ def test_a_file_that_was_held_up_for_a_year_is_still_copied(copy, at):
     assert rows_of(copy(), "row_id", "id") == [(1, 1), (2, 1)]
 
 
-def test_the_lake_of_the_full_copy_is_refused(spark, copy, at):
+def test_the_stream_continues_a_full_copy_with_hidden_files_and_other_types(spark, copy, at):
     copy_landed_posts(spark, write_landing(at("landing"), [delivered(1, post(1))]), at("lake"))
-    with pytest.raises(FileExistsError):
+    write_landing(at("landing"), [delivered(2, post(2), file_path="Posts/_retry/a.parquet")])
+    write_file(at("landing/Posts/b.parquet"), [{"id": 3, "score": " 7"}], SCHEMAS["legacy_posts"])
+    with stopped_at(VersionedFolder, "commit"):
         copy()
+    assert rows_of(spark.read.parquet(at("lake/posts")), "id") == [(1,)]
+    assert rows_of(copy(), "id", "score") == [(1, None), (2, None), (3, 7)]
+    with pytest.raises(ValueError, match="_retry/a.parquet"):
+        record_deliveries(spark, at("landing"), at("deliveries"), at("more"))
 
 
 def test_recorded_deliveries_name_their_origin_and_feed_other_streams(
@@ -61,6 +83,8 @@ def test_recorded_deliveries_name_their_origin_and_feed_other_streams(
     recorded = record_deliveries(spark, at("landing"), at("deliveries"), at("progress"))
     assert recorded.schema == schemas.DELIVERIES
     assert rows_of(recorded, "file_path", "delivered_at") == [(path, landed_at)] * 2
+    Path(at("deliveries", "part-9.parquet")).write_text("half written, made up for this test")
+    assert read_posts(spark, at("deliveries")).count() == 2
     rows = append_training_rows(spark, at("deliveries"), corpus_data, at("rows"), at("more"))
     (first_id, first), (second_id, second) = rows_of(rows, "row_id", "text")
     assert (first, second, second_id - first_id) == ("first", "second", 1)
@@ -87,3 +111,20 @@ def test_streamed_scores_equal_those_of_one_batch(spark, model, model_folder, la
     assert rows_of(run()) == sorted(
         (row.row_id, row.id, row.delivered_at.date(), row.topic) for row in expected
     )
+
+
+def test_a_backlog_is_scored_in_steps_by_the_first_model_throughout(
+    spark, monkeypatch, model_folder, land, at
+):
+    monkeypatch.setattr(runs, "BYTES_PER_BATCH", 1)
+    store = shutil.copytree(model_folder, at("model"))
+    run = partial(append_scores, spark, at("deliveries"), store, at("t"), at("progress"))
+    rows = [delivered(n, post(n, corpus.body_about("chess"))) for n in range(30)]
+    land(rows[:10], rows[10:20])
+    run()
+    ModelStore(spark, store).save(fit_topic_model(examples_of(spark, [(1, "", "other")]), []))
+    land(rows[20:])
+    scores = run()
+    assert rows_of(scores, "topic") == [("chess",)] * 30
+    # A batch of one file gives one file only if its rows were not shuffled.
+    assert len(list(Path(at("progress", "commits")).glob("[0-9]"))) == len(scores.inputFiles()) == 3

@@ -30,3 +30,9 @@ def partition_sizes(result):
     """The number of rows in each partition that has any."""
     numbers = result.select(F.spark_partition_id().alias("number")).toArrow()["number"]
     return list(Counter(numbers.to_pylist()).values())
+
+
+def shuffled_columns(result):
+    """For each shuffle of the plan, the names of the columns that it moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*: \[(.*)\]", plan_of(result), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

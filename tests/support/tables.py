@@ -1,5 +1,6 @@
 """Building rows, and writing them as tables without a Spark job."""
 
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from pathlib import Path
 
@@ -108,6 +109,16 @@ def frame(spark, rows, schema=schemas.POSTS):
     return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
+def examples_of(spark, rows):
+    """The examples of training rows ``id, text, tag``."""
+    labels = defaultdict(list)
+    for (post_id, text, tag), copies in Counter(rows).items():
+        labels[post_id, text].append({"tag": tag, "copies": copies})
+    columns = "id bigint, text string, labels array<struct<tag: string, copies: bigint>>"
+    questions = [{"id": n, "text": text, "labels": own} for (n, text), own in labels.items()]
+    return frame(spark, questions, StructType.fromDDL(columns))
+
+
 def files_below(folder):
     """The time of the last change of each file below ``folder``, by relative path."""
     found = (path for path in Path(folder).rglob("*") if path.is_file())

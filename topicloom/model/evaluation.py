@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.model.topic_model import TopicModel
+from topicloom.operators.examples import by_tag
 from topicloom.operators.metrics import tag_outcomes
 
 
 def evaluate(model: TopicModel, examples: DataFrame) -> DataFrame:
     """The ``tag_outcomes`` of the examples, skipping those whose tag the model never saw."""
-    return tag_outcomes(model.predict(examples.where(F.col("tag").isin(model.labels))))
+    return tag_outcomes(by_tag(model.predict(examples)).where(F.col("tag").isin(model.labels)))

@@ -1,8 +1,4 @@
-"""Fitting a topic model to examples.
-
-Examples are the different training rows ``id, text, tag`` with their number in ``copies``. The
-fit weighs each by that number, so repeats cost nothing and can't unbalance its tasks.
-"""
+"""Fitting a topic model to examples. The fit weighs each label by its number of copies."""
 
 import math
 from collections.abc import Collection
@@ -17,13 +13,16 @@ from pyspark.sql import functions as F
 
 from topicloom.model.settings import STANDARD, ModelSettings
 from topicloom.model.topic_model import FEATURES, TEXT, TopicModel, feature_stages
-from topicloom.operators.distribution import count_copies
+from topicloom.operators.examples import as_documents, by_tag, labelled, recounted
 from topicloom.operators.features import EVERY_DOCUMENT, learn_vocabulary, with_deviation
-from topicloom.operators.labels import keep_top_tags, top_labels
+from topicloom.operators.labels import tag_row_counts, top_labels
+from topicloom.session import heap_bytes
 from topicloom.sources.scratch import materialize
 
-# Scoring a text takes one margin per label, so labels are limited even where terms are few.
-MAX_LABELS = 65_536
+# Spark ML keeps the weights in one Java array, and counts iterations in a Java integer.
+_JAVA_MAX_INT = 2**31 - 1
+# The optimiser remembers ten steps and ten changes of gradient, beside a few working copies.
+_HEAP_BYTES_PER_WEIGHT = 8 * 28
 
 # In every iteration each task returns a gradient as large as the model. It takes about this
 # many feature values per term for a task's arithmetic to outweigh sending that.
@@ -35,7 +34,11 @@ _GRADIENT_FAN_IN = 32
 
 
 class ModelTooLargeError(ValueError):
-    """The model would have more weights than the settings allow."""
+    """The model would have more weights than the optimiser can hold."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit that must converge has run out of iterations."""
 
 
 @dataclass(frozen=True)
@@ -46,48 +49,60 @@ class Fit:
     losses: list[float]
 
 
-def prepare_examples(rows: DataFrame, settings: ModelSettings = STANDARD) -> DataFrame:
-    """Turn training rows into examples, stored so that later passes don't clean text again."""
-    examples = materialize(count_copies(rows), "examples")
+def prepare_examples(examples: DataFrame, settings: ModelSettings = STANDARD) -> DataFrame:
+    """Store examples, so that later passes don't clean text again, and keep the chosen tags."""
+    stored = materialize(examples, "examples")
     if settings.top_tags is None:
-        return examples
-    return materialize(keep_top_tags(examples, settings.top_tags).drop("label"), "examples")
+        return stored
+    kept = [row.tag for row in top_labels(by_tag(stored), settings.top_tags).collect()]
+    labels = recounted(lambda tag, copies: F.when(tag.isin(kept), copies))
+    return labelled(stored.withColumn("labels", labels))
 
 
 class TrainingSet:
-    """Examples with the vocabulary, term weights and labels learned from them alone."""
+    """Examples with the vocabulary, term weights and labels learned from them alone.
+
+    Each question is vectorised once, and all fits read the stored ``vectors``.
+    """
 
     def __init__(
         self, examples: DataFrame, stop_words: Collection[str], settings: ModelSettings = STANDARD
     ):
         terms = _weighted_terms(examples, stop_words, settings)
         self._settings = settings
-        self._labels = _labels(examples, len(terms), settings)
+        self._labels = _labels(examples, len(terms))
         # Spark needs at least one feature, even where only the intercepts can be learned.
         self._features = feature_stages(
             [term.term for term in terms] or [EVERY_DOCUMENT],
             [term.scale for term in terms] or [0.0],
         )
         self._tasks = _task_count(terms, examples.sparkSession.sparkContext.defaultParallelism)
-        indexer = StringIndexerModel.from_labels(self._labels, inputCol="tag", outputCol="label")
         # A fixed arrangement of the rows keeps the order of the input from affecting the sums.
-        arranged = examples.repartition(self._tasks, "id", "tag").sortWithinPartitions("id", "tag")
-        self._vectors = PipelineModel([*self._features, indexer]).transform(
-            arranged.select(F.col("text").alias(TEXT), "tag", "copies")
+        vectors = (
+            PipelineModel(self._features)
+            .transform(examples.withColumnRenamed("text", TEXT))
+            .select("id", FEATURES, "labels")
+            .repartition(self._tasks, "id")
+            .sortWithinPartitions("id")
         )
+        indexer = StringIndexerModel.from_labels(self._labels, inputCol="tag", outputCol="label")
+        self.vectors = indexer.transform(by_tag(materialize(vectors, "vectors")))
 
     def fit(self, penalty: float | None = None) -> Fit:
         """Fit the classifier, with the penalty of the settings unless another is given."""
+        limit = self._settings.max_iterations
         classifier = LogisticRegression(
             family="multinomial",
             featuresCol=FEATURES,
             weightCol="copies",
             regParam=self._settings.penalty if penalty is None else penalty,
             standardization=False,
-            maxIter=self._settings.max_iterations,
+            maxIter=_JAVA_MAX_INT if limit is None else limit,
             tol=self._settings.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(self._tasks, _GRADIENT_FAN_IN))),
-        ).fit(self._vectors)
+        ).fit(self.vectors)
+        if self._settings.must_converge and classifier.summary.totalIterations == limit:
+            raise NotConvergedError(f"The fit has not converged in {limit:,} iterations")
         # A failed line search repeats its loss in the history without being an iteration.
         losses = [loss for loss, _ in groupby(classifier.summary.objectiveHistory)]
         return Fit(TopicModel.assemble(self._features, classifier, self._labels), losses)
@@ -108,30 +123,34 @@ def _weighted_terms(
     These are at most ``vocabulary_size`` rows. The other terms are 0 in every row, so leaving
     them out changes no prediction and shrinks the model several times over.
     """
+    documents = as_documents(examples)
     vocabulary = learn_vocabulary(
-        examples, stop_words, settings.vocabulary_size, settings.min_doc_freq
+        documents, stop_words, settings.vocabulary_size, settings.min_doc_freq
     ).where(F.col("idf") > 0)
     if settings.unit_variance:
         # Spark's own scaling would take ``copies`` for reliabilities rather than repeats. The IDF
         # cancels out here, and a term of positive IDF is missing from some row, so it does vary.
-        terms = with_deviation(vocabulary, examples).withColumn("scale", 1 / F.col("deviation"))
+        terms = with_deviation(vocabulary, documents).withColumn("scale", 1 / F.col("deviation"))
     else:
         terms = vocabulary.withColumn("scale", F.col("idf"))
     return sorted(terms.collect(), key=lambda term: term.term_index)
 
 
-def _labels(examples: DataFrame, term_count: int, settings: ModelSettings) -> list[str]:
-    """The tags in label order, after checking that a model of that size is allowed."""
-    limit = min(MAX_LABELS, settings.max_weights // (term_count + 1))
-    labels = sorted(top_labels(examples, limit + 1).collect(), key=lambda row: row.label)
-    if not labels:
+def _labels(examples: DataFrame, term_count: int) -> list[str]:
+    """All tags in label order, after checking that the optimiser can hold a model of them."""
+    counts = tag_row_counts(by_tag(examples))
+    tags = counts.count()
+    if not tags:
         raise ValueError("There are no training rows to fit a model on")
-    if len(labels) > limit:
+    weights, size = tags * (term_count + 1), f"A model of {term_count:,} terms and {tags:,} tags"
+    if weights > _JAVA_MAX_INT:
+        raise ModelTooLargeError(f"{size} is beyond Spark ML. The tag-set model has no such limit.")
+    if (needed := weights * _HEAP_BYTES_PER_WEIGHT) > heap_bytes(examples.sparkSession):
         raise ModelTooLargeError(
-            f"A model of {term_count:,} terms may have at most {limit:,} tags. Set top_tags, "
-            "lower vocabulary_size, or raise max_weights together with the application's memory."
+            f"{size} needs spark.driver.memory of over {math.ceil(needed / 2**30)}g. "
+            "The tag-set model needs none of it."
         )
-    return [row.tag for row in labels]
+    return [row.tag for row in sorted(counts.collect(), key=lambda row: (-row.tag_rows, row.tag))]
 
 
 def _task_count(terms: list[Row], cores: int) -> int:

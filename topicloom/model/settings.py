@@ -16,10 +16,9 @@ class ModelSettings:
         unit_variance: Divide each term's TF-IDF by its standard deviation, so that the penalty
             treats all terms alike and their weights can be compared.
         penalty: The loss is the mean log loss plus half of this times the squared weights.
-        max_iterations: The most steps that the optimiser takes.
+        max_iterations: The most steps that the optimiser takes. None sets no limit.
         tolerance: The optimiser stops early once its relative progress falls below this.
-        max_weights: The largest model, in terms times tags, that may be fitted. The weights
-            are broadcast at 8 bytes each, and the optimiser needs about 250 bytes for each.
+        must_converge: Running out of iterations is an error rather than the end of the fit.
     """
 
     vocabulary_size: int = VOCABULARY_SIZE
@@ -27,9 +26,9 @@ class ModelSettings:
     top_tags: int | None = None
     unit_variance: bool = False
     penalty: float = 0.0
-    max_iterations: int = 100
+    max_iterations: int | None = 100
     tolerance: float = 1e-6
-    max_weights: int = 2**26
+    must_converge: bool = False
 
 
 # Every tag is a class, and there is no penalty.
@@ -39,7 +38,12 @@ STANDARD = ModelSettings()
 # weights are therefore unique, which makes it the one to explain topics with. Near the minimum
 # the loss is flat: twelve digits of it are needed for about six of the probabilities.
 PENALISED = ModelSettings(
-    top_tags=20, unit_variance=True, penalty=0.1, max_iterations=1_000, tolerance=1e-12
+    top_tags=20,
+    unit_variance=True,
+    penalty=0.1,
+    max_iterations=None,
+    tolerance=1e-12,
+    must_converge=True,
 )
 
 # The same model with the usual limit on iterations, as a trial without penalty never converges.

@@ -12,6 +12,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.examples import by_tag
+
 # The pipeline's own columns start with an underscore, to stay clear of those of any input.
 TEXT = "_text"
 FEATURES = "_features"
@@ -105,11 +107,12 @@ class TopicModel:
             *rows.columns, (F.col("_rank") + 1).alias("place"), "_best.topic", "_best.probability"
         )
 
-    def tag_probability(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of ``tag`` for ``text``; null for a tag the model lacks."""
+    def tag_probability(self, examples: DataFrame) -> DataFrame:
+        """The examples ``by_tag``, with each tag's ``probability``; null if the model lacks it."""
         label = F.array_position(F.lit(self.labels), F.col("tag")).cast("int") - 1
         probability = F.get(vector_to_array(F.col(_PROBABILITIES)), label)
-        return self._transform(rows).withColumn("probability", probability).drop(*_OWN_COLUMNS)
+        rows = by_tag(self._transform(examples))
+        return rows.withColumn("probability", probability).drop(*_OWN_COLUMNS)
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return self.pipeline.transform(rows.withColumn(TEXT, F.col("text")))

@@ -13,17 +13,18 @@ AMPLE_SPLITS_PER_CORE = 16
 COPIES_PER_BLOCK = 10_000
 # A key that holds more than this share of the rows is hot. There are fewer than 100 such keys.
 HOT_KEY_SHARE = 0.01
+# The 64-bit words of a Bloom filter. With 20 million keys in it, it errs on 2 in 100 others.
+BLOOM_FILTER_WORDS = 2**22
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a Parquet scan among all cores before costly work on each row, if it needs that.
 
     A row group is read by one task, so few or very unequal files leave most cores idle. A table
-    whose own splits keep them busy, as a large one's do, is returned unchanged. The batches of
-    a stream can't be inspected in advance and are always shared out.
+    whose own splits keep them busy, as a large one's do, is returned unchanged.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.isStreaming or _leaves_idle(scan, cores) else scan
+    return scan.repartition(cores) if _leaves_idle(scan, cores) else scan
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,27 @@ def expand_copies(counted: DataFrame) -> DataFrame:
     )
 
 
+def split_by_bloom_filter(
+    rows: DataFrame, members: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``members``, and those whose key surely isn't.
+
+    The rows are not shuffled. The filter is broadcast as a table of its words that have a bit set,
+    which can't outgrow ``BLOOM_FILTER_WORDS``; more members only make the first part larger.
+    """
+    draw = F.xxhash64(key)
+    word = F.pmod(F.shiftright(draw, 18), F.lit(BLOOM_FILTER_WORDS))
+    one, two, three = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
+        for part in (draw, F.shiftright(draw, 6), F.shiftright(draw, 12))
+    )
+    bits = one.bitwiseOR(two).bitwiseOR(three)
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_be_member = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.where(part).select(rows.columns) for part in (may_be_member, ~may_be_member))
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> Column:
     """A condition that holds for all hot values of ``key``, and perhaps for a few others.
 
@@ -59,15 +81,20 @@ def find_hot_keys(rows: DataFrame, key: str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], is_hot: Column, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    is_hot: Column,
+    how: str = "inner",
+    part_by: Sequence[str] = ("id",),
 ) -> DataFrame:
     """An inner, left, semi or anti join that shares the rows of hot keys among all tasks.
 
-    Those rows are parted by their ``id``, and only their partners in ``lookup`` are copied to
+    Those rows are parted by ``part_by``, and only their partners in ``lookup`` are copied to
     every part. The result is that of the plain join, whichever keys are taken as hot.
     """
     parts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("salt", F.pmod(F.hash("id"), parts))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*part_by), parts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 

@@ -82,7 +82,8 @@ def learn_vocabulary(
     """The ``size`` terms that occur most, ties by term, from one pass over the documents.
 
     Besides the ``term_statistics``, each has its ``term_index`` from 0, its ``idf`` and the
-    number of ``documents``.
+    number of ``documents``. As its size is limited, the result is marked for broadcast, which
+    keeps frequent terms from piling up in one task of a join.
     """
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"The vocabulary size must be from 1 to {MAX_VOCABULARY_SIZE:,}")
@@ -90,7 +91,7 @@ def learn_vocabulary(
     order = [is_real, F.desc("term_count"), "term"]
     ranked = top_rows(term_statistics(documents, stop_words), order, size + 1, "term_index", -1)
     idf = inverse_document_frequency(F.col("doc_freq"), F.col("documents"), min_doc_freq)
-    return (
+    return F.broadcast(
         ranked.withColumn("documents", F.first("doc_freq").over(Window.orderBy(*order)))
         .where(is_real)
         .withColumn("idf", idf)
@@ -104,7 +105,7 @@ def with_deviation(vocabulary: DataFrame, documents: DataFrame) -> DataFrame:
     variance = F.try_divide(squares - F.col("term_count") ** 2 / size, size - 1)
     return (
         term_frequencies(documents, tokenize("text"))
-        .join(F.broadcast(vocabulary), "term")
+        .join(vocabulary, "term")
         .groupBy(vocabulary.columns)
         .agg(F.sqrt(variance).alias("deviation"))
     )
@@ -120,12 +121,8 @@ def frequent_term_weights(statistics: DataFrame, min_doc_freq: int = MIN_DOC_FRE
 
 
 def with_idf(rows: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows that have a ``term`` to the ``idf`` of a ``learn_vocabulary`` result.
-
-    The vocabulary's size is limited, and broadcasting it keeps frequent terms from piling up
-    in one task.
-    """
-    return rows.join(F.broadcast(vocabulary.select("term", "idf")), "term", how)
+    """Join rows that have a ``term`` to its ``idf``, by broadcast if the vocabulary is so marked."""
+    return rows.join(vocabulary.select("term", "idf"), "term", how)
 
 
 def tf_idf(texts: DataFrame, vocabulary: DataFrame, stop_words: Collection[str]) -> DataFrame:

@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicloom.operators.distribution import find_hot_keys, salted_join
 from topicloom.operators.ranking import number_rows, top_rows
 
+MAX_BROADCAST_TAGS = 100_000
+
 
 def tag_row_counts(rows: DataFrame) -> DataFrame:
     """``tag, tag_rows``. A row that has a ``copies`` column counts that many times."""
@@ -25,19 +28,27 @@ def top_labels(rows: DataFrame, count: int) -> DataFrame:
 
 def keep_top_tags(rows: DataFrame, count: int) -> DataFrame:
     """The rows of the ``count`` most frequent tags, with their ``label``."""
-    kept = F.broadcast(top_labels(rows, count))
-    return rows.join(kept, "tag").select(*rows.columns, "label")
+    kept = top_labels(rows, count)
+    lookup = F.broadcast(kept) if count <= MAX_BROADCAST_TAGS else kept
+    return rows.join(lookup, "tag").select(*rows.columns, "label")
 
 
 def encode_tags(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``label`` of each row's ``tag``; null for a tag outside the numbering."""
-    return rows.join(labels.select("tag", "label"), "tag", "left").select(*rows.columns, "label")
+    return _look_up(rows, labels.select("tag", "label"), find_hot_keys(rows, "tag"))
 
 
 def decode_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add, as ``decoded``, the tag that each row's ``label`` stands for."""
-    tags = labels.select("label", F.col("tag").alias("decoded"))
-    return rows.join(tags, "label", "left").select(*rows.columns, "decoded")
+    is_hot = F.col("label").isNull() | find_hot_keys(rows, "label")
+    return _look_up(rows, labels.select("label", F.col("tag").alias("decoded")), is_hot)
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, is_hot: Column) -> DataFrame:
+    """A few tags hold most rows, so they are salted in case the lookup is not broadcast."""
+    key, value = lookup.columns
+    joined = salted_join(rows, lookup, [key], is_hot, "left", part_by=rows.columns)
+    return joined.select(*rows.columns, value)
 
 
 def _label_order() -> list[Column]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.draws import uniform_draw
+from topicloom.operators.distribution import count_copies, split_by_bloom_filter
 
 QUESTION = "Question"
 ANSWER = "Answer"
@@ -41,6 +42,17 @@ def once_per_post(snapshot: DataFrame, *columns: str) -> DataFrame:
     return snapshot.select("id", *columns).distinct()
 
 
+def count_post_copies(snapshot: DataFrame, *columns: str) -> DataFrame:
+    """As ``once_per_post``, with the number of ``copies``, for columns too wide to shuffle.
+
+    The repeated ids are found from the ids alone, and only rows that may have one are shuffled.
+    """
+    rows = snapshot.select("id", *columns)
+    repeated = rows.groupBy("id").count().where(F.col("count") > 1)
+    suspects, single = split_by_bloom_filter(rows, repeated, "id")
+    return single.withColumn("copies", F.lit(1).cast("long")).union(count_copies(suspects))
+
+
 def sample_posts(scan: DataFrame, share: float, seed: int) -> DataFrame:
     """Draw each row of a Parquet scan of posts with probability ``share``.
 

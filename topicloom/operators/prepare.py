@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.tags import count_tags, parse_tags
-from topicloom.functions.text import clean_text, model_text, strip_markup
+from topicloom.functions.text import model_text, strip_markup
 from topicloom.operators.posts import QUESTION, questions, with_body
 
 
@@ -19,11 +19,6 @@ def question_tags(posts: DataFrame, post_types: DataFrame) -> DataFrame:
     return explode_tags(stripped).select("id", "text", "tag")
 
 
-def finish_question_tags(rows: DataFrame) -> DataFrame:
-    """Turn the output of ``question_tags`` into that of ``training_rows``."""
-    return rows.where(F.col("text").isNotNull()).withColumn("text", clean_text("text"))
-
-
 def training_questions(posts: DataFrame, post_types: DataFrame) -> DataFrame:
     """The questions that have a body and tags, with their cleaned ``text``."""
     usable = with_body(questions(posts, post_types)).where(F.col("tags").isNotNull())

@@ -1,14 +1,14 @@
 """Holding out test data.
 
-Both splits take and return examples: the different training rows ``id, text, tag`` with their
-number in ``copies``. They add the column ``split``, and their outcome depends only on the data
-and the seed.
+Both splits add the column ``split`` to examples. Their outcome depends only on the data and the
+seed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.functions.draws import drawn_copies, uniform_draw
+from topicloom.operators.examples import labelled, recounted
 
 TRAIN, TEST = "train", "test"
 
@@ -27,12 +27,14 @@ def split_by_post(examples: DataFrame, share: float = TEST_SHARE, seed: int = SE
 
 
 def split_by_row(examples: DataFrame, share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Hold out single rows. The tags of a question, and the copies of a row, may be parted."""
-    copies = F.col("copies")
-    held_out = drawn_copies(copies, share, uniform_draw(seed, F.col("id").cast("long"), "tag"))
-    sides = F.create_map(F.lit(TRAIN), copies - held_out, F.lit(TEST), held_out)
-    others = [name for name in examples.columns if name != "copies"]
-    return examples.select(*others, F.explode(sides).alias("split", "copies")).where(copies > 0)
+    """Hold out single training rows. A question whose rows are parted is on both sides."""
+
+    def held_out(tag: Column, copies: Column) -> Column:
+        return drawn_copies(copies, share, uniform_draw(seed, F.col("id").cast("long"), tag))
+
+    train = recounted(lambda tag, copies: copies - held_out(tag, copies))
+    sides = F.explode(F.create_map(F.lit(TRAIN), train, F.lit(TEST), recounted(held_out)))
+    return labelled(examples.select("id", "text", sides.alias("split", "labels")))
 
 
 def side(examples: DataFrame, name: str) -> DataFrame:

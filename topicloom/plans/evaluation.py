@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.model.evaluation import evaluate
-from topicloom.model.fitting import TrainingSet, fit_topic_model, prepare_examples
+from topicloom.model.fitting import TrainingSet, fit_topic_model
 from topicloom.model.settings import STANDARD, ModelSettings
+from topicloom.operators.examples import by_tag
 from topicloom.operators.labels import encode_tags, number_labels, tag_row_counts
 from topicloom.operators.metrics import tag_f1, with_overall_metrics
 from topicloom.operators.splits import TEST, TRAIN, side, split_by_post
-from topicloom.plans.preparation import staged_training_rows
+from topicloom.plans.preparation import staged_examples
 from topicloom.sources.literal import literal_table
 from topicloom.sources.parquet import write_parquet
 from topicloom.sources.scratch import materialize
@@ -27,9 +28,9 @@ def evaluate_full_fit(
 
     This shows how well the model can fit its data, not how it will do on new posts.
     """
-    examples = prepare_examples(staged_training_rows(spark, staging), settings)
+    examples = staged_examples(spark, staging, settings)
     model = fit_topic_model(examples, load_stop_words(spark, stop_words), settings)
-    numbering = write_parquet(number_labels(examples), labels)
+    numbering = write_parquet(number_labels(by_tag(examples)), labels)
     outcomes = materialize(evaluate(model, examples), "outcomes")
     return encode_tags(with_overall_metrics(outcomes), numbering).select(
         "tag", "label", "support", "predicted", "correct", "accuracy", "f1"
@@ -44,9 +45,10 @@ def evaluate_holdout(
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Fit on nine tenths of the questions and measure on the rest, per tag and overall."""
-    examples = split_by_post(prepare_examples(staged_training_rows(spark, staging), settings))
+    examples = split_by_post(staged_examples(spark, staging, settings))
     model = fit_topic_model(side(examples, TRAIN), load_stop_words(spark, stop_words), settings)
-    every_tag = tag_row_counts(examples).join(evaluate(model, side(examples, TEST)), "tag", "left")
+    tested = evaluate(model, side(examples, TEST))
+    every_tag = tag_row_counts(by_tag(examples)).join(tested, "tag", "left")
     outcomes = materialize(every_tag.fillna(0), "outcomes")
     return with_overall_metrics(outcomes.withColumn("tag_f1", tag_f1()))
 
@@ -59,6 +61,6 @@ def trace_training_loss(
     settings: ModelSettings = STANDARD,
 ) -> DataFrame:
     """Fit on all training rows and list the loss by iteration, from the starting point at 0."""
-    examples = prepare_examples(staged_training_rows(spark, staging), settings)
+    examples = staged_examples(spark, staging, settings)
     fit = TrainingSet(examples, load_stop_words(spark, stop_words), settings).fit()
     return literal_table(spark, "iteration int, loss double", enumerate(fit.losses))

@@ -53,12 +53,7 @@ def run_all(
         "copy-posts": partial(copy_landed_posts, spark, landing, at.lake),
         "stage": partial(stage_lake, spark, at.lake, at.staging, posts=snapshot, replace=True),
         "checkpoint": partial(
-            checkpoint_question_tags,
-            spark,
-            at.staging,
-            at.checkpoint,
-            rebuild=True,
-            cache_megabytes=0,
+            checkpoint_question_tags, spark, at.staging, at.checkpoint, rebuild=True, cache=False
         ),
         "train": partial(
             train_topic_model,

@@ -4,12 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicloom.model.fitting import prepare_examples
 from topicloom.model.settings import STANDARD, ModelSettings
 from topicloom.operators.distribution import spread
+from topicloom.operators.examples import question_examples
 from topicloom.operators.features import learn_vocabulary
 from topicloom.operators.labels import number_labels
-from topicloom.operators.prepare import question_tags, training_documents, training_rows
-from topicloom.sources.parquet import add_parquet_files, read_lookup, read_parquet, write_parquet
+from topicloom.operators.prepare import (
+    question_tags,
+    training_documents,
+    training_questions,
+    training_rows,
+)
+from topicloom.sources.parquet import read_lookup, read_parquet, write_parquet
 from topicloom.sources.tables import Tables, load_stop_words
 from topicloom.sources.versions import VersionedFolder
 
@@ -25,35 +32,31 @@ class Checkpoint:
     rows: DataFrame
     row_count: int
 
+    def release(self) -> None:
+        """Give back the memory of the cached rows. They can still be read from the files."""
+        self.rows.unpersist()
+
     def __str__(self) -> str:
         return f"{self.row_count:,} rows"
 
 
 def checkpoint_question_tags(
-    spark: SparkSession,
-    staging: str,
-    checkpoint: str,
-    *,
-    rebuild: bool = False,
-    cache_megabytes: int = 1024,
+    spark: SparkSession, staging: str, checkpoint: str, *, rebuild: bool = False, cache: bool = True
 ) -> Checkpoint:
     """Save one row per question and tag, with the markup stripped, to restart training from.
 
-    A complete checkpoint is used as it is, without reading the posts, unless ``rebuild`` is
-    set. One of up to ``cache_megabytes`` on disk is also cached for repeated use.
+    A complete checkpoint is used as it is, without reading the posts, unless ``rebuild`` is set.
+    With ``cache``, counting the rows also loads them into memory, or onto the executors' disks as
+    far as they don't fit, until they are released.
     """
     folder = VersionedFolder(spark, checkpoint)
-    version = None if rebuild else folder.latest()
-    if version is None:
+    if rebuild or folder.latest() is None:
         tables = Tables(spark, staging)
-        rows = question_tags(spread(tables.posts()), tables.post_types())
-        with folder.new_version() as version:
-            add_parquet_files(rows, version.path)
-            version.notes["row_count"] = read_parquet(spark, version.path, _CHECKPOINT).count()
-    stored = read_parquet(spark, version.path, _CHECKPOINT)
-    if folder.storage.size(version.path) <= cache_megabytes * 2**20:
+        write_parquet(question_tags(spread(tables.posts()), tables.post_types()), checkpoint)
+    stored = read_checkpoint(spark, checkpoint)
+    if cache:
         stored.cache()
-    return Checkpoint(stored, version.notes["row_count"])
+    return Checkpoint(stored, stored.count())
 
 
 def read_checkpoint(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -67,6 +70,15 @@ def staged_training_rows(spark: SparkSession, staging: str) -> DataFrame:
     return training_rows(spread(tables.posts()), tables.post_types())
 
 
+def staged_examples(
+    spark: SparkSession, staging: str, settings: ModelSettings = STANDARD
+) -> DataFrame:
+    """The stored examples of the staged posts."""
+    tables = Tables(spark, staging)
+    asked = training_questions(spread(tables.posts()), tables.post_types())
+    return prepare_examples(question_examples(asked), settings)
+
+
 def staged_vocabulary(
     spark: SparkSession, staging: str, stop_words: str | None, settings: ModelSettings = STANDARD
 ) -> DataFrame:
@@ -94,7 +106,7 @@ def save_vocabulary(
 
 def load_vocabulary(spark: SparkSession, vocabulary: str) -> DataFrame:
     """The terms and weights that ``save_vocabulary`` saved."""
-    return read_parquet(spark, vocabulary, _VOCABULARY)
+    return read_lookup(spark, vocabulary, _VOCABULARY)
 
 
 def save_labels(spark: SparkSession, staging: str, labels: str) -> None:

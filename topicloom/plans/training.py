@@ -17,15 +17,21 @@ from topicloom.model.settings import PENALTY_TRIAL, STANDARD, ModelSettings
 from topicloom.model.store import ModelStore, adopt_pipeline
 from topicloom.model.topic_model import TopicModel
 from topicloom.model.weights import weight_table
-from topicloom.operators.changes import first_deliveries, merged_posts
+from topicloom.operators.changes import (
+    RECENCY,
+    first_deliveries,
+    snapshot_states,
+    superseding_states,
+)
 from topicloom.operators.distribution import expand_copies
+from topicloom.operators.examples import by_tag, checkpoint_examples, question_examples
 from topicloom.operators.metrics import overall_metrics, question_hits
-from topicloom.operators.prepare import finish_question_tags, training_rows
+from topicloom.operators.prepare import training_questions
 from topicloom.operators.splits import TEST, TRAIN, side, split_by_post, split_by_row
 from topicloom.plans.concurrency import side_by_side
-from topicloom.plans.preparation import read_checkpoint, staged_training_rows
+from topicloom.plans.preparation import read_checkpoint, staged_examples
 from topicloom.sources.literal import literal_table
-from topicloom.sources.parquet import read_parquet, write_parquet
+from topicloom.sources.parquet import read_posts, write_parquet
 from topicloom.sources.scratch import materialize
 from topicloom.sources.tables import Tables, load_stop_words
 
@@ -51,13 +57,12 @@ def train_topic_model(
     """
     store = _target_store(spark, model, replace)
     if checkpoint is None:
-        rows = staged_training_rows(spark, staging)
+        whole = staged_examples(spark, staging, settings)
     else:
-        rows = finish_question_tags(read_checkpoint(spark, checkpoint))
-    split = split_by_post if whole_posts else split_by_row
-    examples = split(prepare_examples(rows, settings))
+        whole = prepare_examples(checkpoint_examples(read_checkpoint(spark, checkpoint)), settings)
+    examples = split_by_post(whole) if whole_posts else split_by_row(whole)
     store.save(fit_topic_model(side(examples, TRAIN), load_stop_words(spark, stop_words), settings))
-    predicted = store.load().predict(examples)
+    predicted = by_tag(store.load().predict(examples))
     return expand_copies(predicted.select("id", "tag", "split", "topic", "copies"))
 
 
@@ -75,7 +80,7 @@ def train_on_all_rows(
     Returns ``id, tag`` and the model's ``probability`` of that tag, once per question and tag.
     """
     store = _target_store(spark, model, replace)
-    examples = prepare_examples(staged_training_rows(spark, staging), settings)
+    examples = staged_examples(spark, staging, settings)
     fitted = fit_topic_model(examples, load_stop_words(spark, stop_words), settings)
     store.save(fitted)
     return fitted.tag_probability(examples).select("id", "tag", "probability")
@@ -97,7 +102,7 @@ def search_penalty(
     row per trial.
     """
     store = _target_store(spark, model, replace)
-    examples = split_by_post(prepare_examples(staged_training_rows(spark, staging), settings))
+    examples = split_by_post(staged_examples(spark, staging, settings))
     training_set = TrainingSet(side(examples, TRAIN), load_stop_words(spark, stop_words), settings)
 
     def run_trial(penalty: float) -> tuple[TopicModel, Row]:
@@ -134,16 +139,17 @@ def retrain_and_promote(
     store = ModelStore(spark, model)
     current = store.load()
     tables = Tables(spark, staging)
-    delivered = read_parquet(spark, deliveries, schemas.DELIVERIES)
+    delivered = read_posts(spark, deliveries, schemas.DELIVERIES)
     snapshot = tables.posts().select("id", "lasteditdate", "posttypeid", "body", "tags")
-    rows = training_rows(merged_posts(snapshot, delivered), tables.post_types())
-    examples = prepare_examples(_split_off_newest(rows, snapshot, delivered), settings)
+    merged = prepare_examples(merged_examples(snapshot, delivered, tables.post_types()), settings)
+    examples = materialize(_split_off_newest(merged, snapshot, delivered), "split-examples")
 
     candidate = fit_topic_model(side(examples, TRAIN), load_stop_words(spark, stop_words), settings)
     saved_candidate = store.save_candidate(candidate)
-    test_rows = materialize(side(examples, TEST), "newest-questions")
-    current_score = question_hits(current.predict(test_rows)).first()
-    candidate_score = question_hits(candidate.predict(test_rows)).first()
+    current_score, candidate_score = (
+        question_hits(by_tag(contender.predict(side(examples, TEST)))).first()
+        for contender in (current, candidate)
+    )
     is_better = candidate_score.hits > current_score.hits
     if is_better:
         store.promote(saved_candidate)
@@ -154,6 +160,15 @@ def retrain_and_promote(
     )
 
 
+def merged_examples(snapshot: DataFrame, deliveries: DataFrame, post_types: DataFrame) -> DataFrame:
+    """The examples of the newest state of each post. Only questions' bodies enter a join."""
+    ranked = deliveries.select("id", *RECENCY)
+    winners = materialize(superseding_states(ranked, snapshot_states(snapshot)), "winners")
+    kept, delivered = (training_questions(posts, post_types) for posts in (snapshot, deliveries))
+    unchanged = question_examples(kept).join(winners, "id", "anti")
+    return unchanged.union(question_examples(delivered.join(winners, "row_id", "semi")))
+
+
 def import_pipeline(
     spark: SparkSession, pipeline: str, model: str, *, replace: bool = False
 ) -> None:

@@ -7,8 +7,9 @@ from topicloom.functions.tags import count_tags, parse_tags
 from topicloom.functions.text import clean_text, strip_markup
 from topicloom.model.settings import PENALISED
 from topicloom.operators import splits
+from topicloom.operators.distribution import spread
 from topicloom.operators.labels import decode_labels, encode_tags, keep_top_tags
-from topicloom.operators.posts import once_per_post, questions
+from topicloom.operators.posts import count_post_copies, once_per_post, questions
 from topicloom.operators.prepare import explode_tags, training_funnel, training_questions
 from topicloom.plans.preparation import (
     checkpoint_question_tags,
@@ -22,7 +23,7 @@ from topicloom.sources.tables import Tables
 
 def post_clean_text(spark: SparkSession, data: str) -> DataFrame:
     """Each post's body without markup, as the model reads it, and reduced to letters alone."""
-    posts = once_per_post(Tables(spark, data).posts(), "body")
+    posts = count_post_copies(spread(Tables(spark, data).posts()), "body")
     return posts.select("id", strip_markup("body").alias("plain_text")).withColumns(
         {
             "clean_text": clean_text("plain_text"),

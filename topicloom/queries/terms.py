@@ -5,10 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from topicloom.functions.text import drop_stop_words, model_text, tokenize
 from topicloom.operators import term_stats
 from topicloom.operators.distribution import spread
-from topicloom.operators.features import tf_idf
-from topicloom.operators.posts import once_per_post, with_body
+from topicloom.operators.examples import as_documents
+from topicloom.operators.features import learn_vocabulary, tf_idf
+from topicloom.operators.posts import count_post_copies, with_body
 from topicloom.operators.prepare import training_questions
-from topicloom.plans.preparation import load_vocabulary, save_vocabulary, staged_vocabulary
+from topicloom.plans.preparation import (
+    load_vocabulary,
+    save_vocabulary,
+    staged_examples,
+    staged_vocabulary,
+)
 from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables, table_path
 
@@ -17,7 +23,7 @@ def post_tokens(spark: SparkSession, data: str) -> DataFrame:
     """The tokens of each post's cleaned text, with and without the stop words."""
     tables = Tables(spark, data)
     return (
-        once_per_post(with_body(tables.posts()), "body")
+        count_post_copies(with_body(spread(tables.posts())), "body")
         .select("id", tokenize(model_text("body")).alias("tokens"))
         .withColumn("filtered", drop_stop_words("tokens", tables.stop_words()))
     )
@@ -35,9 +41,9 @@ def term_idf(spark: SparkSession, data: str) -> DataFrame:
 
 def question_tf_idf(spark: SparkSession, data: str) -> DataFrame:
     """The count and TF-IDF of each vocabulary term in each training question."""
-    tables = Tables(spark, data)
-    texts = once_per_post(_questions(tables), "body").select("id", model_text("body").alias("text"))
-    return tf_idf(texts, _vocabulary(spark, data), tables.stop_words())
+    examples, stop_words = staged_examples(spark, data), Tables(spark, data).stop_words()
+    vocabulary = learn_vocabulary(as_documents(examples), stop_words)
+    return tf_idf(examples.select("id", "text"), vocabulary, stop_words)
 
 
 def daily_tf_idf(spark: SparkSession, data: str) -> DataFrame:

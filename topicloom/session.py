@@ -18,6 +18,7 @@ SETTINGS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "2047m",
     "spark.task.maxDirectResultSize": "64m",
+    "spark.driver.maxResultSize": "0",
     # Spark ML saves a model by sending all its weights to one task.
     "spark.rpc.message.maxSize": "1024",
     # Text is plain ASCII by the time it is lower-cased, and ICU takes seconds to start in a JVM.
@@ -36,3 +37,8 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session shares a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def heap_bytes(spark: SparkSession) -> int:
+    """The most memory that the application's main JVM may use."""
+    return spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
