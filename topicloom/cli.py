@@ -15,17 +15,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import queries
-from topicloom.model.fitting import ModelTooLargeError
+from topicloom.model.fitting import ModelTooLargeError, NotConvergedError
 from topicloom.model.settings import ModelSettings
 from topicloom.plans import (
     archive,
     evaluation,
     full_run,
+    history,
     housekeeping,
     ingest,
     preparation,
     reporting,
     rescoring,
+    tagging,
     training,
     users,
 )
@@ -56,6 +58,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "refresh-users": users.refresh_users,
     "merge-posts": archive.merge_deliveries,
     "store-by-month": archive.store_by_month,
+    "update-history": history.update_history,
+    "posts-as-of": history.export_posts_as_of,
     "checkpoint": preparation.checkpoint_question_tags,
     "save-vocabulary": preparation.save_vocabulary,
     "save-labels": preparation.save_labels,
@@ -63,6 +67,7 @@ JOBS: dict[str, Callable[..., Any]] = {
     "train-on-all": training.train_on_all_rows,
     "search-penalty": training.search_penalty,
     "retrain": training.retrain_and_promote,
+    "train-tag-sets": tagging.train_tag_sets,
     "import-pipeline": training.import_pipeline,
     "export-weights": training.export_weights,
     "evaluate-fit": evaluation.evaluate_full_fit,
@@ -70,6 +75,8 @@ JOBS: dict[str, Callable[..., Any]] = {
     "trace-loss": evaluation.trace_training_loss,
     "score": reporting.write_scored_posts,
     "rescore": rescoring.rescore_changed_posts,
+    "backfill": rescoring.backfill_topics,
+    "predict-tag-sets": tagging.predict_tag_sets,
     "publish-topics": reporting.publish_topic_report,
     "publish-tags": reporting.publish_tag_report,
     "top-topics": reporting.top_topics,
@@ -98,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[command]
     try:
         result = job(build_session(f"topicloom {command}"), **_job_arguments(job, values))
-    except (FileExistsError, FileNotFoundError, ModelTooLargeError) as refusal:
+    except (FileExistsError, FileNotFoundError, ModelTooLargeError, NotConvergedError) as refusal:
         raise SystemExit(f"topicloom {command}: {refusal}") from refusal
     if result is None or shown_rows == 0:
         return

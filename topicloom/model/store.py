@@ -12,6 +12,8 @@ from topicloom.sources.storage import Storage, join
 from topicloom.sources.versions import Version, VersionedFolder
 
 _PIPELINE = "pipeline"
+# Marks a version whose model is whole, even if it is never promoted.
+_SAVED = "_SAVED"
 
 
 class ModelStore:
@@ -32,6 +34,14 @@ class ModelStore:
         """The version that scoring uses."""
         return self._versions.current()
 
+    def last_saved(self) -> Version:
+        """The newest version whose model is whole, promoted or not."""
+        for name in reversed(self._versions.version_names()):
+            path = join(self._versions.path, name)
+            if self._versions.storage.exists(join(path, _SAVED)):
+                return Version(path)
+        return self.in_service()
+
     def load(self, version: Version | None = None) -> TopicModel:
         """The given version, or else the model in service."""
         path = join((version or self.in_service()).path, _PIPELINE)
@@ -52,6 +62,7 @@ class ModelStore:
         """Save a model beside the one in service, which stays in service."""
         with self._versions.draft() as version:
             model.pipeline.save(join(version.path, _PIPELINE))
+            self._versions.storage.write_text(join(version.path, _SAVED), "")
         return version
 
     def promote(self, candidate: Version) -> None:

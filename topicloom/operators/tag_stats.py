@@ -75,6 +75,33 @@ def tag_counts_with_answers(questions: DataFrame, answers: DataFrame) -> DataFra
     )
 
 
+def answer_coverage(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per tag, how many questions are answered and accepted, the wait, and the unanswered views.
+
+    Each post must have one row. Answers are reduced to one row per question before the join.
+    """
+    earliest = answers.groupBy(F.col("parentid").alias("id")).agg(
+        F.min("creationdate").alias("first_answer"), F.lit(True).alias("is_answered")
+    )
+    link = ["id", "acceptedanswerid"]
+    offered = answers.select("parentid", "id", F.lit(True)).toDF(*link, "is_accepted")
+    wait, unanswered = F.date_diff("first_answer", "creationdate"), F.col("is_answered").isNull()
+    return (
+        questions.join(earliest, "id", "left")
+        .join(offered, link, "left")
+        .select("*", _each_tag())
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("questions"),
+            F.count("is_answered").alias("answered"),
+            F.count("is_accepted").alias("accepted"),
+            F.avg(F.when(wait >= 0, wait)).alias("mean_wait_days"),
+            F.sum(F.when(unanswered, F.col("viewcount"))).alias("unanswered_views"),
+        )
+        .fillna(0, "unanswered_views")
+    )
+
+
 def top_askers(questions: DataFrame, users: DataFrame, count: int = 5) -> DataFrame:
     """The known users who asked most in each tag, ties by the smaller id."""
     owned = once_per_post(questions, "owneruserid", "tags").toDF("id", "user_id", "tags")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from topicloom.operators.posts import with_type
 from topicloom.operators.quality import audit_landing, broken_links
 from topicloom.plans.archive import MONTH, merge_deliveries, store_by_month
+from topicloom.plans.history import update_history
 from topicloom.sources.scratch import scratch_path
 from topicloom.sources.tables import Tables, table_path
 
@@ -49,3 +50,9 @@ def lake_monthly_layout(spark: SparkSession, data: str) -> DataFrame:
         .groupBy(MONTH)
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("post_count"))
     )
+
+
+def post_state_history(spark: SparkSession, data: str) -> DataFrame:
+    """Every state that each post went through, with the dates between which it was the newest."""
+    inputs = table_path(data, "posts"), table_path(data, "daily_posts")
+    return update_history(spark, *inputs, scratch_path(spark, "history"))

@@ -1,6 +1,6 @@
 """What the queries of ``archive`` return, in DuckDB SQL."""
 
-from topicloom.queries.shared_sql import IS_COPIED, MONTH, NEWEST_STATES
+from topicloom.queries.shared_sql import IS_COPIED, MONTH, NEWEST_STATES, POST_COLUMNS
 
 POSTS_WITH_TYPE = "SELECT p.*, t.type FROM posts p JOIN posttypes t ON p.posttypeid = t.id"
 
@@ -44,3 +44,27 @@ LAKE_MONTHLY_LAYOUT = f"""
     FROM (SELECT id, creationdate FROM posts UNION ALL SELECT id, creationdate FROM daily_posts)
     GROUP BY creation_month
 """
+
+POST_STATE_HISTORY = f"""
+    WITH states AS (
+        SELECT {POST_COLUMNS}, row_id, delivered_at FROM daily_posts
+        UNION ALL
+        SELECT {POST_COLUMNS}, NULL, NULL FROM posts
+    ), on_each_day AS (
+        SELECT states.*, day
+        FROM (SELECT DISTINCT id AS post, delivered_at::DATE AS day FROM states)
+        JOIN states ON id = post AND (delivered_at IS NULL OR delivered_at::DATE <= day)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY id, day
+            ORDER BY lasteditdate DESC NULLS LAST, delivered_at DESC NULLS LAST, row_id DESC
+        )
+    ), changed AS (
+        SELECT * FROM on_each_day
+        QUALIFY struct_pack({POST_COLUMNS}) IS DISTINCT FROM
+            lag(struct_pack({POST_COLUMNS})) OVER (PARTITION BY id ORDER BY day NULLS FIRST)
+    )
+    SELECT {POST_COLUMNS}, (row_number() OVER by_day)::INT AS version,
+        day AS valid_from, lead(day) OVER by_day AS valid_to
+    FROM changed
+    WINDOW by_day AS (PARTITION BY id ORDER BY day NULLS FIRST)
+"""

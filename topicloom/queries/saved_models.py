@@ -8,13 +8,14 @@ import hashlib
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.model.settings import PENALISED, STANDARD, ModelSettings
 from topicloom.model.store import ModelStore
 from topicloom.model.topic_model import TopicModel
-from topicloom.plans.training import train_on_all_rows, train_topic_model
+from topicloom.plans.training import retrain_and_promote, train_on_all_rows, train_topic_model
 from topicloom.sources.scratch import application_folder
 from topicloom.sources.storage import Storage, join
 from topicloom.sources.tables import table_path
@@ -25,11 +26,12 @@ _training_lock = threading.RLock()
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A kind of model, defined by the job and the settings that train it."""
+    """A kind of model, defined by the job, the settings and the tables that train it."""
 
     name: str
     job: Callable[..., DataFrame]
     settings: ModelSettings
+    tables: tuple[str, ...] = _TRAINING_TABLES
 
     def train(self, spark: SparkSession, data: str) -> DataFrame:
         """Train and save the model now, and return the job's result."""
@@ -57,11 +59,25 @@ class SavedModel:
     def _folder(self, spark: SparkSession, data: str) -> str:
         """A folder named after the state of the training tables, so new data gets a new model."""
         storage = Storage(spark, data)
-        paths = [table_path(data, table) for table in _TRAINING_TABLES]
+        paths = [table_path(data, table) for table in self.tables]
         state = [(path, storage.size(path), storage.modified_at(path)) for path in paths]
         digest = hashlib.sha256(repr(state).encode()).hexdigest()
         return join(application_folder(spark), f"{self.name}-{digest}")
 
 
+def _retrain_a_copy(
+    spark: SparkSession, data: str, model: str, *, replace: bool, **options: Any
+) -> DataFrame:
+    """Hold the contest in a store of its own, so that the scoring queries keep their model."""
+    store = ModelStore(spark, model)
+    if not replace:
+        store.require_vacant()
+    store.save(TOPIC_MODEL.load(spark, data))
+    return retrain_and_promote(spark, data, table_path(data, "daily_posts"), model, **options)
+
+
 TOPIC_MODEL = SavedModel("topic-model", train_topic_model, STANDARD)
 PENALISED_MODEL = SavedModel("penalised-model", train_on_all_rows, PENALISED)
+RETRAINED_MODEL = SavedModel(
+    "retrained-model", _retrain_a_copy, STANDARD, (*_TRAINING_TABLES, "daily_posts")
+)

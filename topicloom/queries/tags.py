@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.operators import tag_stats
+from topicloom.operators.changes import merged_posts
 from topicloom.operators.posts import answers, questions
 from topicloom.operators.prepare import training_rows
 from topicloom.plans.reporting import publish_tag_report, top_topics
 from topicloom.sources.report_file import RESULT_CAP, ReportFile
-from topicloom.sources.scratch import scratch_path
+from topicloom.sources.scratch import materialize, scratch_path
 from topicloom.sources.tables import Tables
 
 SHOWN_LINES = 100
@@ -46,6 +47,15 @@ def tag_popularity_with_answers(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def tag_answer_report(spark: SparkSession, data: str) -> DataFrame:
+    """Which tags lack answers, in the newest state of the posts."""
+    tables = Tables(spark, data)
+    without_texts = tables.posts().drop("body", "title", "lasteditordisplayname")
+    posts = materialize(merged_posts(without_texts, tables.deliveries()), "newest-posts")
+    post_types = tables.post_types()
+    return tag_stats.answer_coverage(questions(posts, post_types), answers(posts, post_types))
+
+
 def top_askers_per_tag(spark: SparkSession, data: str) -> DataFrame:
     """The five users who asked most in each tag."""
     tables = Tables(spark, data)

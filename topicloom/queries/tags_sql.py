@@ -4,6 +4,8 @@ from topicloom.queries.shared_sql import (
     IS_ANSWER,
     IS_QUESTION,
     MONTH,
+    NEWEST_STATES,
+    TAG_LIST,
     question_tags_of,
     training_rows_of,
 )
@@ -84,3 +86,22 @@ TAG_DRIFT = f"""
             AS status
     FROM counts
 """
+
+TAG_ANSWER_REPORT = f"""
+    WITH newest AS ({NEWEST_STATES}), per_question AS (
+        SELECT q.id, q.tags, q.viewcount,
+            count(a.id) > 0 AS is_answered,
+            bool_or(a.id = q.acceptedanswerid) AS is_accepted,
+            min(a.creationdate - q.creationdate) AS wait
+        FROM (SELECT * FROM newest WHERE {IS_QUESTION}) q
+        LEFT JOIN (SELECT * FROM newest WHERE {IS_ANSWER}) a ON a.parentid = q.id
+        GROUP BY ALL
+    )
+    SELECT tag, count(*) AS questions,
+        count(*) FILTER (is_answered) AS answered,
+        count(*) FILTER (is_accepted) AS accepted,
+        avg(wait) FILTER (wait >= 0) AS mean_wait_days,
+        coalesce(sum(viewcount) FILTER (NOT is_answered), 0)::BIGINT AS unanswered_views
+    FROM (SELECT *, unnest(list_distinct({TAG_LIST})) AS tag FROM per_question)
+    GROUP BY tag
+"""
