@@ -164,7 +164,9 @@ class NoveltyMeter:
         candidate, margin = text[start:end], self._surroundings
         around = text[end : end + margin] + "\n" + text[max(start - margin, 0) : start]
         context = (_LEAD_IN + around.replace(candidate, "")).encode()
-        alone, together = map(self._compressor.compress, (context, context + candidate.encode()))
+        # Capitals throughout, as in the name of a constant, carry no information.
+        plain = candidate.lower() if candidate.isupper() else candidate
+        alone, together = map(self._compressor.compress, (context, context + plain.encode()))
         return (len(together) - len(alone) - _FREE_BYTES) / len(candidate)
 
 
@@ -173,12 +175,14 @@ def _train_dictionary(words: list[str]) -> bytes:
     chance = random.Random(0)
 
     def identifier() -> str:
-        case, separator = chance.choice(_STYLES)
-        return separator.join(map(case, chance.sample(words, 3))) + chance.choice(string.punctuation)
+        case, joint = chance.choice(_STYLES)
+        return joint.join(map(case, chance.sample(words, 3))) + chance.choice(string.punctuation)
 
     samples = [" ".join(identifier() for _ in range(8)).encode() for _ in range(len(words))]
-    size = 3 * sum(map(len, words))
-    return zstandard.train_dictionary(size, samples, k=64, d=6, level=3).as_bytes()
+    size = sum(map(len, words))
+    trained = zstandard.train_dictionary(size, samples, k=64, d=6, level=3).as_bytes()
+    # A dictionary ends with its content, to which the words that training passed over are added.
+    return trained + "".join(f"{word.title()}_{word}_" for word in words).encode()
 
 
 def _secrets(text: str, meter: NoveltyMeter, min_novelty: float, reach: int) -> list[Span]:
