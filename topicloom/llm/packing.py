@@ -5,7 +5,7 @@ lengths and is packed on its own by bin completion. Rounding up to whole sequenc
 less than one of its thousands.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,6 @@ def pack_pieces(
     capacity: int,
     *,
     length_col: str = "length",
-    key_cols: Sequence[str] = ("doc_id", "piece"),
     group_size: int = 16_384,
     spare_fillings: int = 2_000,
 ) -> DataFrame:
@@ -34,9 +33,9 @@ def pack_pieces(
     try one filling per piece and ``spare_fillings`` more; it then settles for its best packing,
     which is at least as good as best fit decreasing.
 
-    ``key_cols`` name a piece and break ties, so that the result doesn't depend on how the input
-    is partitioned. Rows with repeated or null keys are all packed. A length that is null, below 1
-    or above the capacity is an error. An empty table gives no rows.
+    Every row is packed, repeated ones too, and the same rows in the same order give the same
+    result. A length that is null, below 1 or above the capacity is an error. An empty table gives
+    no rows.
     """
     carried = pieces.drop("sequence_id", "offset")
     stored = stage(carried.select(F.struct("*").alias("row")), "pieces")
@@ -46,11 +45,9 @@ def pack_pieces(
         raise ValueError(f"{total - fitting:,} pieces have no length from 1 to {capacity}")
     groups = max(1, -(-total // group_size))
 
-    # Pieces that lack a key are told apart by where they are stored, lest they crowd one group.
+    # Drawing by task and row, rather than by any key, spreads even copies of one piece evenly.
     file = stored.metadataColumn("_metadata")
-    keys = [row[name] for name in key_cols]
-    stored_at = F.when(keys[0].isNull(), F.xxhash64(file["file_name"], file["row_index"]))
-    draw = F.xxhash64(*keys, stored_at)
+    draw = F.xxhash64(F.substring_index(file["file_name"], "-", 2), file["row_index"])
     dealt = stored.select(
         row, length.alias("length"), draw.alias("draw"), F.pmod(draw, F.lit(groups)).alias("group")
     )

@@ -84,7 +84,7 @@ def _vectors(rows: DataFrame, id_col: str, vector_col: str, number: str) -> Data
 
 def _deal(vectors: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
     """Put each vector into one part of its own side, to meet every part of the other side."""
-    return vectors.select(
+    return vectors.dropDuplicates(["id"]).select(
         "*",
         F.pmod(F.xxhash64("id"), F.lit(parts)).alias(own),
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_parts - 1))).alias(other),
@@ -125,9 +125,9 @@ def _search_shard(
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in rising order, and their vectors."""
-    ids, firsts = np.unique(rows["id"].to_numpy(), return_index=True)
-    vectors = rows["vector"].take(firsts).combine_chunks()
+    """The ids in rising order, and their vectors."""
+    ordered = rows.sort_by("id")
+    ids, vectors = ordered["id"].to_numpy(), ordered["vector"].combine_chunks()
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     matrix = np.zeros((len(ids), lengths.max()), values.dtype)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = values
