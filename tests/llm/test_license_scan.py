@@ -48,13 +48,15 @@ def test_winnowing_keeps_the_least_hash_of_every_window(hashes, window):
 
 
 def test_every_template_is_told_from_its_relatives_within_a_comment():
-    wrapped = [textwrap.wrap(" ".join(t.text.split()), 40, break_long_words=False) for t in TEMPLATES]
+    wrapper = textwrap.TextWrapper(40, break_long_words=False)
+    wrapped = [wrapper.wrap(" ".join(template.text.split())) for template in TEMPLATES]
     texts = ["İ 😀 /* " + "\n * ".join(lines) + " */ int main;" for lines in wrapped]
     found = matches(*texts)
     assert [(m["license"], m["form"], m["coverage"]) for m in found] == [
         (template.license, template.form, 1) for template in TEMPLATES
     ]
-    assert [(m["start"], m["end"]) for m in found] == [(7, len(t[:-13].rstrip("./"))) for t in texts]
+    spans = [(7, len(text.removesuffix(" */ int main;").rstrip("./"))) for text in texts]
+    assert [(match["start"], match["end"]) for match in found] == spans
 
 
 def test_edited_and_cut_terms_are_found_with_their_coverage():

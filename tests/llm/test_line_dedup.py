@@ -23,7 +23,7 @@ def distance(one, other):
 
 def edits_if_matching(one, other, match):
     units = [line.split() if match.unit == "word" else line.strip() for line in (one, other)]
-    if units[0] == units[1]:
+    if one.strip() == other.strip():
         return 0
     if min(map(len, units)) >= match.min_units and distance(*units) <= match.max_edits:
         return distance(*units)
@@ -61,7 +61,8 @@ def test_texts_are_rebuilt_without_python_around_a_hot_template(spark, monkeypat
     long = " ".join(f"w{n}" for n in range(50_000))
     kept = [*enumerate(ODD_TEXTS), (None, "Home"), (10, "Home"), (10, "Home"), (11, long)]
     pages = [(n, f"own {n}\n\nThis is page {n} of many\nHome\n") for n in range(100, 3_000)]
-    docs = documents(spark, [*kept, (12, f"{long} more"), *pages]).withColumn("removed_lines", F.lit(1))
+    docs = documents(spark, [*kept, (12, f"{long} more"), *pages])
+    docs = docs.withColumn("removed_lines", F.lit(1))
     result = dedup_lines(docs)
     assert result.columns == docs.columns
     assert rows_of(result, "doc_id", "text", "removed_lines") == in_order(
@@ -69,7 +70,8 @@ def test_texts_are_rebuilt_without_python_around_a_hot_template(spark, monkeypat
         + [(12, "", [0]), (100, "own 100\n\nThis is page 100 of many\n", [3])]
         + [(n, f"own {n}\n\n", [2, 3]) for n in range(101, 3_000)]
     )
-    assert not re.search("Python|InArrow|Cartesian|NestedLoop", "".join(map(plan_of, [*plans, result])))
+    for plan in map(plan_of, [*plans, result]):
+        assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
 def test_no_documents_give_no_rows(spark):

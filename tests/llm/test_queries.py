@@ -45,10 +45,11 @@ def run_sql(statement, folder):
 def test_query_matches_its_sql(spark, sample_data, query, statement):
     columns, expected = run_sql(statement, sample_data)
     found = rows_of(query(spark, sample_data), *columns)
-    assert found == [pytest.approx(row, rel=1e-9) for row in expected]
+    for row, wanted in zip(found, expected, strict=True):
+        assert row == wanted or row == (*wanted[:-1], pytest.approx(wanted[-1], rel=1e-9))
 
 
-def test_all_tokens_are_packed_into_nearly_the_fewest_sequences(spark, sample_data, docs, tokenizer_file):
+def test_all_tokens_are_packed_with_little_padding(spark, sample_data, docs, tokenizer_file):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file), []
     for doc_id, doc in docs.items():
         ids = np.array([*tokenizer.encode(doc["text"], add_special_tokens=False).ids, 0], "<u4")
@@ -62,7 +63,8 @@ def test_all_tokens_are_packed_into_nearly_the_fewest_sequences(spark, sample_da
 
 def test_the_leaks_are_those_that_a_comparison_of_all_pairs_finds(spark, sample_data):
     _, expected = run_sql(queries_sql.VERBATIM_LEAKS, sample_data)
-    assert expected and rows_of(queries.benchmark_leaks(spark, sample_data), "doc_id", "item_id") == expected
+    found = queries.benchmark_leaks(spark, sample_data)
+    assert expected and rows_of(found, "doc_id", "item_id") == expected
 
 
 def test_secrets_are_counted_hashed_and_listed(spark, sample_data, docs):
@@ -85,7 +87,8 @@ def test_each_licence_line_is_named(spark, sample_data, docs):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
     }
     expected = {(n, name) for n in docs for name, line in lines.items() if line in docs[n]["text"]}
-    assert set(rows_of(queries.document_licenses(spark, sample_data), "doc_id", "license")) == expected
+    found = queries.document_licenses(spark, sample_data)
+    assert set(rows_of(found, "doc_id", "license")) == expected
 
 
 def test_held_out_documents_get_their_language(spark, sample_data, docs):

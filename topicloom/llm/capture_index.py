@@ -128,8 +128,8 @@ class CaptureIndex:
         for place, wanted in groupby(records_of(batches), itemgetter("file", "offset", "length")):
             entries = [json.loads(line) for line in self._read(*place).splitlines()]
             keys, found = [entry["key"] for entry in entries], set()
-            for row in wanted:
-                found.update(range(bisect_left(keys, row["first"]), bisect_right(keys, row["last"])))
+            for first, last in map(itemgetter("first", "last"), wanted):
+                found.update(range(bisect_left(keys, first), bisect_right(keys, last)))
             yield from (entries[number] for number in sorted(found))
 
     def _read(self, name: str, offset: int, length: int) -> bytes:

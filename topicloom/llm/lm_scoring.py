@@ -96,7 +96,9 @@ class NgramModel:
         """``word, slot, id, count``, and how many different tokens were its ``followers``."""
         return spark.read.parquet(join(self.folder, _VOCABULARY))
 
-    def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """``doc_id, n_tokens, n_known, unigram_score, score`` for every row.
 
         The scores are log10 probabilities of the whole text, under the unigram model and under

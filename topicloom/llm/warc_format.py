@@ -33,7 +33,7 @@ class Record(NamedTuple):
 
     def summary(self) -> dict[str, Any]:
         """``page_id, url, date, record_type, refers_to``, each null if the record lacks it."""
-        page_id, refers_to = (self.fields.get(name.lower()) for name in (PAGE_ID, REFERS_TO_PAGE_ID))
+        page_id, refers_to = map(self.fields.get, (PAGE_ID.lower(), REFERS_TO_PAGE_ID.lower()))
         url = self.fields.get("warc-target-uri")
         return {
             "page_id": page_id and int(page_id),
@@ -52,7 +52,8 @@ def page_record(page: Mapping[str, Any]) -> bytes:
     """
     original, payload = page["original"], page["payload"]
     head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-    block = f"{head}Content-Length: {len(payload)}\r\n\r\n".encode() + (b"" if original else payload)
+    head += f"Content-Length: {len(payload)}"
+    block = head.encode() + _BLANK_LINE + (b"" if original else payload)
     fields = {
         "WARC-Type": REVISIT if original else RESPONSE,
         "WARC-Record-ID": _record_id(page, page["digest"]),
