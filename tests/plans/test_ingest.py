@@ -50,7 +50,11 @@ def copy(spark, at):
 @pytest.fixture
 def land(at):
     """Puts posts with the given ids into one file below the landing's posts folder."""
-    return lambda name, *ids: write_file(at("landing/Posts", name), [*map(post, ids)], schemas.POSTS)
+
+    def write(name, *ids):
+        return write_file(at("landing/Posts", name), [*map(post, ids)], schemas.POSTS)
+
+    return write
 
 
 @pytest.fixture
@@ -58,7 +62,8 @@ def seen_from_outside(spark, at):
     """The ids that plain reads of the lake's posts folder find, which must all agree."""
 
     def read():
-        folder, glob = (rows_of(spark.read.parquet(at(p)), "id") for p in ("lake/posts", "lake/posts/*"))
+        paths = at("lake/posts"), at("lake/posts/*")
+        folder, glob = (rows_of(spark.read.parquet(path), "id") for path in paths)
         assert folder == glob
         return [post_id for (post_id,) in folder]
 

@@ -17,7 +17,7 @@ def test_a_glob_reads_the_files_and_folders_that_it_matches(spark, at):
 
 
 def test_posts_are_read_from_the_top_and_from_every_subfolder(spark, at):
-    for post_id, path in enumerate(["a", "2024/b", "2024/03/c", "day=2024-03-01/d", "_temporary/e"]):
+    for post_id, path in enumerate(["a", "2024/b", "2024/03/c", "day=03-01/d", "_temporary/e"]):
         write_file(at("posts", f"{path}.parquet"), [post(post_id)], schemas.POSTS)
     posts = parquet.read_posts(spark, at("posts"))
     assert (posts.schema, rows_of(posts, "id")) == (schemas.POSTS, [(0,), (1,), (2,), (3,)])

@@ -9,6 +9,7 @@ Each layer uses only those above it in this list:
 ``plans``      batch jobs from locations to locations
 ``streaming``  incremental jobs that follow the deliveries
 ``queries``    named analyses over one folder of tables
+``llm``        optional: preparing a text corpus for training language models
 """
 
 __version__ = "0.1.0"

@@ -27,7 +27,10 @@ TERMS_PER_TAG = 200
 # A tag is predicted if its score is at least this share of the question's best.
 MIN_SHARE_OF_BEST = 0.35
 
-_TABLES = {"vocabulary": "term string, idf double", "weights": "term string, tag string, weight double"}
+_TABLES = {
+    "vocabulary": "term string, idf double",
+    "weights": "term string, tag string, weight double",
+}
 
 
 @dataclass(frozen=True)
@@ -87,4 +90,5 @@ def fit_tag_sets(examples: DataFrame, stop_words: Collection[str]) -> TagSetMode
         .withColumn("weight", (surplus / (F.col("holders") + PRIOR_QUESTIONS)) ** 2)
     )
     strongest = top_per_group(weights, "tag", [F.desc("weight"), "term"], TERMS_PER_TAG)
-    return TagSetModel(vocabulary, tags.join(strongest, "tag", "left").select("term", "tag", "weight"))
+    every_tag = tags.join(strongest, "tag", "left").select("term", "tag", "weight")
+    return TagSetModel(vocabulary, every_tag)

@@ -67,8 +67,8 @@ def split_by_bloom_filter(
     bits = one.bitwiseOR(two).bitwiseOR(three)
     words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    may_be_member = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tuple(marked.where(part).select(rows.columns) for part in (may_be_member, ~may_be_member))
+    suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(marked.where(part).select(rows.columns) for part in (suspect, ~suspect))
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> Column:

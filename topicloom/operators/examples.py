@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from topicloom.functions.tags import parse_tags
 from topicloom.functions.text import clean_text, model_text
+from topicloom.operators.distribution import count_copies
 from topicloom.operators.posts import count_post_copies
 
 
@@ -32,7 +33,7 @@ def checkpoint_examples(rows: DataFrame) -> DataFrame:
     """The examples of rows ``id, text, tag`` whose markup is stripped. A post has one text."""
     usable = rows.where(F.col("text").isNotNull())
     labels = F.sort_array(F.collect_list(F.struct("tag", "copies"))).alias("labels")
-    counted = usable.groupBy("id", "tag").agg(F.count("*").alias("copies")).groupBy("id").agg(labels)
+    counted = count_copies(usable.select("id", "tag")).groupBy("id").agg(labels)
     # A question's rows lie together, so its text is reduced to one before the shuffle.
     texts = usable.select("id", "text").dropDuplicates(["id"])
     return texts.join(counted, "id").withColumn("text", clean_text("text"))

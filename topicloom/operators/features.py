@@ -121,7 +121,7 @@ def frequent_term_weights(statistics: DataFrame, min_doc_freq: int = MIN_DOC_FRE
 
 
 def with_idf(rows: DataFrame, vocabulary: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows that have a ``term`` to its ``idf``, by broadcast if the vocabulary is so marked."""
+    """Join each row to its term's ``idf``, by broadcast if that side is marked for it."""
     return rows.join(vocabulary.select("term", "idf"), "term", how)
 
 

@@ -38,7 +38,8 @@ def read_posts(spark: SparkSession, location: str, schema: StructType = schemas.
     """
     path = current_path(spark, location)
     named = {name.partition("=")[0].lower() for name in Storage(spark, path).names(path, "*=*")}
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=named.isdisjoint(schema.names))
+    is_plain_tree = named.isdisjoint(schema.names)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=is_plain_tree)
 
 
 def read_lookup(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
