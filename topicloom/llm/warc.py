@@ -7,7 +7,7 @@ from functools import partial
 from itertools import chain
 
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm import warc_format
@@ -17,8 +17,11 @@ from topicloom.sources import task_files
 from topicloom.sources.storage import Storage, join
 
 SUFFIX = ".warc.gz"
-RECORDS = "page_id long, url string, date string, record_type string, refers_to long, payload binary"
+RECORDS = """
+    page_id long, url string, date string, record_type string, refers_to long, payload binary
+"""
 
+_PAGE = ["page_id", "digest"]
 _MANIFEST = "_captures"
 _CAPTURES = """
     page_id long, url string, date string, digest string, refers_to long,
@@ -46,7 +49,7 @@ def write_warc(
     archive takes about ``archive_bytes`` of payloads, and an empty table gives no archive.
 
     The result has ``page_id, url, date, digest, refers_to`` and the record's ``file, offset,
-    length``. Payloads are shuffled once, by id, so that a frequent one makes no task hot.
+    length``. Payloads are shuffled once, by page, so that a frequent one makes no task hot.
     """
     spark = pages.sparkSession
     storage = Storage(spark, folder)
@@ -64,12 +67,11 @@ def write_warc(
     total = sizes.agg(F.sum("size")).first()[0] or 0
     archives = max(spark.sparkContext.defaultParallelism, -(-total // archive_bytes))
     revisits = _revisits(sizes.where(F.col("size") >= min_revisit_bytes))
-    decided = rows.repartition(archives, "page_id").join(
-        revisits.repartition(archives, "page_id"), "page_id", "left"
-    )
-    ordered = decided.sortWithinPartitions("page_id", "digest", "url").select(
-        *rows.columns, F.try_element_at("originals", F.col("digest")).alias("original")
-    )
+    # Each revisit travels as a row without a payload, and hands its original to the page's rows.
+    both = rows.unionByName(revisits, allowMissingColumns=True).repartition(archives, *_PAGE)
+    page = Window.partitionBy(_PAGE).orderBy(F.col("payload").isNotNull(), "url")
+    decided = both.withColumn("original", F.first("original").over(page))
+    ordered = decided.where(F.col("payload").isNotNull())
     write = partial(_write_archive, folder=storage.qualified(folder), level=compression_level)
     return store(map_batches(ordered, write, _CAPTURES), join(folder, _MANIFEST, "all"))
 
@@ -93,13 +95,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """For each ``page_id`` that revisits, the ``originals`` of its payloads by their digests."""
+    """``page_id, digest`` of each page that revisits, with the ``original`` that it revisits."""
     original = F.max(F.struct("page_id", "url", "date")).alias("original")
     groups = pages.groupBy("digest").agg(original, F.min("page_id").alias("smallest"))
     repeated = stage(groups.where(F.col("smallest") < F.col("original.page_id")), "originals")
     revisits = pages.join(repeated, "digest").where(F.col("page_id") < F.col("original.page_id"))
-    originals = F.map_from_entries(F.collect_set(F.struct("digest", "original")))
-    return revisits.groupBy("page_id").agg(originals.alias("originals"))
+    return revisits.select(*_PAGE, "original")
 
 
 def _write_archive(batches: Batches, folder: str, level: int) -> Iterator[Columns]:
