@@ -74,8 +74,11 @@ def test_texts_are_rebuilt_without_python_around_a_hot_template(spark, monkeypat
         assert not re.search("Python|InArrow|Cartesian|NestedLoop", plan)
 
 
-def test_no_documents_give_no_rows(spark):
-    assert dedup_lines(documents(spark, [])).isEmpty()
+def test_no_documents_give_no_rows_and_a_filter_splits_no_text_again(spark, at):
+    documents(spark, []).write.parquet(at("none"))
+    filtered = dedup_lines(spark.read.parquet(at("none"))).where(F.col("text") != "")
+    assert plan_of(filtered).count("split(") == 1
+    assert filtered.isEmpty()
 
 
 def test_the_banded_distance_equals_the_full_one_up_to_the_bound(spark):

@@ -70,7 +70,8 @@ def dedup_lines(
         .withField(text_col, F.when(removed.isNull(), text).otherwise(rest))
         .withField("removed_lines", F.coalesce(removed, F.array()))
     )
-    return split.select(changed.alias("row")).select("row.*")
+    # No filter is pushed through a generator. One on the text would split it again for each line.
+    return split.select(F.inline(F.array(changed)))
 
 
 def repeated_lines(
