@@ -39,11 +39,15 @@ _SHAPES = {"access": re.compile(r"AKIA[A-Z0-9]{14,}"), "hex": re.compile(r"[0-9a
 # Words, key prefixes and URL forms after which a credential may follow, in lower case.
 _SENSITIVE = re.compile(
     r"pass(?:word|wd|phrase)|pwd|secret|token|key|credential|auth(?!ors?\b)|bearer|signature"
-    r"|session|cookie|private|salt|webhook|gh[opsu]_|github_pat_|glpat-|xox[abps]-|sk[-_]|npm_"
-    r"|aiza|eyj|://[\w.-]{1,64}:(?=[^\s/@]{1,256}@)",
+    r"|session|cookie|private|salt|webhook|://[\w.-]{1,64}:(?=[^\s/@]{1,256}@)"
+    r"|gh[opsu]_|github_pat_|glpat-|xox[abps]-|sk(?<!\wsk)[-_]|npm_|aiza|eyj",
     re.ASCII,
 )
-_CANDIDATE = re.compile(rf"[\w+/!#$%^*~-]{{{MIN_SECRET_LENGTH - 1},}}[\w+/-]=*", re.ASCII)
+# A candidate starts only where its run does, which keeps a long run of signs from being rescanned.
+_KEY_CHARACTER = r"[\w+/!#$%^*~-]"
+_CANDIDATE = re.compile(
+    rf"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{MIN_SECRET_LENGTH - 1},}}[\w+/-]=*", re.ASCII
+)
 
 # Parts of identifiers and placeholders that are common in code and configuration.
 _CODE_WORDS = """
