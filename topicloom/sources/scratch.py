@@ -2,6 +2,8 @@
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +50,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage. Unlike a cache it survives the loss of executors, and it tells the
     optimiser the true size of the rows when it chooses a join strategy.
     """
-    path = scratch_path(rows.sparkSession, purpose)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, for rows that are needed only within the block, as in one batch."""
+    spark = rows.sparkSession
+    parent = application_folder(spark)
+    with Storage(spark, parent).temporary_folder(parent) as folder:
+        yield _written(rows, join(folder, "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -22,7 +22,7 @@ from topicloom.plans.archive import CurrentPosts
 from topicloom.sources.keyed_table import DELETED, KeyedTable
 from topicloom.sources.literal import literal_table
 from topicloom.sources.report_file import ReportFile
-from topicloom.sources.scratch import materialize
+from topicloom.sources.scratch import materialized
 from topicloom.sources.storage import join
 from topicloom.sources.tables import Tables, load_stop_words
 from topicloom.streaming.runs import MODEL_PIN, catch_up, state_on_disk, stream_deliveries
@@ -43,13 +43,13 @@ class RunningTotals(KeyedTable):
         The batch's number is committed with the totals, so a replay of it is recognised.
         """
         # A replay is computed too, since a stream saves its own state only if a batch is read.
-        amounts = materialize(amounts, "amounts")
-        if self.exists():
-            if batch_id <= self.note("batch_id", -1):
-                return
-            amounts = self.lookup(amounts).unionByName(amounts)
-        totals = amounts.groupBy(self.key).agg(F.sum(self._count).alias(self._count))
-        self.apply(totals.withColumn(DELETED, F.col(self._count) == 0), batch_id=batch_id)
+        with materialized(amounts) as parts:
+            if self.exists():
+                if batch_id <= self.note("batch_id", -1):
+                    return
+                parts = self.lookup(parts).unionByName(parts)
+            totals = parts.groupBy(self.key).agg(F.sum(self._count).alias(self._count))
+            self.apply(totals.withColumn(DELETED, F.col(self._count) == 0), batch_id=batch_id)
 
 
 def update_topic_report(
@@ -104,10 +104,10 @@ def update_current_tag_counts(
         return questions_per_tag(questions(states, tables.post_types()))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        news = posts.news_in(batch)
-        taken_back = count_tags(posts.lookup(news)).withColumn("questions", -F.col("questions"))
-        counts.add(count_tags(news).unionByName(taken_back), batch_id)
-        posts.apply(news)
+        with posts.news_in(batch) as news:
+            taken_back = count_tags(posts.lookup(news)).withColumn("questions", -F.col("questions"))
+            counts.add(count_tags(news).unionByName(taken_back), batch_id)
+            posts.apply(news)
 
     if not counts.exists():
         posts.start_from(tables.posts())
