@@ -16,6 +16,7 @@ from tests.llm.test_secret_scan import shaped
 from tests.support.compare import in_order, rows_of
 from tests.support.tables import read_table
 from topicloom.llm import queries, queries_sql
+from topicloom.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -78,7 +79,7 @@ def test_secrets_are_counted_hashed_and_listed(spark, sample_data, docs):
         assert [span for span in row.spans.split(",") if span[:5] not in ("", "novel")] == listed
 
 
-def test_each_licence_line_is_named(spark, sample_data, docs):
+def test_the_command_line_stores_the_name_of_each_licence_line(spark, sample_data, docs, at):
     lines = {
         "MIT": "under the MIT License",
         "Apache-2.0": "under the Apache License, Version 2.0",
@@ -87,7 +88,8 @@ def test_each_licence_line_is_named(spark, sample_data, docs):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
     }
     expected = {(n, name) for n in docs for name, line in lines.items() if line in docs[n]["text"]}
-    found = queries.document_licenses(spark, sample_data)
+    main(["licenses", sample_data, at("licenses")])
+    found = spark.read.parquet(at("licenses"))
     assert set(rows_of(found, "doc_id", "license")) == expected
 
 

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence: its ``terms``, its standard ``notice`` or a short ``statement``."""
+    """A licence's wording: its ``terms``, ``notice``, a ``statement`` or its SPDX ``tag``."""
 
     license: str
     form: str
@@ -149,4 +149,8 @@ TEMPLATES = (
     *(Template(license_id, "terms", text) for license_id, text in _TERMS.items()),
     *(Template(license_id, "notice", text) for license_id, text in _NOTICES.items()),
     *(Template(license_id, "statement", text) for license_id, text in _STATEMENTS),
+    *(
+        Template(license_id, "tag", f"SPDX-License-Identifier: {license_id}")
+        for license_id in _TERMS | _NOTICES | dict(_STATEMENTS)
+    ),
 )
