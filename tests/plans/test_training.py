@@ -3,15 +3,24 @@ from functools import partial
 
 import pytest
 
-from tests.support import corpus
-from tests.support.compare import rows_of
+from tests.support import corpus, plain
+from tests.support.compare import in_order, rows_of
 from tests.support.faults import stopped_at
+from tests.support.query_plans import shuffled_columns
 from tests.support.tables import delivered, post, write_file, write_tables
 from topicloom import schemas
 from topicloom.model.settings import ModelSettings
 from topicloom.model.store import ModelStore
+from topicloom.operators.distribution import expand_copies
+from topicloom.operators.examples import by_tag
 from topicloom.plans.evaluation import evaluate_holdout
-from topicloom.plans.training import retrain_and_promote, search_penalty, train_topic_model
+from topicloom.plans.training import (
+    merged_examples,
+    retrain_and_promote,
+    search_penalty,
+    train_topic_model,
+)
+from topicloom.sources.tables import Tables
 
 BRIEF = ModelSettings(penalty=0.01, max_iterations=10)
 
@@ -72,6 +81,19 @@ def test_without_test_rows_there_are_no_metrics_but_still_a_choice(spark, retrai
     assert retrain([]) == [("candidate", 0, 0, False), ("current", 0, 0, True)]
 
 
+def test_retraining_reads_each_newest_question_once_and_shuffles_no_answer(
+    spark, configure, odd_data
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables, site = Tables(spark, odd_data), plain.Site(odd_data)
+    examples = merged_examples(tables.posts(), tables.deliveries(), tables.post_types())
+    with_text = [columns for columns in shuffled_columns(examples) if columns & {"body", "text"}]
+    # Rows still have their type until the questions have been picked.
+    assert with_text and not any("posttypeid" in columns for columns in with_text)
+    expected = site.training_rows(site.newest_posts().values())
+    assert rows_of(expand_copies(by_tag(examples))) == in_order(expected)
+
+
 def test_a_better_candidate_takes_over_but_not_before_its_promotion(retrain, store):
     days = [2] * 12 + [3] * 3
     new_topic = [delivered(n, post(n, "yarn wool", "<knitting>"), on) for n, on in enumerate(days)]

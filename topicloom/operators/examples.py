@@ -16,13 +16,16 @@ from topicloom.operators.distribution import count_copies
 from topicloom.operators.posts import count_post_copies
 
 
-def question_examples(questions: DataFrame) -> DataFrame:
-    """The examples of questions that have a ``body`` and ``tags``. Rows of one id are copies."""
-    tags = F.col("tags")
+def question_examples(questions: DataFrame, count_repeats: bool = True) -> DataFrame:
+    """The examples of questions that have a ``body`` and ``tags``.
+
+    Rows of one id are copies of each other. Without ``count_repeats`` they count as one.
+    """
+    tags, rows = F.col("tags"), F.col("copies") if count_repeats else F.lit(1).cast("long")
 
     def label(tag: Column) -> Column:
         occurrences = F.size(tags) - F.size(F.array_remove(tags, tag))
-        return F.struct(tag.alias("tag"), (occurrences * F.col("copies")).alias("copies"))
+        return F.struct(tag.alias("tag"), (occurrences * rows).alias("copies"))
 
     counted = count_post_copies(questions, "body", "tags").withColumn("tags", parse_tags(tags))
     labels = F.transform(F.sort_array(F.array_distinct(tags)), label)

@@ -165,7 +165,7 @@ def merged_examples(snapshot: DataFrame, deliveries: DataFrame, post_types: Data
     ranked = deliveries.select("id", *RECENCY)
     winners = materialize(superseding_states(ranked, snapshot_states(snapshot)), "winners")
     kept, delivered = (training_questions(posts, post_types) for posts in (snapshot, deliveries))
-    unchanged = question_examples(kept).join(winners, "id", "anti")
+    unchanged = question_examples(kept, count_repeats=False).join(winners, "id", "anti")
     return unchanged.union(question_examples(delivered.join(winners, "row_id", "semi")))
 
 
