@@ -1,6 +1,6 @@
 """Ranks and totals that never bring an unbounded number of rows into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,13 +38,18 @@ def top_per_group(rows: DataFrame, group: str, order: Order, count: int) -> Data
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order: Order,
+    name: str,
+    store: Callable[[DataFrame, str], DataFrame] = materialize,
+) -> DataFrame:
     """Number any amount of rows from 0 in a total ``order``.
 
-    Every task numbers one sorted range, and each range is then shifted by the size of those
-    before it. The table of shifts has one row per task.
+    Every task numbers one sorted range. The ranges are kept by ``store``, and each is then shifted
+    by the size of those before it. The table of shifts has one row per task.
     """
-    ranges = materialize(
+    ranges = store(
         rows.orderBy(*order).withColumns(
             {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
         ),
