@@ -15,6 +15,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -207,8 +208,7 @@ def fit_ngram_model(
     texts = id_and_text(docs.select(F.lit(0), text_col).toDF("id", "text"), "id", "text")
     with workspace(spark) as scratch:
         chunks = text_chunks(texts, settings.chunk_bytes, scratch)
-        totals = stage(word_counts(chunks), "word-counts", scratch)
-        vocabulary = stage(_numbered_words(totals), "words", scratch)
+        vocabulary = _numbered_words(chunks, scratch)
         model = _unigram_model(storage.qualified(folder), settings, chunks, vocabulary)
         resolved = with_dictionaries(chunks, vocabulary.select("word", "slot", "id"), scratch)
         followers = stage(_write_shards(resolved, model), "followers", scratch)
@@ -219,9 +219,11 @@ def fit_ngram_model(
     return NgramModel.load(spark, folder)
 
 
-def _numbered_words(totals: DataFrame) -> DataFrame:
-    numbered = number_rows(totals, [F.desc("count"), "word"], "id")
-    return numbered.withColumn("id", F.col("id") + FIRST_WORD)
+def _numbered_words(chunks: DataFrame, folder: str) -> DataFrame:
+    keep = partial(stage, folder=folder)
+    totals = keep(word_counts(chunks), "word-counts")
+    numbered = number_rows(totals, [F.desc("count"), "word"], "id", keep)
+    return keep(numbered.withColumn("id", F.col("id") + FIRST_WORD), "words")
 
 
 def _unigram_model(
