@@ -23,7 +23,7 @@ def encode(values: np.ndarray) -> bytes:
     count, largest = len(values), int(values.max(initial=0))
     width = min(max((largest // max(count, 1)).bit_length() - 1, 0), _WIDEST)
     digits = values.astype("<u8").view(np.uint8).reshape(count, 8)
-    low = np.unpackbits(digits, axis=1, bitorder="little")[:, :width]
+    low = np.unpackbits(digits, axis=1, count=width, bitorder="little")
     high = np.zeros(count + (largest >> width) + 1, bool)
     high[(values >> width) + np.arange(count)] = True
     low_bytes, high_bytes = (np.packbits(bits, bitorder="little").tobytes() for bits in (low, high))

@@ -30,7 +30,10 @@ def map_batches(
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, layout) for columns in function(batches))
+        for columns in function(batches):
+            yield pa.RecordBatch.from_pydict(columns, layout)
+        # A worker outlives its task, and would keep Arrow's freed memory while it waits.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
