@@ -8,11 +8,6 @@ from functools import cached_property
 
 import numpy as np
 
-from topicloom.llm.arrays import bounds_of
-
-_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-# Entry 8 * byte + n is the position of that byte's set bit number n.
-_SET_BIT = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8).ravel()
 _HEADER = np.dtype([("count", "<i8"), ("width", "<i8")])
 # Low bits are read by one 64-bit load, which may start up to 7 bits early.
 _WIDEST = 56
@@ -36,7 +31,7 @@ class EliasFano:
     def __init__(self, encoded: np.ndarray):
         self._count, self._width = np.frombuffer(encoded, _HEADER, 1).item()
         low_bytes = (self._count * self._width + 7) // 8
-        self._low = np.ndarray(low_bytes + 1, "<i8", encoded, _HEADER.itemsize, strides=1)
+        self._low = np.ndarray(low_bytes + 1, "V8", encoded, _HEADER.itemsize, strides=1)
         self._high = encoded[_HEADER.itemsize + low_bytes + 8 :]
 
     def __len__(self) -> int:
@@ -44,52 +39,43 @@ class EliasFano:
 
     def at(self, places: np.ndarray) -> np.ndarray:
         """The values at these places."""
-        return (self._ones.select(places) - places) << self._width | self._low_at(places)
+        return (self._ones.take(places) - places) << self._width | self._low_at(places)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first entry that is not below each value, and whether it is equal.
 
         The high bits lead straight to a bucket, whose low bits are then bisected.
         """
-        last_bucket = self._zeros.count - 1
+        last_bucket = len(self._zeros) - 1
         high, low = values >> self._width, values & ((1 << self._width) - 1)
         bucket = np.minimum(high, last_bucket)
-        ends = self._zeros.select(bucket) - bucket
-        firsts = np.where(bucket > 0, self._zeros.select(np.maximum(bucket - 1, 0)) - bucket + 1, 0)
+        ends = self._zeros.take(bucket) - bucket
+        firsts = np.where(bucket > 0, self._zeros.take(np.maximum(bucket - 1, 0)) - bucket + 1, 0)
         firsts[high > last_bucket] = self._count
 
-        equal = np.zeros(len(values), bool)
         pending = np.flatnonzero(firsts < ends)
+        first, size, wanted = (column.take(pending) for column in (firsts, ends - firsts, low))
         while len(pending):
-            first, end = firsts[pending], ends[pending]
-            middle = (first + end) >> 1
-            excess = self._low_at(middle) - low[pending]
-            equal[pending[excess == 0]] = True
-            firsts[pending] = first = np.where(excess < 0, middle + 1, first)
-            ends[pending] = end = np.where(excess < 0, end, middle)
-            pending = pending[first < end]
-        return firsts, equal
+            half = size >> 1
+            first += (self._low_at(first + half) < wanted) * (size - half)
+            firsts[pending] = first
+            left = np.flatnonzero(half > 0)
+            pending, first, size, wanted = (c.take(left) for c in (pending, first, half, wanted))
+        return firsts, (firsts < ends) & (self._low_at(firsts) == low)
 
     def _low_at(self, places: np.ndarray) -> np.ndarray:
         bit = places * self._width
-        return (self._low[bit >> 3] >> (bit & 7)) & ((1 << self._width) - 1)
+        return (self._low[bit >> 3].view("<i8") >> (bit & 7)) & ((1 << self._width) - 1)
 
     @cached_property
-    def _ones(self) -> "_SetBits":
-        return _SetBits(self._high)
+    def _ones(self) -> np.ndarray:
+        return _select_index(self._high)
 
     @cached_property
-    def _zeros(self) -> "_SetBits":
-        return _SetBits(~self._high)
-
-
-class _SetBits:
-    """Finds the n-th set bit from the running count of set bits by byte."""
+    def _zeros(self) -> np.ndarray:
+        return _select_index(~self._high)
 
-    def __init__(self, bits: np.ndarray):
-        self._bits, self._before = bits, bounds_of(np.bitwise_count(bits))
-        self.count = int(self._before[-1])
 
-    def select(self, ranks: np.ndarray) -> np.ndarray:
-        byte = np.searchsorted(self._before, ranks, side="right") - 1
-        return 8 * byte + _SET_BIT[8 * self._bits[byte].astype(int) + ranks - self._before[byte]]
+def _select_index(bits: np.ndarray) -> np.ndarray:
+    """The position of each set bit. Making it takes one pass, so it is not stored."""
+    return np.flatnonzero(np.unpackbits(bits, bitorder="little").view(bool)).astype(np.uint32)

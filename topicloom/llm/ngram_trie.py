@@ -18,6 +18,9 @@ from topicloom.llm import elias_fano
 from topicloom.llm.arrays import bounds_of, run_heads
 from topicloom.llm.elias_fano import EliasFano
 
+# The working arrays for this many n-grams stay in the processor's caches.
+_NGRAMS_PER_WALK = 2**14
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -113,6 +116,11 @@ class NgramTrie:
         First comes the probability of the second word. For each further word there follow the
         back-off weight of its context and its probability.
         """
+        cuts = range(_NGRAMS_PER_WALK, len(ngrams[0]), _NGRAMS_PER_WALK)
+        walks = map(self._walk, zip(*(np.split(words, cuts) for words in ngrams)))
+        return [np.concatenate(codes) for codes in zip(*walks)]
+
+    def _walk(self, ngrams: Sequence[np.ndarray]) -> list[np.ndarray]:
         places, equal = self._roots.successor(ngrams[0].astype(np.int64))
         alive, nodes, codes = np.flatnonzero(equal), places[equal], []
 
