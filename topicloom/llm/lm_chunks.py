@@ -5,7 +5,7 @@ a frequent word is no hotter than any other. Words and n-grams travel as one par
 to each part of the vocabulary or shard of the model.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -85,6 +85,30 @@ def word_counts(chunks: DataFrame) -> DataFrame:
     return map_groups(parcels, ["part"], add, "word string, slot int, count long")
 
 
+def common_pair_counts(chunks: DataFrame, common_words: list[str]) -> DataFrame:
+    """``cell, count`` of the ``common_pairs``, given the words with the first ids in order."""
+    common_ids = FIRST_WORD + len(common_words)
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        wanted, totals = pa.array(common_words, pa.string()), np.zeros(common_ids**2, np.int64)
+        for row in records_of(batches):
+            ranks = pc.index_in(_words_of(row), wanted).fill_null(len(wanted)).to_numpy()
+            chunk = Chunk(*unpack_columns(row["tokens"]), [FIRST_WORD + ranks])
+            _, cells = common_pairs(chunk.ngrams(2), common_ids)
+            totals += np.bincount(cells, minlength=len(totals))
+        yield {"cell": np.flatnonzero(totals), "count": totals[totals > 0]}
+
+    counts = map_batches(chunks.select("words", "tokens"), count, "cell long, count long")
+    return counts.groupBy("cell").agg(F.sum("count").alias("count"))
+
+
+def common_pairs(ngrams: Sequence[np.ndarray], common_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that start with two ids below ``common_ids``, and their cells in that square."""
+    first, second = ngrams[:2]
+    places = np.flatnonzero(np.maximum(first, second) < common_ids)
+    return places, first[places] * common_ids + second[places]
+
+
 def with_dictionaries(chunks: DataFrame, vocabulary: DataFrame, folder: str) -> DataFrame:
     """Give each chunk a ``dictionary``: its words' values in the vocabulary's further columns."""
     values = [name for name in vocabulary.columns if name not in ("word", "slot")]
@@ -143,13 +167,17 @@ class Chunk:
 class Routing:
     """The distinct n-grams of a chunk, ordered by the shard that their first two words pick.
 
-    ``places`` tells where each of the chunk's n-grams is in that order.
+    The n-grams of ``common_pairs`` are salted with their third word, if they have one, and so
+    go to all shards. ``places`` tells where each of the chunk's n-grams is in the new order.
     """
 
-    def __init__(self, ngrams: list[np.ndarray], shards: int):
+    def __init__(self, ngrams: list[np.ndarray], shards: int, common_ids: int):
         distinct, places = distinct_rows(ngrams)
-        pair = distinct[0].astype(np.uint64) << 32 ^ distinct[1].astype(np.uint64)
-        shard = ((scramble(pair) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+        key = scramble(distinct[0].astype(np.uint64) << 32 ^ distinct[1].astype(np.uint64))
+        if len(distinct) > 2:
+            common, _ = common_pairs(distinct, common_ids)
+            key[common] = scramble(key[common] + distinct[2][common].astype(np.uint64))
+        shard = ((key >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
         order = np.argsort(shard, kind="stable")
         moved_to = np.empty(len(order), np.int32)
         moved_to[order] = np.arange(len(order), dtype=np.int32)
@@ -183,7 +211,7 @@ def _word_parcels(chunks: DataFrame, parts: int) -> DataFrame:
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for row in records_of(batches):
-            words = _split(pa.chunked_array([[row["words"]]])).flatten()
+            words = _words_of(row)
             part, (counts,) = _slots(words) * parts >> _SLOT_BITS, unpack_columns(row["counts"])
             bounds = [*np.flatnonzero(run_heads(part)), len(words)]
             yield {
@@ -197,6 +225,10 @@ def _word_parcels(chunks: DataFrame, parts: int) -> DataFrame:
     return map_batches(listed, cut, "chunk long, part long, words string, counts binary")
 
 
+def _words_of(chunk: dict) -> pa.Array:
+    return _split(pa.chunked_array([[chunk["words"]]])).flatten()
+
+
 def _slots(words: pa.Array) -> np.ndarray:
     return (spaced_words(words).hashes >> (64 - _SLOT_BITS)).astype(np.int64)
 

@@ -9,12 +9,15 @@ Every n-gram of the training texts is kept, so the model grows with the corpus a
 broadcast. It is cut by the first two words into shards of bounded size, each a memory-mapped
 Elias-Fano trie on shared storage. To score, n-grams are sent to their shards, and the codes of
 their probabilities are sent back.
+
+Only a pair of two common words, such as "of the", can start more n-grams than a shard should hold.
+Those n-grams are spread over all shards, and the totals of such pairs are kept in a small table.
 """
 
 import json
 import math
-from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -39,6 +42,8 @@ from topicloom.llm.lm_chunks import (
     FIRST_WORD,
     Chunk,
     Routing,
+    common_pair_counts,
+    common_pairs,
     open_parcel,
     text_chunks,
     with_dictionaries,
@@ -58,13 +63,19 @@ _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The model's ``order`` and ``discount``, the ``bits`` per stored value, and task sizes."""
+    """The model's ``order`` and ``discount``, the ``bits`` per stored value, and task sizes.
+
+    A word is common if it occurs more than ``shard_tokens`` times and is among the
+    ``max_common_words`` most frequent. Every task gets a table of that number squared. None of the
+    sizes changes a score.
+    """
 
     order: int = 3
     discount: float = 0.75
     bits: int = 8
     shard_tokens: int = 1_200_000
     chunk_bytes: int = 10 * 2**20
+    max_common_words: int = 1024
 
     def __post_init__(self):
         if self.order < 2 or not 0 < self.discount < 1 or not 2 <= self.bits <= 16:
@@ -77,6 +88,8 @@ class NgramModel:
 
     Words are numbered by falling count, so ``count_steps``, the first id with each count, gives
     the count of any id. ``n`` tokens have fewer than ``sqrt(2n)`` different counts.
+
+    ``pair_counts`` and ``pair_followers`` have a cell for each pair of ids below ``common_ids``.
     """
 
     folder: str
@@ -84,6 +97,9 @@ class NgramModel:
     train_tokens: int
     distinct_tokens: int
     count_steps: list[tuple[int, int]]
+    common_ids: int
+    pair_counts: Sequence[int]
+    pair_followers: Sequence[int] = ()
     first_words: int = 0
 
     @classmethod
@@ -129,6 +145,16 @@ class NgramModel:
         first_ids, counts = np.array(self.count_steps).T
         return counts[np.searchsorted(first_ids, ids, side="right") - 1]
 
+    def totals(self, prefixes: Sequence[np.ndarray], in_shard: np.ndarray) -> np.ndarray:
+        """How often these starts of n-grams occurred in training, given one shard's counts."""
+        if len(prefixes) == 1:
+            return self.counts(prefixes[0])
+        totals = in_shard.copy()
+        if len(prefixes) == 2:
+            common, cells = common_pairs(prefixes, self.common_ids)
+            totals[common] = np.array(self.pair_counts)[cells]
+        return totals
+
     @property
     def quantiser(self) -> Quantiser:
         rarest = (1 - self.settings.discount) * self.settings.discount / (self.train_tokens + 1)
@@ -137,7 +163,7 @@ class NgramModel:
     def _requests(self, batches: Batches) -> Iterator[Columns]:
         for row in records_of(batches):
             ngrams = Chunk.unpack(row["tokens"], row["dictionary"]).ngrams(self.settings.order)
-            parcels = Routing(ngrams, self.shards).parcels()
+            parcels = Routing(ngrams, self.shards, self.common_ids).parcels()
             yield {"chunk": [row["chunk"]] * len(parcels["shard"]), **parcels}
 
     def _answers(self, batches: Batches) -> Iterator[Columns]:
@@ -155,9 +181,12 @@ class NgramModel:
         (row,) = rows.to_pylist()
         chunk = Chunk.unpack(row["tokens"], row["dictionary"])
         ngrams = chunk.ngrams(self.settings.order)
-        places = Routing(ngrams, self.shards).places
+        places = Routing(ngrams, self.shards, self.common_ids).places
         parts = map(unpack_columns, answers.sort_by("shard")["codes"].to_pylist())
         codes = [np.concatenate(column)[places] for column in zip(*parts)]
+        common, cells = common_pairs(ngrams, self.common_ids)
+        for column, by_cell in zip(codes, self._pair_codes()):
+            column[common] = by_cell[cells]
 
         firsts = bounds_of(chunk.lengths + 1)[:-1]
         counts = self.counts(ngrams[1])
@@ -171,6 +200,16 @@ class NgramModel:
             "score": np.add.reduceat(np.log10(self._interpolate(chunk, codes, lower)), firsts),
         }
 
+    def _pair_codes(self) -> np.ndarray:
+        """The coded probability and back-off weight of each common pair, which no shard knows."""
+        counts, followers = np.array([self.pair_counts, self.pair_followers])
+        seen, discount = np.flatnonzero(counts), self.settings.discount
+        probabilities = (counts[seen] - discount) / self.counts(seen // self.common_ids)
+        backoffs = discount * followers[seen] / counts[seen]
+        codes = np.zeros((2, len(counts)), self.quantiser.dtype)
+        codes[:, seen] = self.quantiser.encode(np.array([probabilities, backoffs]))
+        return codes
+
     def _word_backoffs(self, chunk: Chunk, counts: np.ndarray) -> np.ndarray:
         """The back-off weight of the one word, or the beginning, before each token."""
         starts = bounds_of(chunk.lengths)[:-1]
@@ -209,13 +248,11 @@ def fit_ngram_model(
     with workspace(spark) as scratch:
         chunks = text_chunks(texts, settings.chunk_bytes, scratch)
         vocabulary = _numbered_words(chunks, scratch)
-        model = _unigram_model(storage.qualified(folder), settings, chunks, vocabulary)
+        model = _counted_model(storage.qualified(folder), settings, chunks, vocabulary)
         resolved = with_dictionaries(chunks, vocabulary.select("word", "slot", "id"), scratch)
         followers = stage(_write_shards(resolved, model), "followers", scratch)
-        store(vocabulary.join(followers, "id"), join(folder, _VOCABULARY))
-        (first_words,) = followers.where(F.col("id") == BEGIN).agg(F.sum("followers")).first()
-    description = asdict(model) | {"first_words": first_words or 0}
-    storage.write_text(join(folder, _DESCRIPTION), json.dumps(description))
+        model = _with_followers(model, vocabulary, followers)
+    storage.write_text(join(folder, _DESCRIPTION), json.dumps(asdict(model)))
     return NgramModel.load(spark, folder)
 
 
@@ -226,47 +263,84 @@ def _numbered_words(chunks: DataFrame, folder: str) -> DataFrame:
     return keep(numbered.withColumn("id", F.col("id") + FIRST_WORD), "words")
 
 
-def _unigram_model(
+def _counted_model(
     folder: str, settings: NgramSettings, chunks: DataFrame, vocabulary: DataFrame
 ) -> NgramModel:
+    """A model with the counts that all shards need: those of words and of common pairs."""
     texts = chunks.agg(F.sum(F.size("doc_ids"))).first()[0] or 0
     steps = vocabulary.groupBy("count").agg(F.min("id"), F.count("*")).collect()
+    frequent = vocabulary.where(F.col("count") > settings.shard_tokens).orderBy("id")
+    common = [row.word for row in frequent.take(settings.max_common_words)]
+    common_ids = FIRST_WORD + len(common)
     return NgramModel(
         folder,
         settings,
         train_tokens=texts + sum(count * words for count, _, words in steps),
         distinct_tokens=bool(texts) + sum(words for _, _, words in steps),
         count_steps=[(BEGIN, texts), (BEYOND, 0), *sorted((id_, n) for n, id_, _ in steps)],
+        common_ids=common_ids,
+        pair_counts=_pair_table(common_pair_counts(chunks, common), common_ids),
     )
 
 
+def _with_followers(model: NgramModel, vocabulary: DataFrame, followers: DataFrame) -> NgramModel:
+    """Store the followers of words in the vocabulary, and give the model the others."""
+    cell = F.col("cell")
+    # A common pair is one more follower of its first word, in however many shards it lies.
+    of_words = followers.groupBy("id").agg(
+        F.sum(F.when(cell.isNull(), F.col("followers")).otherwise(1)).alias("followers")
+    )
+    store(vocabulary.join(of_words, "id"), join(model.folder, _VOCABULARY))
+    (first_words,) = of_words.where(F.col("id") == BEGIN).agg(F.sum("followers")).first()
+    of_pairs = followers.where(cell.isNotNull()).select("cell", "followers")
+    return replace(
+        model, pair_followers=_pair_table(of_pairs, model.common_ids), first_words=first_words or 0
+    )
+
+
+def _pair_table(by_cell: DataFrame, common_ids: int) -> list[int]:
+    values = dict(by_cell.collect())
+    return [values.get(cell, 0) for cell in range(common_ids**2)]
+
+
 def _write_shards(chunks: DataFrame, model: NgramModel) -> DataFrame:
-    """Write every shard's trie, giving ``id, followers`` for the words and the beginning."""
+    """Write every shard's trie, giving the sums of their ``_followers``."""
     settings = model.settings
 
     def count_ngrams(batches: Batches) -> Iterator[Columns]:
         for row in records_of(batches):
             ngrams = Chunk.unpack(row["tokens"], row["dictionary"]).ngrams(settings.order)
-            routing = Routing(ngrams, model.shards)
+            routing = Routing(ngrams, model.shards, model.common_ids)
             yield routing.parcels(np.bincount(routing.places))
 
     def build(batches: Batches) -> Iterator[Columns]:
         for shard, rows in groupby(records_of(batches), itemgetter("shard")):
             *ngrams, counts = _add_up((open_parcel(row["parcel"]) for row in rows), settings)
-            trie = build_trie(ngrams, counts, model.counts, settings.discount, model.quantiser)
+            trie = build_trie(ngrams, counts, model.totals, settings.discount, model.quantiser)
             with task_files.create(model.shard_file(shard)) as file:
                 file.write(trie)
-            pairs = run_heads(ngrams[0]) | run_heads(ngrams[1])
-            ids, followers = np.unique(ngrams[0][pairs], return_counts=True)
-            yield {"id": ids, "followers": followers}
+            yield from _followers(ngrams, model.common_ids)
 
     # An empty parcel for each shard makes sure that all files exist.
     nothing = pack_columns(*[np.empty(0, int)] * (settings.order + 1))
     blanks = chunks.sparkSession.range(model.shards).select(F.col("id").cast("int"), F.lit(nothing))
     parcels = map_batches(chunks, count_ngrams, "shard int, parcel binary").union(blanks)
     by_shard = parcels.repartition(model.shards, "shard").sortWithinPartitions("shard")
-    followers = map_batches(by_shard, build, "id long, followers long")
-    return followers.groupBy("id").agg(F.sum("followers").alias("followers"))
+    followers = map_batches(by_shard, build, "id long, cell long, followers long")
+    return followers.groupBy("id", "cell").agg(F.sum("followers").alias("followers"))
+
+
+def _followers(ngrams: list[np.ndarray], common_ids: int) -> Iterator[Columns]:
+    """The different tokens after each common pair, by ``cell``, and otherwise after each ``id``."""
+    common, cells = common_pairs(ngrams, common_ids)
+    triples = np.any([run_heads(words) for words in ngrams[:3]], axis=0)
+    cells, followers = np.unique(cells[triples[common]], return_counts=True)
+    yield {"id": cells // common_ids, "cell": cells, "followers": followers}
+
+    pairs = run_heads(ngrams[0]) | run_heads(ngrams[1])
+    pairs[common] = False
+    ids, followers = np.unique(ngrams[0][pairs], return_counts=True)
+    yield {"id": ids, "cell": pa.nulls(len(ids), pa.int64()), "followers": followers}
 
 
 def _add_up(parcels: Iterator[list[np.ndarray]], settings: NgramSettings) -> list[np.ndarray]:

@@ -48,23 +48,27 @@ class Quantiser:
 def build_trie(
     ngrams: Sequence[np.ndarray],
     counts: np.ndarray,
-    word_counts: Callable[[np.ndarray], np.ndarray],
+    totals: Callable[[Sequence[np.ndarray], np.ndarray], np.ndarray],
     discount: float,
     quantiser: Quantiser,
 ) -> bytes:
     """Encode sorted distinct n-grams, given as one column of word ids per position.
 
-    Shorter n-grams are counted as the prefixes of these. All n-grams that start with the same two
-    words must be here. Those of one first word needn't, so ``word_counts`` gives its total.
+    Shorter n-grams are counted as the prefixes of these. Other shards may have the same prefix,
+    so ``totals`` turns prefixes and their counts here into their counts in the whole model.
     """
+
+    def counted(nodes: np.ndarray, depth: int) -> np.ndarray:
+        return totals([words[nodes] for words in ngrams[:depth]], np.add.reduceat(counts, nodes))
+
     heads = run_heads(ngrams[0])
     contexts = np.flatnonzero(heads)
-    context_counts = word_counts(ngrams[0][contexts])
+    context_counts = counted(contexts, 1)
     parts = [elias_fano.encode(ngrams[0][contexts])]
     for depth, words in enumerate(ngrams[1:], start=2):
         heads |= run_heads(words)
         nodes = np.flatnonzero(heads)
-        node_counts = np.add.reduceat(counts, nodes)
+        node_counts = counted(nodes, depth)
         pointers = np.searchsorted(nodes, np.append(contexts, len(words)))
         children = np.diff(pointers)
         raised = words[nodes] + np.repeat(bounds_of(words[nodes[pointers[1:] - 1]])[:-1], children)
