@@ -6,9 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.operators.distribution import split_by_bloom_filter
 from topicloom.sources.scratch import application_folder
 from topicloom.sources.storage import Storage, join, unique_name
 
+# A group of up to this many rows burdens no task.
+HOT_GROUP_ROWS = 1000
+# Any other group holds less than a 256th of all rows, and is left to adaptive execution.
+MAX_HOT_GROUPS = 256
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -24,6 +30,21 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def one_text_per_id(texts: DataFrame) -> DataFrame:
+    """Reduce the rows of each ``doc_id`` to their greatest ``text``, shuffling few others."""
+    repeated = stage(texts.groupBy("doc_id").count().where(F.col("count") > 1), "repeated-ids")
+    if repeated.isEmpty():
+        return texts
+    suspects, others = split_by_bloom_filter(texts, repeated, "doc_id")
+    return others.union(stage(suspects.groupBy("doc_id").agg(F.max("text").alias("text")), "texts"))
+
+
+def in_hot_group(groups: DataFrame, key: Column, size_col: str = "count") -> Column:
+    """Whether ``key`` is that of one of the largest ``groups``, a stored table of their sizes."""
+    large = groups.where(F.col(size_col) > HOT_GROUP_ROWS).orderBy(F.desc(size_col))
+    return key.isin([value for (value,) in large.select(key).take(MAX_HOT_GROUPS)])
+
+
 def without_ids(docs: DataFrame, id_col: str, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose id is no ``doc_id`` of ``unwanted``."""
     ids = stage(unwanted.select("doc_id"), "unwanted")
