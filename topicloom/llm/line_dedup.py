@@ -8,6 +8,7 @@ within a group however large it is.
 
 There are about two variants per word, so two lossless steps come first: copies of a line are
 reduced to the earliest, and a line that shares no segment with any other needs no variants.
+Groups are counted before they are joined, and the largest are salted.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicloom.llm.frames import stage, workspace
+from topicloom.llm.frames import in_hot_group, stage, workspace
+from topicloom.operators.distribution import salted_join
 
 _PADDING = " \t\r\f\v"
 
@@ -98,13 +100,16 @@ def repeated_lines(
             F.first("segments").alias("segments"),
         )
         firsts = stage(distinct, "first-lines", folder)
+        copied = firsts.where(F.col("copies") > 1)
+        is_hot = in_hot_group(copied, F.col("digest"), "copies")
         repeats = (
-            lines.join(firsts.where(F.col("copies") > 1), "digest")
+            salted_join(lines, copied, ["digest"], is_hot, part_by=["place"])
             .where(F.col("earlier") < F.col("place"))
             .select("place", "earlier", F.lit(0).alias("edits"))
         )
         if match.max_edits:
-            suspects = stage(_with_units(_suspects(firsts), texts, match), "suspects", folder)
+            numbers = _suspects(firsts, folder)
+            suspects = stage(_with_units(numbers, texts, match), "suspects", folder)
             repeats = repeats.union(_near_repeats(suspects, match.max_edits, folder))
         flat = repeats.select("place.*", "earlier.*", "edits")
         names = ["doc_id", "line_no", "earlier_doc_id", "earlier_line_no", "edits"]
@@ -166,16 +171,22 @@ def _segment_keys(units: Column, max_edits: int) -> Column:
     return F.array_distinct(F.array(keys))
 
 
-def _suspects(firsts: DataFrame) -> DataFrame:
+def _suspects(firsts: DataFrame, folder: str) -> DataFrame:
     """By document, the numbers of the distinct lines that share a segment with another."""
-    keyed = _with_shared_key(firsts.select("earlier.*", F.explode("segments").alias("key")))
-    return keyed.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
+    keyed = firsts.select("earlier.*", F.explode("segments").alias("key"))
+    sharing = _with_shared_key(keyed, folder)
+    return sharing.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
 
 
-def _with_shared_key(keyed: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is not theirs alone. Adaptive execution splits a hot key's rows."""
-    shared = keyed.groupBy("key").count().where(F.col("count") > 1).select("key")
-    return keyed.join(shared.hint("rebalance").hint("shuffle_hash"), "key", "semi")
+def _with_shared_key(keyed: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``key`` is not theirs alone."""
+    shared = stage(keyed.groupBy("key").count().where(F.col("count") > 1), "shared-keys", folder)
+    return _join_by_key(keyed, shared, "semi")
+
+
+def _join_by_key(keyed: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    is_hot = in_hot_group(groups, F.col("key"))
+    return salted_join(keyed, groups.hint("shuffle_hash"), ["key"], is_hot, how, keyed.columns)
 
 
 def _with_units(suspects: DataFrame, texts: DataFrame, match: LineMatch) -> DataFrame:
@@ -193,17 +204,19 @@ def _with_units(suspects: DataFrame, texts: DataFrame, match: LineMatch) -> Data
 
 def _near_repeats(suspects: DataFrame, max_edits: int, folder: str) -> DataFrame:
     """``place, earlier, edits`` for the lines that have an earlier one within the bound."""
-    variants = stage(_with_shared_key(_variant_keys(suspects, max_edits)), "variants", folder)
-    earliest = variants.groupBy("key").agg(F.min("place").alias("earlier")).hint("rebalance")
-    pairs = variants.join(earliest, "key").where(F.col("earlier") < F.col("place"))
+    sharing = _with_shared_key(_variant_keys(suspects, max_edits), folder)
+    variants = stage(sharing, "variants", folder)
+    summary = F.min("place").alias("earlier"), F.count("*").alias("count")
+    earliest = stage(variants.groupBy("key").agg(*summary), "earliest", folder)
+    pairs = _join_by_key(variants, earliest).where(F.col("earlier") < F.col("place"))
     edits = edit_distance(F.col("units"), F.col("earlier_units"), max_edits)
-    measured = (
-        pairs.select("place", "earlier")
-        .distinct()
-        .join(suspects, "place")
-        .join(suspects.toDF("earlier", "earlier_units"), "earlier")
-        .select("place", "earlier", edits.alias("edits"))
-    )
+    measured = salted_join(
+        pairs.select("place", "earlier").distinct().join(suspects, "place"),
+        suspects.toDF("earlier", "earlier_units"),
+        ["earlier"],
+        in_hot_group(earliest, F.xxhash64("earlier")),
+        part_by=["place"],
+    ).select("place", "earlier", edits.alias("edits"))
     verified = F.min(F.when(F.col("edits") <= max_edits, F.struct("earlier", "edits")))
     matches = measured.groupBy("place").agg(verified.alias("match"))
     return matches.where(F.col("match").isNotNull()).select("place", "match.*")
