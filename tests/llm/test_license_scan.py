@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary
 from tests.support.compare import rows_of
 from topicloom.llm.alignment import GAP, MATCH, MISMATCH, banded_alignment
-from topicloom.llm.license_scan import TemplateIndex, scan_licenses, winnow
+from topicloom.llm.license_scan import TemplateIndex, read_templates, scan_licenses, winnow
 from topicloom.llm.license_templates import TEMPLATES, Template
 
 WORDS = vocabulary(500)
@@ -87,6 +87,18 @@ def test_each_place_in_each_row_is_reported(spark):
     ]
 
 
+def test_terms_from_a_folder_are_found_beside_the_built_in_ones(spark, tmp_path):
+    # The licence is made up for the test.
+    terms = " ".join(WORDS[:200])
+    (tmp_path / "House-1.0.txt").write_text(terms)
+    (tmp_path / "README.md").write_text("Not a licence")
+    own = read_templates(spark, str(tmp_path))
+    assert own == [Template("House-1.0", "terms", terms)]
+    docs = documents(spark, [" ".join(WORDS[50:200]), " ".join(MIT)])
+    found = scan_licenses(docs, [*TEMPLATES, *own])
+    assert rows_of(found, "license", "coverage") == [("House-1.0", 0.75), ("MIT", 1)]
+
+
 def test_a_tie_goes_to_the_earlier_template_and_no_documents_give_no_rows(spark):
     own = [Template(name, "statement", "for house use only") for name in ("B", "A")]
     docs = documents(spark, ["For house use only!"])

@@ -11,13 +11,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from topicloom.llm.alignment import Alignment, banded_alignment
 from topicloom.llm.frames import id_and_text
 from topicloom.llm.license_templates import TEMPLATES, Template
 from topicloom.llm.tasks import as_columns, map_slabs
 from topicloom.llm.words import plain_words
+from topicloom.sources.storage import Storage, join
 
 # Any run of GRAM_WORDS + WINDOW - 1 words of a template holds one of its fingerprints.
 GRAM_WORDS = 3
@@ -53,13 +54,23 @@ def scan_licenses(
 
     Null and empty texts give no rows. Null and repeated ids pass through.
     """
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"Scan for at most {MAX_TEMPLATE_BYTES:,} bytes of templates at a time")
+    _check_size(sum(len(template.text) for template in templates))
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates, min_coverage))
     texts = id_and_text(docs, id_col, text_col)
     return map_slabs(texts, lambda slab: as_columns(index.value.matches(slab)), _MATCHES)
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """The terms in each file ``<license>.txt`` of a folder, such as the texts of the SPDX list."""
+    storage = Storage(spark, folder)
+    names = storage.names(folder, "*.txt")
+    _check_size(sum(storage.size(join(folder, name)) for name in names))
+    return [
+        Template(name.removesuffix(".txt"), "terms", storage.read_text(join(folder, name)))
+        for name in names
+    ]
+
+
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
     """The places of the least hash in each window, the rightmost if there are several."""
     if not len(hashes):
@@ -149,3 +160,8 @@ class TemplateIndex:
             if not taken[alignment.start : alignment.end].any():
                 taken[alignment.start : alignment.end] = True
                 yield number, alignment
+
+
+def _check_size(template_bytes: int) -> None:
+    if template_bytes > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"Scan for at most {MAX_TEMPLATE_BYTES:,} bytes of templates at a time")
