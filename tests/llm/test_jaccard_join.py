@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary
 from tests.support.compare import rows_of
+from topicloom.llm import frames
 from topicloom.llm.components import connected_components
 from topicloom.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_classes
 from topicloom.llm.minhash import Banding, ngram_sets
@@ -37,7 +38,8 @@ def edited(chance, words, edits):
     return " ".join(chance.choice(WORDS) if at in changed else w for at, w in enumerate(words))
 
 
-def test_classes_and_links_equal_brute_force_when_hot_groups_are_tiled(spark):
+def test_classes_and_links_equal_brute_force_when_hot_groups_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(frames, "HOT_GROUP_ROWS", 10)
     chance = random.Random(0)
     hot, stream = prose(chance, WORDS, 120), [f"w{n}" for n in range(200)]
     texts = [edited(chance, hot, chance.randint(0, 3)) for _ in range(90)]
@@ -45,7 +47,7 @@ def test_classes_and_links_equal_brute_force_when_hot_groups_are_tiled(spark):
     texts += [" ".join(hot[:70] + prose(chance, WORDS, 40)) for _ in range(30)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "two words", "Two\n words", "words two"]
     chance.shuffle(texts)
-    docs = documents(spark, [*enumerate(texts), (3, texts[3]), (None, texts[4])])
+    docs = documents(spark, [*enumerate(texts), (3, texts[3]), (5, ""), (None, texts[4])])
     assert rows_of(jaccard_classes(docs, JaccardSettings(block_docs=16))) == brute_force(texts)
 
 

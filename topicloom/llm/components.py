@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicloom.llm.frames import stage
+from topicloom.operators.distribution import find_hot_keys, salted_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for each end of the edges ``one, other``.
 
     A component is named by its smallest node. The edges are read several times, so they should
-    be a stored table. Only aggregations and joins are used: no task holds a node's neighbours.
+    be a stored table. Only aggregations and salted joins are used: no task gets all edges of a hub.
     """
     merges = []
     for round_number in count():
@@ -33,9 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(later):
         roots = stage(_followed(merge, roots), "roots")
     # The first round keeps the smallest node of each component, so it is among these nodes.
-    names = roots.groupBy("target").agg(F.min("node").alias("smallest")).hint("rebalance")
-    named = roots.join(names, "target").select("node", "smallest")
-    return _followed(first, named).toDF("node", "component")
+    names = roots.groupBy("target").agg(F.min("node").alias("smallest"))
+    return _followed(first, _followed(roots, names)).toDF("node", "component")
 
 
 def _first_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
@@ -49,11 +49,15 @@ def _first_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    merged = edges.join(merge.toDF("one", "a"), "one").join(merge.toDF("other", "b"), "other")
+    merged = edges
+    for end, target in (("one", "a"), ("other", "b")):
+        is_hub = find_hot_keys(edges, end)
+        merged = salted_join(merged, merge.toDF(end, target), [end], is_hub, part_by=edges.columns)
     ends = [F.least("a", "b").alias("one"), F.greatest("a", "b").alias("other")]
     return merged.where(F.col("a") != F.col("b")).select(ends).distinct()
 
 
 def _followed(merge: DataFrame, onward: DataFrame) -> DataFrame:
-    joined = merge.join(onward.toDF("target", "further"), "target", "left")
+    steps, is_hub = onward.toDF("target", "further"), find_hot_keys(merge, "target")
+    joined = salted_join(merge, steps, ["target"], is_hub, "left", ["node"])
     return joined.select("node", F.coalesce("further", "target").alias("target"))

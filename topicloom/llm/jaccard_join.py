@@ -8,6 +8,8 @@
    first band in which it agrees, so it is counted exactly once.
 4. Tasks return a count of links and one edge per document, never the pairs. The classes are the
    connected components of those edges.
+
+Copies, buckets and groups are counted before they are joined, and the largest are salted.
 """
 
 from collections.abc import Iterator
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from topicloom.llm.arrays import bounds_of, owners, run_heads
 from topicloom.llm.components import connected_components
-from topicloom.llm.frames import id_and_text, stage, without_ids
+from topicloom.llm.frames import id_and_text, in_hot_group, one_text_per_id, stage, without_ids
 from topicloom.llm.minhash import Banding, ngram_sets
 from topicloom.llm.tasks import Columns, map_groups, map_slabs
+from topicloom.operators.distribution import salted_join
 
 # The shared n-grams of two blocks are multiplied in slices of this many cells.
 _MATRIX_CELLS = 2**22
@@ -62,12 +65,13 @@ def jaccard_classes(
     ``n_links`` counts the other documents that it is linked to, copies included, and ``class_id``
     is the smallest id that can be reached over links. Words are lower-cased and separated by ASCII
     white space. A text shorter than an n-gram has its words as its only one, and a null or blank
-    text is linked to nothing. Repeated rows count once, and rows without an id are left out.
+    text is linked to nothing. Rows with one id are one document; if their texts differ, the last
+    in sort order is its text. Rows without an id are left out.
     """
-    texts = id_and_text(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
+    texts = one_text_per_id(id_and_text(docs, id_col, text_col).where(F.col("doc_id").isNotNull()))
     sign = partial(_sign, ngram_size=settings.ngram_size, banding=settings.banding)
     schema = "doc_id long, digest binary, ngrams long, keys array<long>"
-    signed = stage(map_slabs(texts, sign, schema).distinct(), "signatures")
+    signed = stage(map_slabs(texts, sign, schema), "signatures")
 
     distinct = signed.where(F.col("ngrams") > 0).groupBy("digest", "ngrams", "keys")
     sets = stage(distinct.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "sets")
@@ -84,7 +88,8 @@ def jaccard_classes(
         .join(connected_components(edges).toDF("id", "component"), "id", "left")
         .fillna(0, "links")
     )
-    return signed.join(by_set, "digest", "left").select(
+    is_hot = in_hot_group(sets, F.col("digest"), "copies")
+    return salted_join(signed, by_set, ["digest"], is_hot, "left", ["doc_id"]).select(
         "doc_id",
         F.coalesce("component", "id", "doc_id").alias("class_id"),
         F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
@@ -119,9 +124,10 @@ def _sign(slab: pa.RecordBatch, ngram_size: int, banding: Banding) -> Iterator[C
 def _members(sets: DataFrame) -> DataFrame:
     """``leader, id, ngrams, bands``: the bands in which a set is in a bucket of that leader."""
     banded = sets.select("id", "ngrams", F.posexplode("keys").alias("band", "key"))
-    buckets = banded.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    shared = stage(buckets.where(F.col("size") > 1).drop("size"), "buckets")
-    members = banded.join(shared, "key").groupBy("leader", "id", "ngrams")
+    buckets = banded.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("count"))
+    shared = stage(buckets.where(F.col("count") > 1), "buckets")
+    led = salted_join(banded, shared, ["key"], in_hot_group(shared, F.col("key")))
+    members = led.groupBy("leader", "id", "ngrams")
     return stage(members.agg(F.collect_list("band").alias("bands")), "members")
 
 
@@ -129,11 +135,13 @@ def _tiles(
     members: DataFrame, sets: DataFrame, texts: DataFrame, settings: JaccardSettings
 ) -> DataFrame:
     """Each member with its text, once for every tile ``low, high`` that its block is part of."""
-    load = F.greatest(F.count("*") / settings.block_docs, F.sum("ngrams") / settings.block_ngrams)
-    sizes = members.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
+    count = F.count("*")
+    load = F.greatest(count / settings.block_docs, F.sum("ngrams") / settings.block_ngrams)
+    blocks = F.least(F.ceil(load), count)
+    sizes = members.groupBy("leader").agg(count.alias("count"), blocks.alias("blocks"))
     large = stage(sizes.where(F.col("blocks") > 1), "large-groups")
     placed = (
-        members.join(large, "leader", "left")
+        salted_join(members, large, ["leader"], in_hot_group(large, F.col("leader")), "left")
         .fillna(1, "blocks")
         .join(sets.select("id", "keys", "copies"), "id")
     )
