@@ -23,6 +23,7 @@ from topicloom.llm import warc_format
 from topicloom.llm.frames import whole_text
 from topicloom.llm.tasks import Batches, Columns, as_columns, map_batches, records_of
 from topicloom.llm.warc import RECORDS
+from topicloom.operators.distribution import find_hot_keys, salted_join
 from topicloom.session import shuffle_partitions
 from topicloom.sources import task_files
 from topicloom.sources.storage import Storage, join, unique_name
@@ -149,7 +150,8 @@ def _entries(captures: DataFrame) -> DataFrame:
     originals = responses.groupBy(F.col("page_id").alias("refers_to"), "digest").agg(
         F.min("record").alias("stored")
     )
-    revisits = placed.join(originals.hint("rebalance"), ["refers_to", "digest"])
+    is_hot = find_hot_keys(captures, "refers_to")
+    revisits = salted_join(placed, originals, ["refers_to", "digest"], is_hot, part_by=["record"])
     return (
         responses.withColumn("stored", F.col("record"))
         .unionByName(revisits)

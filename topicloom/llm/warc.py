@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicloom.llm import warc_format
-from topicloom.llm.frames import stage, store, whole_text
+from topicloom.llm.frames import in_hot_group, stage, store, whole_text
 from topicloom.llm.tasks import Batches, Columns, as_columns, map_batches, records_of
+from topicloom.operators.distribution import salted_join
 from topicloom.sources import task_files
 from topicloom.sources.storage import Storage, join
 
@@ -97,10 +98,12 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(pages: DataFrame) -> DataFrame:
     """``page_id, digest`` of each page that revisits, with the ``original`` that it revisits."""
     original = F.max(F.struct("page_id", "url", "date")).alias("original")
-    groups = pages.groupBy("digest").agg(original, F.min("page_id").alias("smallest"))
+    smallest, count = F.min("page_id").alias("smallest"), F.count("*").alias("count")
+    groups = pages.groupBy("digest").agg(original, smallest, count)
     repeated = stage(groups.where(F.col("smallest") < F.col("original.page_id")), "originals")
-    revisits = pages.join(repeated, "digest").where(F.col("page_id") < F.col("original.page_id"))
-    return revisits.select(*_PAGE, "original")
+    is_hot = in_hot_group(repeated, F.col("digest"))
+    copies = salted_join(pages, repeated, ["digest"], is_hot, part_by=["page_id"])
+    return copies.where(F.col("page_id") < F.col("original.page_id")).select(*_PAGE, "original")
 
 
 def _write_archive(batches: Batches, folder: str, level: int) -> Iterator[Columns]:
