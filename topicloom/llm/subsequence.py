@@ -21,6 +21,28 @@ def common_subsequence(pattern: Sequence[Hashable], text: Sequence[Hashable]) ->
     return Overlap(forward[-1], end - backward.index(forward[-1]), end)
 
 
+def compact_subsequence(
+    pattern: Sequence[Hashable], text: Sequence[Hashable], width: int, min_length: int = 1
+) -> Overlap:
+    """The best ``common_subsequence`` of any window of ``width`` words, the first among equals.
+
+    It is empty if no window reaches ``min_length``. Neighbouring windows hold no more than their
+    union does, so a range of them is halved only while that is both better and too wide.
+    """
+    best, waiting = Overlap(0, 0, 0), [(0, max(len(text) - width, 0))]
+    while waiting:
+        first, last = waiting.pop()
+        length, start, end = common_subsequence(pattern, text[first : last + width])
+        if length < max(min_length, best.length + 1):
+            continue
+        if end - start <= width:
+            best = Overlap(length, first + start, first + end)
+        else:
+            middle = (first + last) // 2
+            waiting += [(middle + 1, last), (first, middle)]
+    return best
+
+
 def shares_run(pattern: Sequence[Hashable], text: Sequence[Hashable], length: int) -> bool:
     """Whether some ``length`` consecutive words of the pattern are consecutive in the text."""
 
