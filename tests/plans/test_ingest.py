@@ -122,6 +122,19 @@ def test_hidden_and_odd_names_are_copied_but_not_unfinished_writes(copy, land):
     assert rows_of(copy(), "id") == [(0,), (1,), (2,), (3,)]
 
 
+def test_hidden_files_are_copied_by_tasks(copy, land, monkeypatch):
+    monkeypatch.delattr(Storage, "copy_file")
+    for post_id, name in enumerate(["_a", "deep/_a", ".b 100%+[1]", "c"]):
+        land(f"{name}.parquet", post_id)
+    assert rows_of(copy(), "id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_hidden_files_are_copied_from_storage_that_only_hadoop_opens(spark, land, configure, at):
+    land("_a.parquet", 1)
+    configure({"fs.viewfs.mounttable.hidden.link./landing": f"file://{at('landing')}"})
+    assert rows_of(copy_landed_posts(spark, "viewfs://hidden/landing", at("lake")), "id") == [(1,)]
+
+
 def test_files_of_other_columns_and_types_are_converted_within_the_copy(spark, copy, odd_data, at):
     declared = [delivered(1, post(1, "", score=1.5))]
     write_landing(at("landing"), declared)

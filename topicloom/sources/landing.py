@@ -40,7 +40,7 @@ def landed_files(spark: SparkSession, landing: str) -> dict[str, FileState]:
 def read_by_schema(spark: SparkSession, landing: str, paths: Iterable[str]) -> list[DataFrame]:
     """Some of the ``landed_files`` with their own types: one table for each different schema."""
     folder = Storage(spark, landing).qualified(join(landing, POSTS_FOLDER))
-    readable = [_readable(spark, join(folder, path)) for path in paths]
+    readable = _readable(spark, [join(folder, path) for path in paths])
     if not readable:
         return []
     try:
@@ -96,13 +96,34 @@ def _path_from(scan: DataFrame, folder: str) -> Column:
     return F.substr(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 1))
 
 
-def _readable(spark: SparkSession, path: str) -> str:
+def _readable(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     """Spark ignores a file of a hidden name even when asked for it, so it reads a copy."""
-    if not is_hidden(path.rpartition("/")[2]):
-        return path
-    copy = scratch_path(spark, "landed") + FILE_SUFFIX
-    Storage(spark, path).copy_file(path, copy)
-    return copy
+    hidden = [path for path in paths if is_hidden(path.rpartition("/")[2])]
+    copies = _visible_copies(spark, hidden) if hidden else {}
+    return [copies.get(path, path) for path in paths]
+
+
+def _visible_copies(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """The executors copy the files, unless the storage is one that only Hadoop can open."""
+    scratch = scratch_path(spark, "landed")
+    folder = Storage(spark, scratch).qualified(scratch)
+    copies = {path: join(folder, f"{number}{FILE_SUFFIX}") for number, path in enumerate(paths)}
+    if task_files.can_reach(paths[0]) and task_files.can_reach(folder):
+        task_files.ship_library(spark)
+        files = literal_table(spark, "path string, copy string", copies.items())
+        files.mapInArrow(_copy_each, "files long").collect()
+    else:
+        storage = Storage(spark, paths[0])
+        for path, copy in copies.items():
+            storage.copy_file(path, copy)
+    return copies
+
+
+def _copy_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file in batch.to_pylist():
+            task_files.copy_file(file["path"], file["copy"])
+        yield pa.record_batch({"files": [len(batch)]})
 
 
 def _read_merged(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ A location is a URI that Arrow can open: a mounted path, HDFS, S3, GCS or Azure
 
 import io
 import posixpath
+import shutil
 import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -22,6 +23,7 @@ from topicloom.sources.storage import Storage, unique_name
 
 # Hadoop's names for file systems that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_COPY_BYTES = 8 * 2**20
 
 
 @cache
@@ -57,6 +59,21 @@ def create(location: str) -> Iterator[pa.NativeFile]:
     system.move(draft, path)
 
 
+def copy_file(source: str, target: str) -> None:
+    """Copy a file piece by piece, possibly to another file system."""
+    with open_file(source) as original, create(target) as copy:
+        shutil.copyfileobj(original, copy, _COPY_BYTES)
+
+
+def can_reach(location: str) -> bool:
+    """Whether Arrow has a file system for this location. Some exist only in Hadoop."""
+    try:
+        _resolve(location)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading in order or by ranges."""
     system, path = _resolve(location)
