@@ -97,6 +97,17 @@ def test_only_news_are_written_and_the_lake_follows_the_landing(copy, land, seen
     assert first.items() <= files_below(at("lake")).items()
 
 
+def test_the_marker_names_only_versions_and_a_table_names_the_files(spark, copy, land, at):
+    for name in "ab":
+        land(f"{name}.parquet", 1)
+        copy()
+    history = VersionedFolder(spark, at("lake/_history/posts"))
+    first, second = history.version_names()
+    assert history.current().notes == {"shown": [first, second]}
+    files = spark.read.parquet(at("lake/_history/posts/copied_files"))
+    assert rows_of(files, "path", "version") == [("a.parquet", first), ("b.parquet", second)]
+
+
 def test_a_stopped_copy_never_shows_a_row_twice(copy, land, seen_from_outside, at):
     land("a.parquet", 1)
     copy()

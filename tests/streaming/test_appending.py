@@ -13,6 +13,7 @@ from tests.support.tables import (
     SCHEMAS,
     delivered,
     examples_of,
+    files_below,
     frame,
     post,
     read_table,
@@ -25,6 +26,7 @@ from topicloom.model.scoring import score_posts
 from topicloom.model.store import ModelStore
 from topicloom.plans.ingest import copy_landed_posts
 from topicloom.queries.streams_sql import STREAM_TRAINING_ROWS
+from topicloom.sources.landing import landed_files
 from topicloom.sources.parquet import read_posts
 from topicloom.sources.versions import VersionedFolder
 from topicloom.streaming import runs
@@ -73,6 +75,19 @@ def test_the_stream_continues_a_full_copy_with_hidden_files_and_other_types(spar
         record_deliveries(spark, at("landing"), at("deliveries"), at("more"))
 
 
+def test_a_lake_whose_marker_names_its_files_is_continued_by_both_copies(spark, copy, at):
+    landed = write_file(at("landing/Posts/a.parquet"), [post(1)], schemas.POSTS)
+    with VersionedFolder(spark, at("lake/_history/posts")).new_version() as version:
+        shutil.copy(landed, Path(version.path, "part-0.parquet"))
+        version.notes["shown"] = {version.name: landed_files(spark, at("landing"))}
+    write_file(at("landing/Posts/b+c 100%.parquet"), [post(2)], schemas.POSTS)
+    Path(at("landing/Posts/empty.parquet")).touch()
+    assert rows_of(copy(), "id") == [(1,), (2,)]
+    before = files_below(at("lake"))
+    copy_landed_posts(spark, at("landing"), at("lake"))
+    assert files_below(at("lake")) == before
+
+
 def test_recorded_deliveries_name_their_origin_and_feed_other_streams(
     spark, configure, corpus_data, at
 ):

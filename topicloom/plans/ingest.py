@@ -1,9 +1,11 @@
 """Copying the sources into the lake, and staging the lake as typed tables."""
 
+import posixpath
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicloom import schemas
 from topicloom.operators.conform import conform
@@ -11,8 +13,9 @@ from topicloom.operators.quality import profile_tables
 from topicloom.operators.records import parse_records
 from topicloom.plans.concurrency import side_by_side
 from topicloom.plans.layout import Lake
+from topicloom.sources.copied_files import CopiedFiles
 from topicloom.sources.database import Database
-from topicloom.sources.landing import landed_files, read_by_schema
+from topicloom.sources.landing import landed_file_table, read_by_schema
 from topicloom.sources.parquet import add_parquet_files, read_parquet, read_posts, write_parquet
 from topicloom.sources.published import PublishedFolder
 from topicloom.sources.quoted_text import read_quoted_text, write_quoted_text
@@ -60,31 +63,23 @@ def copy_landed_posts(spark: SparkSession, landing: str, lake: str) -> DataFrame
     Columns are matched by name and converted to the declared types. Only new files are copied,
     and again those that were copied together with one that has since changed or gone.
     """
-    target, files = PublishedFolder(spark, Lake.at(lake).posts), landed_files(spark, landing)
+    target, files = PublishedFolder(spark, Lake.at(lake).posts), landed_file_table(spark, landing)
     target.settle()
-    copies = target.shown()
-    intact = [
-        name
-        for name, sources in copies.items()
-        if all(files.get(path) == tuple(state) for path, state in sources.items())
-    ]
-    copied = {path for name in intact for path in copies[name]}
-    missing = {path: state for path, state in files.items() if path not in copied}
-    if missing or len(intact) < len(copies):
-        _copy_files(spark, landing, missing, target, intact)
+    copied = CopiedFiles(spark, target).current()
+    outdated = _versions(copied.join(files, files.columns, "anti"))
+    intact = copied.where(~F.col("version").isin(outdated))
+    missing = _missing(files, intact)
+    if missing or outdated:
+        _copy_files(spark, landing, missing, target, _versions(intact))
     return read_posts(spark, target.path, schemas.LANDED_POSTS)
 
 
-def add_landed_files(
-    spark: SparkSession, landing: str, lake: str, files: dict[str, FileState]
-) -> None:
-    """Add those of the given ``landed_files`` to the lake whose paths it doesn't have yet."""
+def add_landed_files(spark: SparkSession, landing: str, lake: str, files: DataFrame) -> None:
+    """Add those files of a ``landed_file_table`` to the lake whose paths it doesn't have yet."""
     target = PublishedFolder(spark, Lake.at(lake).posts)
     target.settle()
-    copies = target.shown()
-    copied = {path for sources in copies.values() for path in sources}
-    if missing := {path: state for path, state in files.items() if path not in copied}:
-        _copy_files(spark, landing, missing, target, copies)
+    if missing := _missing(files, CopiedFiles(spark, target).current()):
+        _copy_files(spark, landing, missing, target, target.shown())
 
 
 def convert_posts(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -134,6 +129,16 @@ def profile_staging(spark: SparkSession, staging: str) -> DataFrame:
     return profile_tables({name: staged.read(name, schema) for name, schema in STAGED.items()})
 
 
+def _versions(copied: DataFrame) -> list[str]:
+    return sorted(row.version for row in copied.select("version").distinct().collect())
+
+
+def _missing(files: DataFrame, copied: DataFrame) -> dict[str, FileState]:
+    """Only the files that are still to be read are collected, as Spark's reader takes a list."""
+    rows = files.join(copied, "path", "anti").collect()
+    return {row.path: FileState(row.size, row.modified_at) for row in rows}
+
+
 def _copy_files(
     spark: SparkSession,
     landing: str,
@@ -142,6 +147,7 @@ def _copy_files(
     keep: Iterable[str],
 ) -> None:
     tables = [conform(rows, schemas.LANDED_POSTS) for rows in read_by_schema(spark, landing, files)]
-    with target.update(keep, origin=files) as draft:
+    with target.update(keep) as draft:
         if tables:
             add_parquet_files(reduce(DataFrame.union, tables), draft)
+        CopiedFiles(spark, target).add(files, posixpath.basename(draft))

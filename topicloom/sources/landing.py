@@ -18,6 +18,7 @@ from topicloom.sources.storage import FileState, Storage, join
 
 POSTS_FOLDER = "Posts"
 FILE_SUFFIX = ".parquet"
+FILE_COLUMNS = "path string, size long, modified_at long"
 
 # Where Spark and Hadoop keep the files of a write that is not finished.
 _WORK_FOLDERS = re.compile(r"/(?:_temporary|\.spark-staging-[^/]*)/")
@@ -37,6 +38,12 @@ def landed_files(spark: SparkSession, landing: str) -> dict[str, FileState]:
     }
 
 
+def landed_file_table(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``landed_files`` as rows of ``FILE_COLUMNS``."""
+    files = landed_files(spark, landing)
+    return literal_table(spark, FILE_COLUMNS, [(path, *state) for path, state in files.items()])
+
+
 def read_by_schema(spark: SparkSession, landing: str, paths: Iterable[str]) -> list[DataFrame]:
     """Some of the ``landed_files`` with their own types: one table for each different schema."""
     folder = Storage(spark, landing).qualified(join(landing, POSTS_FOLDER))
@@ -51,11 +58,15 @@ def read_by_schema(spark: SparkSession, landing: str, paths: Iterable[str]) -> l
     return [_read_merged(spark, group) for group in _schema_groups(spark, readable)]
 
 
-def stream_landed_paths(reader: DataStreamReader, landing: str) -> DataFrame:
-    """The ``path`` from ``landing/Posts`` of each file that lands. No file is opened."""
+def stream_landed_files(reader: DataStreamReader, landing: str) -> DataFrame:
+    """A row as in ``landed_file_table`` for each file that lands. No file is opened."""
     columns = "path string, modificationTime timestamp, length long, content binary"
     files = reader.load(join(landing, POSTS_FOLDER), "binaryFile", columns, **_TREE)
-    return files.select(_path_from(files, join(landing, POSTS_FOLDER)).alias("path"))
+    return files.select(
+        _path_from(files, join(landing, POSTS_FOLDER)).alias("path"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified_at"),
+    ).where("size > 0")
 
 
 def stream_landed_deliveries(reader: DataStreamReader, landing: str) -> DataFrame:

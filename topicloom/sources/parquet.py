@@ -61,11 +61,13 @@ def write_parquet(rows: DataFrame, location: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(version.path)
 
 
-def add_parquet_files(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+def add_parquet_files(
+    rows: DataFrame, folder: str, partition_by: str | None = None, **options: str
+) -> None:
     """Write ``rows`` as further files of ``folder``.
 
     Each write takes an attempt number of its own. Under the default one, Hadoop would commit
     whatever a killed write had left in that folder together with these rows.
     """
     writer = rows.write.options(**WRITE_OPTIONS).option(_ATTEMPT_OPTION, secrets.randbits(31))
-    writer.parquet(folder, mode="append", partitionBy=partition_by)
+    writer.options(**options).parquet(folder, mode="append", partitionBy=partition_by)

@@ -8,7 +8,6 @@ from. No row is thus ever there twice, and the moves of a stopped run are finish
 import posixpath
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -28,17 +27,16 @@ class PublishedFolder:
         self.history = VersionedFolder(spark, join(parent, HISTORY, name))
         self._storage = self.history.storage
 
-    def shown(self) -> dict[str, Any]:
-        """By name, the ``origin`` of each version whose files belong in the folder."""
+    def shown(self) -> list[str]:
+        """The names of the versions whose files belong in the folder."""
         latest = self.history.latest()
-        return latest.notes["shown"] if latest else {}
+        return list(latest.notes["shown"]) if latest else []
 
     @contextmanager
-    def update(self, keep: Iterable[str] = (), origin: Any = None) -> Iterator[str]:
+    def update(self, keep: Iterable[str] = ()) -> Iterator[str]:
         """Give the block a folder to write to, then show its files and those of ``keep`` alone."""
-        shown = self.shown()
         with self.history.new_version() as version:
-            version.notes["shown"] = {name: shown[name] for name in keep} | {version.name: origin}
+            version.notes["shown"] = [*keep, version.name]
             yield version.path
         self.settle()
 
@@ -46,7 +44,7 @@ class PublishedFolder:
         """Make the folder hold what the last committed version says."""
         self._storage.make_folder(self.path)
         if latest := self.history.latest():
-            self._retire_all_but(latest.notes["shown"])
+            self._retire_all_but(set(latest.notes["shown"]))
             self._show(latest)
 
     def _retire_all_but(self, versions: Iterable[str]) -> None:

@@ -9,7 +9,11 @@ from topicloom.model.store import ModelStore
 from topicloom.operators.prepare import explode_tags, training_questions
 from topicloom.plans.ingest import add_landed_files
 from topicloom.plans.layout import Lake
-from topicloom.sources.landing import landed_files, stream_landed_deliveries, stream_landed_paths
+from topicloom.sources.landing import (
+    landed_file_table,
+    stream_landed_deliveries,
+    stream_landed_files,
+)
 from topicloom.sources.parquet import read_posts
 from topicloom.sources.storage import join
 from topicloom.sources.tables import Tables
@@ -38,16 +42,12 @@ def copy_new_posts(
     """
 
     def add(batch: DataFrame, _: int) -> None:
-        paths = {row.path for row in batch.collect()}
-        if not paths <= files.keys():
-            files.update(landed_files(spark, landing))
-        add_landed_files(spark, landing, lake, {path: files[path] for path in paths & files.keys()})
+        add_landed_files(spark, landing, lake, batch)
 
-    files = landed_files(spark, landing)
-    landed = stream_landed_paths(file_stream(spark, files_per_batch), landing)
+    landed = stream_landed_files(file_stream(spark, files_per_batch), landing)
     catch_up(landed.writeStream.foreachBatch(add), progress)
     # What is left are the files whose names hide them from a stream.
-    add_landed_files(spark, landing, lake, files)
+    add_landed_files(spark, landing, lake, landed_file_table(spark, landing))
     return read_posts(spark, Lake.at(lake).posts, schemas.LANDED_POSTS)
 
 
