@@ -72,7 +72,7 @@ def test_secrets_are_counted_hashed_and_listed(spark, sample_data, docs):
     rows = queries.document_secrets(spark, sample_data).collect()
     assert len(rows) == len(docs)
     for row in rows:
-        spans = shaped(docs[row.doc_id]["text"])
+        spans = shaped(docs[row.doc_id]["text"], whole=True)
         kinds, listed = Counter(span[0] for span in spans), [":".join(map(str, s)) for s in spans]
         digest = hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert row[1:5] == (kinds["assign"], kinds["access"], kinds["hex"], digest)

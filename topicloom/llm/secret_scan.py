@@ -91,6 +91,7 @@ def scan_secrets(
     dictionary: bytes | None = None,
     min_novelty: float = 0.6,
     reach: int = 48,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """``doc_id, secrets`` for every row: the ``kind, start, end`` of each secret in its whole text.
 
@@ -98,7 +99,8 @@ def scan_secrets(
     API key, ``access`` an access key id, and ``hex`` 16 or more lower-case hex digits. Spans of one
     kind don't overlap. ``novel`` is any other string that starts within ``reach`` characters after
     a sensitive word, or after another such string, and costs ``min_novelty`` compressed bytes per
-    character. Spans are ordered by start, then by kind as listed.
+    character. Spans are ordered by start, then by kind as listed. With ``whole_assignments``, an
+    ``assign`` span starts at the name that is assigned to, rather than at the value.
 
     Without a ``dictionary``, one is made from these documents. Null and empty texts have no
     secrets. Null and repeated ids pass through, and no text is shuffled.
@@ -109,7 +111,10 @@ def scan_secrets(
     def scan(batches: Batches) -> Iterator[Columns]:
         meter = NoveltyMeter(primer)
         for slab in slabs(batches):
-            found = [_secrets(text, meter, min_novelty, reach) for text in slab["text"].to_pylist()]
+            found = [
+                _secrets(text, meter, min_novelty, reach, whole_assignments)
+                for text in slab["text"].to_pylist()
+            ]
             yield {"doc_id": slab["doc_id"], "secrets": found}
 
     schema = "doc_id long, secrets array<struct<kind: string, start: long, end: long>>"
@@ -189,8 +194,10 @@ def _train_dictionary(words: list[str]) -> bytes:
     return trained + "".join(f"{word.title()}_{word}_" for word in words).encode()
 
 
-def _secrets(text: str, meter: NoveltyMeter, min_novelty: float, reach: int) -> list[Span]:
-    spans = list(_shaped(text))
+def _secrets(
+    text: str, meter: NoveltyMeter, min_novelty: float, reach: int, whole_assignments: bool
+) -> list[Span]:
+    spans = list(_shaped(text, whole_assignments))
     covered = bytearray(len(text))
     for span in spans:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
@@ -200,10 +207,10 @@ def _secrets(text: str, meter: NoveltyMeter, min_novelty: float, reach: int) ->
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
-def _shaped(text: str) -> Iterator[Span]:
+def _shaped(text: str, whole_assignments: bool) -> Iterator[Span]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= MIN_SECRET_LENGTH:
-            yield Span("assign", *match.span(2))
+            yield Span("assign", *match.span(0 if whole_assignments else 2))
     for kind, shape in _SHAPES.items():
         for match in shape.finditer(text):
             yield Span(kind, *match.span())
