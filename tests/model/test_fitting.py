@@ -10,13 +10,13 @@ from tests.support.query_plans import columns_read, shuffled_columns
 from tests.support.tables import STOP_WORDS, examples_of
 from topicloom.model import fitting
 from topicloom.model.fitting import (
-    ModelTooLargeError,
     NotConvergedError,
     TrainingSet,
     fit_topic_model,
     prepare_examples,
 )
 from topicloom.model.settings import PENALISED, ModelSettings
+from topicloom.model.sharded_model import ShardedTopicModel
 from topicloom.model.weights import TERM, weight_table
 
 BRIEF = ModelSettings(max_iterations=10)
@@ -80,8 +80,8 @@ def test_over_a_thousand_tags_are_all_learned_and_predicted(spark):
 def test_only_the_real_heap_limits_a_model_and_no_tag_is_dropped_unasked(spark, monkeypatch):
     rows = examples_of(spark, [(n, f"term{n % 3}", tag) for n, tag in enumerate("aaaaaaaabbbbbcc")])
     monkeypatch.setattr(fitting, "heap_bytes", lambda _: 2_000)
-    with pytest.raises(ModelTooLargeError, match="3 tags needs spark.driver.memory"):
-        fit_topic_model(rows, [], BRIEF)
+    whole = fit_topic_model(rows, [], BRIEF)
+    assert isinstance(whole, ShardedTopicModel) and whole.labels == ["a", "b", "c"]
     limited = replace(BRIEF, top_tags=2)
     assert fit_topic_model(prepare_examples(rows, limited), [], limited).labels == ["a", "b"]
 

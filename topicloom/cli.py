@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from topicloom import queries
-from topicloom.model.fitting import ModelTooLargeError, NotConvergedError
+from topicloom.model.fitting import NotConvergedError
 from topicloom.model.settings import ModelSettings
 from topicloom.plans import (
     archive,
@@ -105,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[command]
     try:
         result = job(build_session(f"topicloom {command}"), **_job_arguments(job, values))
-    except (FileExistsError, FileNotFoundError, ModelTooLargeError, NotConvergedError) as refusal:
+    except (FileExistsError, FileNotFoundError, NotConvergedError) as refusal:
         raise SystemExit(f"topicloom {command}: {refusal}") from refusal
     if result is None or shown_rows == 0:
         return
