@@ -15,6 +15,7 @@ from topicloom.model.scoring import compare_with_raw_scoring, score_posts, sugge
 from topicloom.model.settings import PENALISED, ModelSettings
 from topicloom.model.sparse import SparseRows
 from topicloom.model.store import ModelStore
+from topicloom.model.weights import TERM, weight_table
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -100,3 +101,12 @@ def test_a_single_tag_without_terms_is_certain(spark):
 def test_shards_that_must_converge_are_not_returned_early(spark, rows):
     with pytest.raises(NotConvergedError):
         fit_topic_model(examples_of(spark, rows), STOP_WORDS, replace(PENALISED, max_iterations=2))
+
+
+def test_the_weights_of_all_shards_are_exported(spark, site, rows, sharded, brute_force):
+    exported, (probabilities, weights) = weight_table(spark, sharded).collect(), brute_force
+    found = {(row.topic, row.term): row.weight for row in exported if row.kind == TERM}
+    assert found == pytest.approx(weights, abs=1e-6)
+    _, text, tag = rows[0]
+    elsewhere = plain.ExportedModel(exported).probabilities(site.terms(text))
+    assert elsewhere[tag] == pytest.approx(probabilities[0], abs=1e-6)

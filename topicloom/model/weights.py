@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicloom.model.sharded_model import ShardedTopicModel
 from topicloom.model.topic_model import TopicModel
 from topicloom.operators.ranking import top_per_group
 
@@ -17,20 +18,9 @@ def weight_table(spark: SparkSession, model: TopicModel) -> DataFrame:
     A topic's margin for a text is its row of kind ``intercept`` plus, over its rows of kind
     ``term``, the term's count times ``term_scale`` times ``weight``. The greatest margin wins,
     and the softmax of the margins gives the probabilities.
-
-    The weights are already in memory as part of the model, whose size was checked when it was
-    fitted. They are handed over as one array per term and made into rows by the executors.
     """
-    by_term = _class_weights(model).T
-    terms = pa.table(
-        {
-            "term": pa.array([*model.terms, None], pa.string()),
-            "term_scale": pa.array([*model.term_scales, None], pa.float64()),
-            "weights": pa.array(list(by_term), pa.list_(pa.float64())),
-        }
-    )
-    each_weight = F.posexplode("weights").alias("label", "weight")
-    rows = spark.createDataFrame(terms).select("*", each_weight)
+    is_sharded = isinstance(model, ShardedTopicModel)
+    rows = _sharded_weights(spark, model) if is_sharded else _pipeline_weights(spark, model)
     return rows.where(~F.col("term_scale").eqNullSafe(0)).select(
         F.get(F.lit(model.labels), F.col("label")).alias("topic"),
         "label",
@@ -48,6 +38,31 @@ def key_terms(weights: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("topic", "place", "term", "weight")
 
 
+def _terms(model: TopicModel) -> pa.Table:
+    """The terms in the order of the features, and a last row of nulls for the intercepts."""
+    return pa.table(
+        {
+            "term": pa.array([*model.terms, None], pa.string()),
+            "term_scale": pa.array([*model.term_scales, None], pa.float64()),
+        }
+    )
+
+
+def _pipeline_weights(spark: SparkSession, model: TopicModel) -> DataFrame:
+    """Weights that are in memory are handed over as one array per term."""
+    by_term = pa.array(list(_class_weights(model).T), pa.list_(pa.float64()))
+    terms = spark.createDataFrame(_terms(model).append_column("weights", by_term))
+    return terms.select("*", F.posexplode("weights").alias("label", "weight"))
+
+
+def _sharded_weights(spark: SparkSession, model: ShardedTopicModel) -> DataFrame:
+    terms = _terms(model)
+    numbered = terms.append_column("term_index", pa.array(range(len(terms)), pa.int32()))
+    named = model.shard_rows(spark).join(F.broadcast(spark.createDataFrame(numbered)), "term_index")
+    rows = named.select("*", F.posexplode("weights").alias("column", "weight"))
+    return rows.withColumn("label", F.col("first_label") + F.col("column"))
+
+
 def _class_weights(model: TopicModel) -> np.ndarray:
     """One row per label: the weight of each term, and last the intercept."""
     classifier = model.classifier
