@@ -2,10 +2,12 @@ import pytest
 
 from tests.support import corpus
 from tests.support.compare import rows_of
+from tests.support.query_plans import shuffled_columns
 from tests.support.tables import ANSWER, post, write_file, write_tables
 from topicloom import schemas
 from topicloom.model.tag_sets import TagSetModel
 from topicloom.plans.tagging import predict_tag_sets, train_tag_sets
+from topicloom.sources.literal import literal_table
 
 
 def test_a_question_gets_all_its_tags_from_a_model_that_drops_none(spark, at):
@@ -27,3 +29,12 @@ def test_a_question_gets_all_its_tags_from_a_model_that_drops_none(spark, at):
     ]
     with pytest.raises(FileExistsError):
         train_tag_sets(spark, staging, at("model"))
+
+
+def test_predicting_shuffles_each_text_once_and_no_score(spark, configure, corpus_data, at):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    train_tag_sets(spark, corpus_data, at("model"))
+    texts = literal_table(spark, "id bigint, text string", [(1, "rook pawn"), (2, "")])
+    predicted = TagSetModel.load(spark, at("model")).predict(texts)
+    assert shuffled_columns(predicted) == [{"id", "text"}]
+    assert rows_of(predicted) == [(1, ["chess"]), (2, [])]

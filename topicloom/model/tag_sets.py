@@ -5,6 +5,7 @@ the chance that a question carries it. The model is a pair of tables, and learni
 are joins and sums, so it takes any number of tags without holding them in one process.
 """
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from topicloom.functions.text import tokenize
 from topicloom.operators.examples import as_documents, by_tag
 from topicloom.operators.features import learn_vocabulary, with_idf
 from topicloom.operators.ranking import top_per_group
+from topicloom.session import shuffle_partitions
 from topicloom.sources.parquet import add_parquet_files, read_lookup
 from topicloom.sources.scratch import materialize
 from topicloom.sources.storage import join
@@ -26,6 +28,10 @@ PRIOR_QUESTIONS = 5
 TERMS_PER_TAG = 200
 # A tag is predicted if its score is at least this share of the question's best.
 MIN_SHARE_OF_BEST = 0.35
+# Up to this many weights are sent to the questions. A larger model is joined by a shuffle.
+MAX_BROADCAST_WEIGHTS = 2_000_000
+# A task holds a score for each of its questions and every tag that their terms speak for.
+QUESTIONS_PER_TASK = 2_000
 
 _TABLES = {
     "vocabulary": "term string, idf double",
@@ -59,10 +65,16 @@ class TagSetModel:
         key = [name for name in texts.columns if name != "text"]
         # Decimals add up alike in any order, so equal texts get equal tags.
         evidence = (F.col("idf") * F.col("weight")).cast("decimal(8, 6)").alias("evidence")
-        by_term = self.weights.join(self.vocabulary, "term").select("term", "tag", evidence)
+        joined = self.weights.join(self.vocabulary, "term").select("term", "tag", evidence)
+        by_term = materialize(joined, "evidence")
+        if by_term.count() <= MAX_BROADCAST_WEIGHTS:
+            by_term = F.broadcast(by_term)
+        # Dealing out whole texts keeps their scores, which are many more, out of every shuffle.
+        tasks = math.ceil(texts.count() / QUESTIONS_PER_TASK)
         scores = (
-            texts.select(*key, F.explode(tokenize("text")).alias("term"))
-            .join(materialize(by_term, "evidence"), "term", "left")
+            texts.repartition(max(tasks, shuffle_partitions(texts.sparkSession)), *key)
+            .select(*key, F.explode(tokenize("text")).alias("term"))
+            .join(by_term, "term", "left")
             .groupBy(*key, "tag")
             .agg(F.sum("evidence").alias("score"))
         )
