@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary, with_clashes
 from tests.support.compare import rows_of
+from topicloom.llm import decontamination
 from topicloom.llm.decontamination import LeakSettings, decontaminate, find_leaks
 from topicloom.llm.passages import (
     Passages,
@@ -89,6 +90,23 @@ def test_the_distributed_svd_agrees_with_a_dense_one(spark):
     assert projected == pytest.approx(abs(left[:, :4] * values[:4]), abs=0.01)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark, monkeypatch):
+    spaces = []
+
+    def recorded(*arguments, **options):
+        spaces.append(randomised_svd(*arguments, **options))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "randomised_svd", recorded)
+    own_words = [f"only{n}" for n in range(3_000)]
+    docs = documents(spark, [f"shared {word}".ljust(4_000) for word in own_words])
+    items = literal_table(spark, "item_id long, text string", [(1, " ".join(WORDS[:20]))])
+    assert find_leaks(docs, items).isEmpty()
+    (space,) = spaces
+    rows = space.rows[terms_of(plain_words(pa.array(own_words)).hashes)]
+    assert np.linalg.norm(space.weighted_basis[rows], axis=1).min() > 0.1
+
+
 def test_copies_and_rewordings_are_found_in_a_space_of_lower_rank_and_nothing_else(spark):
     chance = random.Random(1)
     items = [prose(chance, WORDS, chance.randint(13, 70)) for _ in range(300)]

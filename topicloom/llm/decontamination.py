@@ -2,8 +2,8 @@
 
 1. Documents and items are cut into overlapping passages, as TF-IDF vectors with the frequencies
    of the whole corpus.
-2. A distributed randomised SVD gives a latent space. It is fitted on the items' passages and a
-   bounded sample of the corpus's, weighted so that both count alike.
+2. A distributed randomised SVD gives a latent space. It is fitted on all passages of the items
+   and of the corpus, weighted so that both count alike.
 3. Every passage of every document is projected there and compared by cosine with the items'.
    A short quote may weigh too little in its passage for that, so every run of words is also
    looked up among the items' runs. Either kind of hit is a candidate.
@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicloom.functions.draws import uniform_draw
 from topicloom.llm.arrays import distinct_rows, owners, ranges, run_heads
 from topicloom.llm.frames import id_and_text, stage, whole_text, without_ids
 from topicloom.llm.passages import (
@@ -42,7 +41,6 @@ _LEAKS = """
     doc_id long, item_id long, cosine double, overlap double, verbatim boolean,
     answer_found boolean, start long, end long
 """
-_SAMPLE_PIECE_BYTES = 4096
 _PASSAGES_PER_PRODUCT = 1024
 _RUN_FILTER_BITS = 20
 
@@ -58,9 +56,8 @@ class LeakSettings:
 
     ``min_cosine`` is what a candidate must reach of the cosine that a verbatim copy would have.
     It bears on rewordings only: words in a row are found whatever their cosine.
-    The SVD uses about ``sample_bytes`` of the corpus, its ``corpus_terms`` most common terms, and
-    all terms of a block of about ``block_bytes`` of items. Its rank is half the block's passages,
-    within ``ranks``.
+    The SVD uses the corpus's ``corpus_terms`` most common terms, and all terms of a block of about
+    ``block_bytes`` of items. Its rank is half the block's passages, within ``ranks``.
     """
 
     min_overlap: float = 0.6
@@ -69,7 +66,6 @@ class LeakSettings:
     min_words: int = 8
     closing_words: int = 4
     min_cosine: float = 0.3
-    sample_bytes: int = 4 * 2**20
     corpus_terms: int = 4096
     block_bytes: int = 2**18
     ranks: tuple[int, int] = (128, 512)
@@ -105,10 +101,10 @@ def find_leaks(
     )
     items = stage(items.distinct(), "items")
     idf = inverse_document_frequencies(texts)
-    sample = stage(_sample(texts, settings), "sample")
+    size = _text_bytes(texts)
     blocks = max(1, -(-_text_bytes(items) // settings.block_bytes))
     number = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-    found = [_search(texts, items.where(number == n), sample, idf, settings) for n in range(blocks)]
+    found = [_search(texts, items.where(number == n), size, idf, settings) for n in range(blocks)]
     return reduce(DataFrame.union, found)
 
 
@@ -129,35 +125,22 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def _sample(texts: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Pieces of bounded size from anywhere in the texts. Copies of a text draw alike."""
-    share, size = settings.sample_bytes / max(_text_bytes(texts), 1), F.lit(_SAMPLE_PIECE_BYTES)
-    starts = texts.withColumn("key", F.xxhash64("text")).withColumn(
-        "start", F.explode(F.sequence(F.lit(0), F.octet_length("text"), size))
-    )
-    piece = whole_text(F.substr(F.col("text").cast("binary"), F.col("start") + 1, size))
-    drawn = starts.where(uniform_draw(settings.seed, "key", "start") < share)
-    return drawn.select(piece.alias("text")).distinct()
-
-
 def _search(
-    texts: DataFrame, items: DataFrame, sample: DataFrame, idf: np.ndarray, settings: LeakSettings
+    texts: DataFrame, items: DataFrame, corpus_bytes: int, idf: np.ndarray, settings: LeakSettings
 ) -> DataFrame:
     """Fit a space for one block of items, and search all texts in it."""
     block = items.toArrow()
     words = plain_words(block["text"].combine_chunks())
     common = np.argsort(idf, kind="stable")[: settings.corpus_terms + 1]
-    balance = min(1.0, block["text"].nbytes / max(_text_bytes(sample), 1)) ** 0.5
-    weighted = items.select("text", F.lit(1.0).alias("weight")).union(
-        sample.select("text", F.lit(balance))
-    )
-    tasks = -(-settings.sample_bytes // 2**20)
+    balance = min(1.0, block["text"].nbytes / max(corpus_bytes, 1)) ** 0.5
+    wanted = items.select("text", F.lit(1.0).alias("weight"))
     space = randomised_svd(
-        stage(weighted.repartition(tasks), "passages"),
+        wanted.union(texts.select("text", F.lit(balance))),
         np.union1d(terms_of(words.hashes), common),
         idf,
         rank=int(np.clip(len(Passages.of(words, idf).first) // 2, *settings.ranks)),
         seed=settings.seed,
+        guide=wanted,
     )
     index = texts.sparkSession.sparkContext.broadcast(_ItemIndex(block, words, space, settings))
     leaks = stage(map_slabs(texts, lambda s: as_columns(index.value.leaks(s)), _LEAKS), "leaks")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from topicloom.llm.arrays import bounds_of, owners, ranges, run_heads
 from topicloom.llm.tasks import Batches, Columns, map_batches, map_groups, slabs
 from topicloom.llm.words import Words, plain_words
+from topicloom.model.sparse import SparseRows
 
 # A passage is two strides long, so any run of one stride's words lies within some passage.
 STRIDE = 16
@@ -22,6 +23,10 @@ TERMS = 2**19
 IDF_RANGE = (0.1, 7.0)
 
 _STRIDES_PER_PRODUCT = 256
+# Directions in which a guide is weaker than this stay random.
+_GUIDE_SHIFT = 1e-3
+# A direction whose square is this far below the strongest one's is rounding.
+_NOISE = 1e-6
 _SLICES = 16
 _PARTS_PER_SUM = 64
 
@@ -104,9 +109,13 @@ class Passages:
         by_stride = np.zeros((len(self.strides), dense.shape[1]), np.float32)
         by_stride[self.first] = dense / self.norms[:, None]
         by_stride[self.first + 1] += by_stride[self.first]
-        targets = rows.take(self.strides.ravel()).astype(np.intp)
-        for column, values in zip(total.T, by_stride.T.astype(float)):
-            column += np.bincount(targets, values.repeat(STRIDE), len(total))
+        targets = rows.take(self.strides.ravel())
+        places = np.flatnonzero(targets)
+        # Narrow integers are sorted by radix.
+        held = targets[places].astype(np.min_scalar_type(len(total)))
+        strides = places[np.argsort(held, kind="stable")] // STRIDE
+        counts = np.bincount(held, minlength=len(total))
+        total += SparseRows.of(counts, strides, np.ones(len(held), np.float32)).times(by_stride)
 
 
 @dataclass(frozen=True)
@@ -130,40 +139,48 @@ def randomised_svd(
     power_iterations: int = 1,
     oversampling: int = 16,
     seed: int = 0,
+    guide: DataFrame | None = None,
 ) -> LatentSpace:
     """The leading singular vectors of ``A``: the passages of ``texts``, each times its ``weight``.
 
     ``A`` is restricted to the columns ``terms`` and is never formed. In each pass the tasks apply
     ``A'A`` to a thin matrix, which starts at random and is orthonormalised in between (Halko,
     Martinsson and Tropp, "Finding structure with randomness", 2011).
+
+    With a ``guide``, a table like ``texts``, the thin matrix is turned towards its passages
+    instead. The texts are then read just once, in the last pass, from which the vectors follow by
+    the Nyström method.
     """
     terms = np.union1d(terms, [0]).astype(int)
     rows = np.zeros(TERMS, np.int32)
     rows[terms] = np.arange(len(terms))
     term_idf = idf[terms, None]
 
-    def gram_times(dense: np.ndarray) -> np.ndarray:
+    def gram_times(table: DataFrame, dense: np.ndarray) -> np.ndarray:
         operands = idf, rows, (term_idf * dense).astype(np.float32)
         shared = texts.sparkSession.sparkContext.broadcast(operands)
-        total = _sum_over_partitions(texts, lambda b: _gram_part(b, *shared.value), dense.size)
+        total = _sum_over_partitions(table, lambda b: _gram_part(b, *shared.value), dense.size)
         shared.destroy()
         return term_idf * total.reshape(dense.shape)
 
     width = min(rank + oversampling, len(terms))
-    image = gram_times(np.random.default_rng(seed).normal(size=(len(terms), width)))
+    basis = np.random.default_rng(seed).normal(size=(len(terms), width))
     for _ in range(power_iterations + 1):
-        basis = np.linalg.qr(image).Q
-        image = gram_times(basis)
+        image = gram_times(texts if guide is None else guide, basis)
+        basis = np.linalg.qr(image + _GUIDE_SHIFT * basis).Q
+    image = gram_times(texts, basis)
     squares, rotation = np.linalg.eigh(basis.T @ image)
-    leading = np.argsort(-squares)[:rank]
-    weighted = np.ascontiguousarray(term_idf * (basis @ rotation[:, leading]), np.float32)
-    return LatentSpace(idf, rows, weighted, np.sqrt(np.maximum(squares[leading], 0)))
+    floor = max(_NOISE * squares[-1], np.finfo(float).tiny)
+    root = image @ rotation / np.sqrt(np.maximum(squares, floor))
+    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
+    weighted = np.ascontiguousarray(term_idf * vectors[:, :rank], np.float32)
+    return LatentSpace(idf, rows, weighted, values[:rank])
 
 
 def _gram_part(
     batches: Batches, idf: np.ndarray, rows: np.ndarray, weighted: np.ndarray
 ) -> np.ndarray:
-    total = np.zeros(weighted.shape, order="F")
+    total = np.zeros(weighted.shape)
     for slab in slabs(batches):
         passages = Passages.of(plain_words(slab["text"]), idf)
         squared_weights = np.square(slab["weight"].to_numpy())[passages.text, None]
