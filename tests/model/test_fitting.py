@@ -98,3 +98,11 @@ def test_all_fits_read_one_stored_vector_per_question(spark):
     vectors = TrainingSet(rows, [], BRIEF).vectors
     assert (vectors.count(), spark.read.parquet(*vectors.inputFiles()).count()) == (18, 6)
     assert not shuffled_columns(vectors) and "text" not in columns_read(vectors)
+
+
+def test_many_tasks_do_not_each_return_a_whole_gradient(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "_task_count", lambda *_: 32)
+    rows = examples(spark, *[(f"x{n // 34} y{n % 34}", f"tag{n}", 1) for n in range(1_100)])
+    model = fit_topic_model(rows, [], BRIEF)
+    assert isinstance(model, ShardedTopicModel)
+    assert rows_of(model.predict(rows), "id", "topic") == [(n, f"tag{n}") for n in range(1_100)]
