@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -59,6 +60,21 @@ def test_sparse_products_equal_dense_ones():
     assert np.allclose(sparse.transposed(40).times(left), matrix.T @ left)
 
 
+def test_a_product_is_added_without_a_copy_of_the_total():
+    chance = np.random.default_rng(1)
+    matrix = chance.random((40_000, 20)) * (chance.random((40_000, 20)) < 0.1)
+    sparse = SparseRows.of((matrix > 0).sum(axis=1), matrix.nonzero()[1], matrix[matrix > 0])
+    right, total = chance.random((20, 64)), np.ones((40_000, 64))
+    tracemalloc.start()
+    try:
+        sparse.add_product(right, total)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(total, 1 + matrix @ right)
+    assert peak < total.nbytes / 10
+
+
 def test_shards_reach_the_minimum_that_brute_force_finds(spark, rows, sharded, brute_force):
     scored = sharded.tag_probability(examples_of(spark, [*rows, (3, "rook", "unseen")]))
     found = {row[:3]: row.probability for row in scored.collect()}
