@@ -75,6 +75,21 @@ def test_a_product_is_added_without_a_copy_of_the_total():
     assert peak < total.nbytes / 10
 
 
+@pytest.mark.parametrize("common", [[], [3, 17, 39], list(range(40))])
+def test_common_terms_are_held_densely_and_give_the_same_products(at, common):
+    chance, shares = np.random.default_rng(2), np.full(40, 0.02)
+    shares[common] = 0.5
+    matrix = chance.random((900, 40)) * (chance.random((900, 40)) < shares)
+    sparse = SparseRows.of((matrix > 0).sum(axis=1), matrix.nonzero()[1], matrix[matrix > 0])
+    sharded_fit._Part.of(sparse, 40, *np.ones((3, 1), int)).write(at("part"))
+    part = sharded_fit._Part.read(at("part"))
+    weights, surplus, total = chance.random((40, 5)), chance.random((900, 5)), np.ones((40, 5))
+    part.add_gradient(surplus, total)
+    assert part.common.tolist() == common
+    assert np.allclose(part.margins(weights), matrix @ weights)
+    assert np.allclose(total, 1 + matrix.T @ surplus)
+
+
 def test_shards_reach_the_minimum_that_brute_force_finds(spark, rows, sharded, brute_force):
     scored = sharded.tag_probability(examples_of(spark, [*rows, (3, "rook", "unseen")]))
     found = {row[:3]: row.probability for row in scored.collect()}
