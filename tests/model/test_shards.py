@@ -10,7 +10,7 @@ from tests.support import corpus, plain
 from tests.support.compare import rows_of
 from tests.support.query_plans import shuffled_columns
 from tests.support.tables import STOP_WORDS, examples_of, frame, post
-from topicloom.model import fitting, sharded_fit
+from topicloom.model import fitting, sharded_fit, sharded_model
 from topicloom.model.fitting import NotConvergedError, TrainingSet, fit_topic_model
 from topicloom.model.scoring import compare_with_raw_scoring, score_posts, suggest_topics
 from topicloom.model.settings import PENALISED, ModelSettings
@@ -114,6 +114,13 @@ def test_a_reloaded_model_scores_as_the_fitted_one_without_a_shuffle(spark, shar
     assert rows_of(compare_with_raw_scoring(posts, store.load()), "id", "topic") == topics
 
 
+def test_the_best_topic_is_found_without_any_probability(spark, rows, sharded, monkeypatch):
+    examples = examples_of(spark, rows)
+    suggested = rows_of(sharded.suggest(examples, 1), "id", "text", "topic")
+    monkeypatch.setattr(sharded_model, "_softmax", None)
+    assert rows_of(sharded.predict(examples), "id", "text", "topic") == suggested
+
+
 def test_the_loss_falls_in_every_iteration_to_that_of_the_model(spark, rows):
     examples = examples_of(spark, rows)
     fit = TrainingSet(examples, STOP_WORDS, ModelSettings(max_iterations=12)).fit()
