@@ -106,3 +106,20 @@ def test_many_tasks_do_not_each_return_a_whole_gradient(spark, monkeypatch):
     model = fit_topic_model(rows, [], BRIEF)
     assert isinstance(model, ShardedTopicModel)
     assert rows_of(model.predict(rows), "id", "topic") == [(n, f"tag{n}") for n in range(1_100)]
+
+
+def test_vectors_for_shards_are_stored_unshuffled_and_their_order_has_no_effect(spark, monkeypatch):
+    shuffled, store = [], fitting.materialize
+
+    def watched_store(rows, purpose):
+        shuffled.extend(shuffled_columns(rows))
+        return store(rows, purpose)
+
+    rows = examples(spark, *[(f"x{n % 5} y{n % 3}", f"tag{n % 4}", 1 + n % 2) for n in range(50)])
+    arrangements = [prepare_examples(some) for some in (rows.repartition(3), rows.sort(-rows.id))]
+    monkeypatch.setattr(fitting, "MAX_UNSHARDED_WEIGHTS", 0)
+    monkeypatch.setattr(fitting, "materialize", watched_store)
+    settings = ModelSettings(max_iterations=3)
+    one, other = (TrainingSet(some, [], settings).fit().losses for some in arrangements)
+    assert not shuffled
+    assert len(one) == 4 and one == other
