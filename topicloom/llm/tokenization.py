@@ -21,6 +21,8 @@ ID_TYPE = np.dtype("<u4")
 WORD_CACHE_BYTES = 48 * 2**20
 _SLAB_BYTES = 6 * 2**20
 _WORDS_PER_CALL = 4096
+# Looking up an id takes several times its size in working memory, so few are looked up at once.
+_WORDS_PER_LOOKUP = 2**15
 _PROBE = " It's 42,\tthe  same\r\nwords (déjà vu)\x0b\x0cagain. "
 
 
@@ -82,9 +84,14 @@ class _Encoder:
             return np.concatenate(each), bounds_of([len(ids) for ids in each])
         distinct, numbers, bounds = dictionary_words(texts)
         places = self._learn(distinct)
-        starts = bounds_of(self._word_lengths)[places][numbers]
-        lengths = self._word_lengths[places][numbers]
-        return self._word_ids[ranges(starts, lengths)], bounds_of(lengths)[bounds]
+        starts, lengths = bounds_of(self._word_lengths)[places], self._word_lengths[places]
+        word_bounds = bounds_of(lengths[numbers])
+        ids = np.empty(word_bounds[-1], ID_TYPE)
+        for at in range(0, len(numbers), _WORDS_PER_LOOKUP):
+            some = numbers[at : at + _WORDS_PER_LOOKUP]
+            found = self._word_ids[ranges(starts[some], lengths[some])]
+            ids[word_bounds[at] : word_bounds[at + len(some)]] = found
+        return ids, word_bounds[bounds]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
